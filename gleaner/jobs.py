@@ -220,8 +220,8 @@ def pending_surveys(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.pending_surveys(discover_surveys(spark, folder), _t(spark, folder, "survey_responses"))
 
 
-def compact_recipients(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest version of each recipient."""
+def compacted_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of each recipient (computed, not written)."""
     return incremental.latest_versions(_t(spark, folder, "recipient_versions"))
 
 
@@ -467,3 +467,160 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_amount_quantiles(_t(spark, folder, "recipient_versions"),
                                              _t(spark, folder, "survey_responses"))
 
+
+
+# -- jobs that write ---------------------------------------------------------
+
+def _store(spark: SparkSession, folder: str, label: str):
+    from gleaner.session import fresh_folder
+    from gleaner.tables import TableStore
+
+    return TableStore(spark, fresh_folder(spark, label), base=folder)
+
+
+def monthly_refresh(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, refresh_gender: bool = True,
+                    dry_run: bool = False) -> DataFrame:
+    """Ingest the month, compact recipients, refresh genders, rebuild the aggregate."""
+    from gleaner.plans import refresh
+
+    store = _store(spark, folder, "refresh")
+    return refresh.monthly_refresh(store, _t(spark, folder, "profile_pages"), _t(spark, folder, "name_genders"),
+                                   _stops(spark, folder), month, refresh_gender=refresh_gender, dry_run=dry_run)
+
+
+def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from gleaner.plans import refresh
+
+    return refresh.ensure_tables(_store(spark, folder, "tables"))
+
+
+def replace_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace recipient_versions with its own compaction (staged, then switched)."""
+    from gleaner.plans import refresh
+
+    store = _store(spark, folder, "replace")
+    refresh.compact_recipients(store)
+    return store.read(refresh.RECIPIENTS)
+
+
+def compact_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the newest version of each recipient and replace recipient_versions with it."""
+    return replace_table(spark, folder)
+
+
+def refresh_name_genders(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify the distinct names with the name table and replace the gender table."""
+    from gleaner.operators import names
+    from gleaner.plans import refresh
+
+    store = _store(spark, folder, "genders")
+    table = _t(spark, folder, "name_genders")
+    refresh.refresh_name_genders(store, lambda found: names.classify_offline(found, table))
+    return store.read(refresh.GENDER)
+
+
+def rebuild_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute the aggregate table and replace it; returns what was written."""
+    from gleaner.plans import refresh
+
+    store = _store(spark, folder, "aggregate")
+    refresh.rebuild_aggregate(store, _t(spark, folder, "name_genders"), _stops(spark, folder))
+    return store.read(refresh.AGGREGATE)
+
+
+def merge_recipient_details(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    from gleaner.plans import refresh
+
+    store = _store(spark, folder, "merge")
+    return refresh.merge_recipient_details(store, _t(spark, folder, "profile_pages"), month)
+
+
+def full_reload_responses(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    from gleaner.plans import refresh
+
+    store = _store(spark, folder, "reload")
+    return refresh.full_reload_responses(store, _t(spark, folder, "profile_pages"), month)
+
+
+def commit_batch(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Commit the month's responses, then its recipient versions; returns the appended responses."""
+    from gleaner.plans import refresh
+
+    store = _store(spark, folder, "commit")
+    return refresh.ingest_month(store, _t(spark, folder, "profile_pages"), month)
+
+
+def batched_ingest_with_restart(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
+                                start: int = FRONTIER_START, end: int = FRONTIER_END, step: int = FRONTIER_STEP,
+                                batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Ingest the frontier in logged batches of ``batch_size`` ids; returns appended responses with batch."""
+    from gleaner.plans import refresh
+
+    store = _store(spark, folder, "batches")
+    return refresh.ingest_in_batches(spark, store, _t(spark, folder, "profile_pages"), month, start, end, step,
+                                     batch_size)
+
+
+def export_aggregate_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the capped aggregate as TSV and return what reads back."""
+    from gleaner.session import fresh_folder
+    from gleaner.sources import export
+
+    path = fresh_folder(spark, "export")
+    export.write_tsv(cap_amount(spark, folder), path)
+    from gleaner import schemas as sch
+
+    return export.read_tsv(spark, path, sch.AGGREGATE)
+
+
+def archive_monthly_pages(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Archive all pages partitioned by month and read ``month`` back."""
+    from gleaner.session import fresh_folder
+    from gleaner.sources import pages as page_sources
+
+    path = fresh_folder(spark, "archive")
+    page_sources.write_archive(_t(spark, folder, "profile_pages"), path)
+    return page_sources.read_archive_month(spark, path, month)
+
+
+def result_snapshot_word_counts(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
+                                selection: explore.Selection | None = None) -> DataFrame:
+    """explore_word_counts stored once per (month, filter setting) and served from the copy."""
+    from gleaner.plans import snapshot
+    from gleaner.session import checkpoint_root
+
+    selection = selection or explore.Selection()
+    settings = {**selection.as_dict(), "mode": "word_counts", "data": folder.rstrip("/")}
+    key = snapshot.filter_key(month, settings)
+    root = f"{checkpoint_root(spark)}/gleaner-results/word_counts"
+    rows, _ = snapshot.cached_result(spark, root, month, key, lambda: explore_word_counts(spark, folder, selection))
+    return rows.select("month", "filter_key", "word_class", "word", "n", "rank")
+
+
+def name_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifier request bodies of at most 100 distinct names."""
+    from gleaner.operators import names
+
+    return names.name_payloads(names.distinct_names(_t(spark, folder, "recipient_versions")))
+
+
+def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running word counts over survey_responses read as a file stream."""
+    from gleaner.session import fresh_folder
+    from gleaner.streaming import jobs as streams
+
+    work = fresh_folder(spark, "wordstream")
+    q = streams.word_count_stream(spark, folder, _t(spark, folder, "word_tags"), f"{work}/state",
+                                  f"{work}/checkpoint", glob="survey_responses.parquet")
+    q.awaitTermination()
+    return streams.current_word_counts(spark, f"{work}/state")
+
+
+def stream_ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """New survey answers extracted from profile_pages read as a file stream."""
+    from gleaner.streaming import jobs as streams
+
+    store = _store(spark, folder, "pagestream")
+    q = streams.page_ingest_stream(spark, folder, store, f"{store.root}/_checkpoint", glob="profile_pages.parquet")
+    q.awaitTermination()
+    return streams.streamed_responses(store)

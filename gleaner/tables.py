@@ -155,8 +155,6 @@ class TableStore:
         """
         target = f"{self.path(name)}/batch-{batch_id}"
         if self.fs.exists(target):
-            if self.fs.exists(folder):
-                self.fs.delete(folder)
             return target
         self.fs.rename(folder, target)
         return target
@@ -174,11 +172,11 @@ class TableStore:
         staging = f"{self.root}/_staging/{name}-{token}"
         out.write.parquet(f"{staging}/part-0")
         self.fs.touch(f"{staging}/{_REPLACED_MARK}")
+        # The previous content is kept under _retired/ for the operator to remove.
         old = f"{self.root}/_retired/{name}-{token}"
         if self.fs.exists(self.path(name)):
             self.fs.rename(self.path(name), old)
         self.fs.rename(staging, self.path(name))
-        self.fs.delete(old)
 
     # -- commit log ---------------------------------------------------------
     def _log(self, log: str, key: str) -> str:
