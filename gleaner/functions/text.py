@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 # Runs of non-whitespace, with Python's whitespace set: Unicode White_Space
 # (no-break spaces included) plus the separators U+001C to U+001F.
 WHITESPACE_TOKEN = r"(?U)[^\s\x{1c}-\x{1f}]+"
-# A word character followed by word characters or apostrophes.
-CLOUD_TOKEN = r"(?U)\w[\w']*"
+# A word character (letter, number or underscore) followed by word characters
+# or apostrophes.
+CLOUD_TOKEN = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
 # The characters the word counter treats as spaces.
 COUNT_PUNCTUATION = ".,!?"
 
@@ -52,7 +53,8 @@ def remove_stopwords(text: Column | str, stop_words: Iterable[str]) -> Column:
 def cloud_tokens(text: Column | str) -> Column:
     """Word-cloud tokens: a final "'s" removed and all-digit tokens dropped."""
     raw = F.regexp_extract_all(_c(text), F.lit(CLOUD_TOKEN), 0)
-    stripped = F.transform(raw, lambda t: F.regexp_replace(t, "'[sS]$", ""))
+    stripped = F.transform(raw, lambda t: F.when(t.endswith("'s") | t.endswith("'S"),
+                                                 t.substr(F.lit(1), F.length(t) - 2)).otherwise(t))
     return F.filter(stripped, lambda t: ~t.rlike(r"^\p{Nd}+$"))
 
 

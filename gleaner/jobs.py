@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gleaner.functions import amounts, pages as page_fns, surveys, text
 from gleaner.operators import aggregate, analytics, cloud, explore, extract, incremental, status, words
 from gleaner.reference_data import stop_word_list
+from gleaner.session import spread
 from gleaner.tables import read_table
 
 DEFAULT_MONTH = "202612"
@@ -26,8 +27,13 @@ BATCH_SIZE = 100
 PROFILE_URL = "https://profiles.example.org/recipients/{id}"
 
 
+# Tables whose rows carry heavy per-row work (pages to parse, answers to tokenise).
+_SPREAD = {"profile_pages", "survey_responses"}
+
+
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)
+    df = read_table(spark, folder, name)
+    return spread(df, "recipient_id") if name in _SPREAD else df
 
 
 def _stops(spark: SparkSession, folder: str, lower: bool = False) -> list[str]:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from gleaner import schemas
 from gleaner.operators import aggregate, extract, incremental, names
-from gleaner.session import checkpoint_root
+from gleaner.session import materialize
 from gleaner.tables import TableStore, conform
 
 RESPONSES = "survey_responses"
@@ -174,12 +174,11 @@ def ingest_month(store: TableStore, pages: DataFrame, month: str, compat: bool =
 def dry_run_tables(store: TableStore, pages: DataFrame, month: str) -> tuple[DataFrame, DataFrame]:
     """(responses, versions) as they would be after ingesting ``month``; nothing is written.
 
-    The extraction is checkpointed to the session's checkpoint folder (not a
+    The extraction is written once under the checkpoint folder (not to a
     table) so the pages are parsed once.
     """
-    checkpoint_root(store.spark)
     old_responses, old_versions = _read_or_empty(store, RESPONSES), _read_or_empty(store, RECIPIENTS)
-    ext = incremental.extraction(pages, old_versions, old_responses, month).checkpoint()
+    ext = materialize(incremental.extraction(pages, old_versions, old_responses, month), "dry-run-extraction")
     responses = old_responses.unionByName(incremental.new_responses(ext))
     versions = old_versions.unionByName(incremental.changed_details(ext))
     return responses, versions

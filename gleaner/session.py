@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Static size estimates of filtered or projected scans are unreliable, so
+    # broadcasts are decided at run time from measured stage sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
@@ -58,6 +62,33 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/gleaner-{label}-{uuid.uuid4().hex}"
 
 
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the input once and
+    stores it columnar; used where several branches of a plan read the same
+    intermediate result.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df, *keys: str):
+    """Hash-partition ``df`` by ``keys`` when it has fewer partitions than the shuffle width.
+
+    A few large files give a few scan tasks, which would leave CPU-heavy
+    per-row work (parsing, tokenising) on a few cores.  With many input
+    splits (the normal case on a cluster) nothing changes and no shuffle is
+    added.  Partitioning by recipient_id lets later per-recipient windows and
+    joins reuse it.
+    """
+    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for the few callers that use the local file API."""
     if path.startswith("file://"):
@@ -71,4 +102,4 @@ def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "fresh_folder", "local_path", "is_local_fs", "os"]
+__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "fresh_folder", "materialize", "spread", "local_path", "is_local_fs", "os"]
