@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleaner import schemas
 from gleaner.functions import amounts, pages as page_fns, surveys, text
 from gleaner.operators import aggregate, analytics, cloud, explore, extract, incremental, status, words
 from gleaner.reference_data import stop_word_list
@@ -574,9 +575,7 @@ def export_aggregate_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
     path = fresh_folder(spark, "export")
     export.write_tsv(cap_amount(spark, folder), path)
-    from gleaner import schemas as sch
-
-    return export.read_tsv(spark, path, sch.AGGREGATE)
+    return export.read_tsv(spark, path, schemas.AGGREGATE)
 
 
 def archive_monthly_pages(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:

@@ -81,11 +81,9 @@ class _Collector(HTMLParser):
         for i, s in enumerate(self.scopes):
             if s.attr is None:
                 continue
-            v = values.get(s.attr)
+            v = cls if s.attr == "class" else values.get(s.attr)
             if v is None:
                 continue
-            if s.attr == "class":
-                v = _norm_class(v)
             if s.value is None or v == s.value:
                 record = [i, v, []]
                 self.records.append(record)

@@ -8,7 +8,7 @@ without further shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,15 +92,13 @@ def recipient_state(versions: DataFrame, responses: DataFrame, compat: bool = Fa
 
 
 def latest_page(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Keep the first row per recipient_id by ``order`` (a top-1 window)."""
-    w = F.row_number().over(_window("recipient_id", order))
-    return df.withColumn("_rn", w).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def _window(key: str, order: list[Column]):
-    from pyspark.sql import Window
+    """Keep the first row per recipient_id by ``order``.
 
-    return Window.partitionBy(key).orderBy(*order)
+    A top-1 window: Spark applies the limit within each map task before the
+    shuffle, so repeated fetches of one recipient are cut early.
+    """
+    w = F.row_number().over(Window.partitionBy("recipient_id").orderBy(*order))
+    return df.withColumn("_rn", w).filter(F.col("_rn") == 1).drop("_rn")
 
 
 PAGE_KEEP = ["recipient_id", "snapshot_month", "fetched_at", "page_key"]
@@ -248,8 +246,6 @@ def history_intervals(versions: DataFrame) -> DataFrame:
 
     Ordered so that the last row is the one :func:`latest_versions` keeps.
     """
-    from pyspark.sql import Window
-
     order = [
         F.col("last_updated").asc(), F.col("completed").asc(),
         *[F.col(c).desc_nulls_last() for c in ["age", "country", "occupation", "name", "campaign"]],

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -102,4 +101,5 @@ def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "fresh_folder", "materialize", "spread", "local_path", "is_local_fs", "os"]
+__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "fresh_folder", "materialize", "spread", "local_path",
+           "is_local_fs"]
