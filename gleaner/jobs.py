@@ -549,12 +549,15 @@ def full_reload_responses(spark: SparkSession, folder: str, month: str = DEFAULT
     return refresh.full_reload_responses(store, _t(spark, folder, "profile_pages"), month)
 
 
-def commit_batch(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Commit the month's responses, then its recipient versions; returns the appended responses."""
+def commit_batch(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, dry_run: bool = False) -> DataFrame:
+    """Commit the month's responses, then its recipient versions; returns the appended responses.
+
+    A dry run returns the same rows and writes nothing.
+    """
     from gleaner.plans import refresh
 
     store = _store(spark, folder, "commit")
-    return refresh.ingest_month(store, _t(spark, folder, "profile_pages"), month)
+    return refresh.ingest_month(store, _t(spark, folder, "profile_pages"), month, dry_run=dry_run)
 
 
 def batched_ingest_with_restart(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,

@@ -163,8 +163,17 @@ def committed_rows(store: TableStore, key: str, table: str = RESPONSES) -> DataF
     return store.spark.read.schema(schema).parquet(pattern)
 
 
-def ingest_month(store: TableStore, pages: DataFrame, month: str, compat: bool = False) -> DataFrame:
-    """Stage and commit one month (responses before versions); returns its new responses."""
+def ingest_month(store: TableStore, pages: DataFrame, month: str, compat: bool = False,
+                 dry_run: bool = False) -> DataFrame:
+    """Stage and commit one month (responses before versions); returns its new responses.
+
+    With ``dry_run`` the new responses are computed and returned and nothing
+    is written.
+    """
+    if dry_run:
+        ext = incremental.extraction(pages, _read_or_empty(store, RECIPIENTS), _read_or_empty(store, RESPONSES),
+                                     month, compat=compat)
+        return incremental.new_responses(ext, compat=compat)
     key = f"month-{month}" + ("-compat" if compat else "")
     staged = stage_extraction(store, pages, month, key, compat=compat)
     commit_staged(staged, [0])

@@ -108,3 +108,29 @@ def test_stream_word_counts_equal_batch(spark, sf0001):
     counts = jobs.word_counts(spark, sf0001)
     want = _rows(words.rank_words(counts).select("word_class", "word", "n", "rank"))
     assert got == want
+
+
+def test_refresh_after_crash_between_writes_equals_uninterrupted(spark, sf0001):
+    pages = read_table(spark, sf0001, "profile_pages")
+    genders = read_table(spark, sf0001, "name_genders")
+    stops = jobs._stops(spark, sf0001)
+    clean = _store(spark, sf0001)
+    want = _rows(refresh.monthly_refresh(clean, pages, genders, stops, "202612"))
+
+    crashed = _store(spark, sf0001)
+    refresh.ensure_tables(crashed)
+    staged = refresh.stage_extraction(crashed, pages, "202612", "month-202612")
+    # The run stops after the responses were moved in, before the recipient versions.
+    crashed.adopt("survey_responses", f"{staged.part('responses')}/batch_part=0", "month-202612-0")
+    got = _rows(refresh.monthly_refresh(crashed, pages, genders, stops, "202612"))
+    assert got == want
+    for t in ("survey_responses", "recipient_versions", "gender", "aggregate"):
+        assert _rows(crashed.read(t)) == _rows(clean.read(t)), t
+
+
+def test_commit_dry_run_writes_nothing(spark, sf0001):
+    pages = read_table(spark, sf0001, "profile_pages")
+    store = _store(spark, sf0001)
+    dry = _rows(refresh.ingest_month(store, pages, "202612", dry_run=True))
+    assert not os.path.exists(store.path("survey_responses"))
+    assert dry == _rows(refresh.ingest_month(store, pages, "202612"))
