@@ -227,11 +227,13 @@ def new_surveys_between_months(pages: DataFrame, month: str = "202612", prev: st
                       extract.discovered_surveys("html").alias("found"))
     w = Window.partitionBy("recipient_id", "snapshot_month").orderBy(F.col("fetched_at").desc(), F.col("_h"))
     latest = d.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    cur = latest.filter(F.col("snapshot_month") == month).select("recipient_id", F.col("found").alias("cur"))
-    old = latest.filter(F.col("snapshot_month") == prev).select("recipient_id", F.col("found").alias("old"))
-    both = cur.join(old, "recipient_id")
-    out = both.select("recipient_id", F.explode(F.array_except("cur", "old")).alias("survey"))
-    return out.select("recipient_id", surveys.payment_number("survey").alias("payment"), "survey")
+    found = latest.select("recipient_id", "snapshot_month", F.explode("found").alias("survey")).withColumn(
+        "payment", surveys.payment_number("survey"))
+    cur = found.filter(F.col("snapshot_month") == month)
+    old = found.filter(F.col("snapshot_month") == prev).select("recipient_id", "payment")
+    both = cur.join(old.select("recipient_id").distinct(), "recipient_id", "left_semi")
+    fresh = both.join(old, ["recipient_id", "payment"], "left_anti")
+    return fresh.groupBy("recipient_id", "payment").agg(F.min("survey").alias("survey"))
 
 
 def approx_respondents_by_campaign(versions: DataFrame, responses: DataFrame, rsd: float = 0.01) -> DataFrame:
