@@ -32,20 +32,22 @@ PROFILE_URL = "https://profiles.example.org/recipients/{id}"
 _SPREAD = {"profile_pages", "survey_responses"}
 
 
-def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder with its fixed schema; page and answer tables are spread for parallel work."""
     df = read_table(spark, folder, name)
     return spread(df, "recipient_id") if name in _SPREAD else df
 
 
-def _stops(spark: SparkSession, folder: str, lower: bool = False) -> list[str]:
-    return stop_word_list(_t(spark, folder, "stop_words"), lower=lower)
+def stop_words_of(spark: SparkSession, folder: str, lower: bool = False) -> list[str]:
+    """The stop-word list of the folder's stop_words table (optionally lower-cased)."""
+    return stop_word_list(table(spark, folder, "stop_words"), lower=lower)
 
 
 # -- extraction --------------------------------------------------------------
 
 def drop_not_found(spark: SparkSession, folder: str) -> DataFrame:
     """Profile page rows without the not-found sentence (NULL html kept)."""
-    p = _t(spark, folder, "profile_pages")
+    p = table(spark, folder, "profile_pages")
     return p.filter(~F.coalesce(page_fns.is_not_found("html"), F.lit(False)))
 
 
@@ -54,7 +56,7 @@ def select_texts(spark: SparkSession, folder: str, html_class: str = "survey-ans
     """Texts of all elements of ``html_class`` (inside element id ``container``), per page."""
     from gleaner.operators.html import Scope, parse_pages
 
-    p = _t(spark, folder, "profile_pages").filter(F.col("html").isNotNull())
+    p = table(spark, folder, "profile_pages").filter(F.col("html").isNotNull())
     scope = Scope("id", container, (html_class,)) if container else Scope(None, None, (html_class,))
     parsed = parse_pages(p.select("recipient_id", "fetched_at", "html"), (scope,), keep=["recipient_id", "fetched_at"])
     first = F.get(F.col("scopes"), 0)
@@ -64,7 +66,7 @@ def select_texts(spark: SparkSession, folder: str, html_class: str = "survey-ans
 
 
 def _usable(spark, folder):
-    return extract.usable_pages(_t(spark, folder, "profile_pages"))
+    return extract.usable_pages(table(spark, folder, "profile_pages"))
 
 
 def discover_surveys(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,8 +166,8 @@ def extract_responses(spark: SparkSession, folder: str) -> DataFrame:
 # -- incremental ingestion (read-only views) ---------------------------------
 
 def _extraction(spark, folder, month, compat=False, **kw):
-    return incremental.extraction(_t(spark, folder, "profile_pages"), _t(spark, folder, "recipient_versions"),
-                                  _t(spark, folder, "survey_responses"), month, compat=compat, **kw)
+    return incremental.extraction(table(spark, folder, "profile_pages"), table(spark, folder, "recipient_versions"),
+                                  table(spark, folder, "survey_responses"), month, compat=compat, **kw)
 
 
 def ingest_new_responses(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -193,15 +195,15 @@ def changed_recipients_compat(spark: SparkSession, folder: str, month: str = DEF
 
 
 def completed_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return incremental.completed_ids(_t(spark, folder, "recipient_versions"))
+    return incremental.completed_ids(table(spark, folder, "recipient_versions"))
 
 
 def loaded_surveys(spark: SparkSession, folder: str) -> DataFrame:
-    return incremental.loaded_surveys(_t(spark, folder, "survey_responses"))
+    return incremental.loaded_surveys(table(spark, folder, "survey_responses"))
 
 
 def distinct_names(spark: SparkSession, folder: str) -> DataFrame:
-    v = _t(spark, folder, "recipient_versions")
+    v = table(spark, folder, "recipient_versions")
     return v.select("name").filter(F.col("name").isNotNull()).distinct()
 
 
@@ -214,60 +216,60 @@ def pending_profiles(spark: SparkSession, folder: str, start: int = FRONTIER_STA
                      step: int = FRONTIER_STEP, batch_size: int = BATCH_SIZE, only_update: bool = True) -> DataFrame:
     """Frontier ids still worth fetching."""
     frontier = incremental.id_frontier(spark, start, end, step, batch_size, PROFILE_URL)
-    return incremental.pending_profiles(frontier, _t(spark, folder, "recipient_versions"), only_update)
+    return incremental.pending_profiles(frontier, table(spark, folder, "recipient_versions"), only_update)
 
 
 def attach_pages(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, **frontier) -> DataFrame:
     """Each pending id's latest page of the month; no_file when there is none."""
     pending = pending_profiles(spark, folder, **frontier)
-    return incremental.attach_pages(pending, _t(spark, folder, "profile_pages"), month)
+    return incremental.attach_pages(pending, table(spark, folder, "profile_pages"), month)
 
 
 def pending_surveys(spark: SparkSession, folder: str) -> DataFrame:
-    return incremental.pending_surveys(discover_surveys(spark, folder), _t(spark, folder, "survey_responses"))
+    return incremental.pending_surveys(discover_surveys(spark, folder), table(spark, folder, "survey_responses"))
 
 
 def compacted_recipients(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version of each recipient (computed, not written)."""
-    return incremental.latest_versions(_t(spark, folder, "recipient_versions"))
+    return incremental.latest_versions(table(spark, folder, "recipient_versions"))
 
 
 def recipient_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return incremental.history_intervals(_t(spark, folder, "recipient_versions"))
+    return incremental.history_intervals(table(spark, folder, "recipient_versions"))
 
 
 # -- statuses and reports ----------------------------------------------------
 
 def survey_status(spark: SparkSession, folder: str) -> DataFrame:
-    return status.survey_status(_t(spark, folder, "profile_pages"), _t(spark, folder, "survey_responses"))
+    return status.survey_status(table(spark, folder, "profile_pages"), table(spark, folder, "survey_responses"))
 
 
 def profile_status(spark: SparkSession, folder: str) -> DataFrame:
-    return status.profile_status(_t(spark, folder, "profile_pages"), _t(spark, folder, "recipient_versions"),
-                                 _t(spark, folder, "survey_responses"))
+    return status.profile_status(table(spark, folder, "profile_pages"), table(spark, folder, "recipient_versions"),
+                                 table(spark, folder, "survey_responses"))
 
 
 def profile_report(spark: SparkSession, folder: str) -> DataFrame:
-    return status.profile_report(_t(spark, folder, "profile_pages"), _t(spark, folder, "survey_responses"))
+    return status.profile_report(table(spark, folder, "profile_pages"), table(spark, folder, "survey_responses"))
 
 
 def batch_report(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, start: int = FRONTIER_START,
                  end: int = FRONTIER_END, step: int = FRONTIER_STEP, batch_size: int = BATCH_SIZE) -> DataFrame:
     frontier = incremental.id_frontier(spark, start, end, step, batch_size)
-    return status.batch_report(frontier, _t(spark, folder, "profile_pages"), _t(spark, folder, "recipient_versions"),
-                               _t(spark, folder, "survey_responses"), month)
+    return status.batch_report(frontier, table(spark, folder, "profile_pages"), table(spark, folder, "recipient_versions"),
+                               table(spark, folder, "survey_responses"), month)
 
 
 # -- facts, aggregate and dashboard ------------------------------------------
 
 def response_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregate.response_facts(_t(spark, folder, "recipient_versions"), _t(spark, folder, "name_genders"),
-                                    _t(spark, folder, "survey_responses"))
+    return aggregate.response_facts(table(spark, folder, "recipient_versions"), table(spark, folder, "name_genders"),
+                                    table(spark, folder, "survey_responses"))
 
 
 def _aggregate(spark, folder, compat=False):
     facts = response_facts(spark, folder)
-    stops = _stops(spark, folder)
+    stops = stop_words_of(spark, folder)
     if compat:
         return aggregate.aggregate_responses_compat(facts, stops)
     return aggregate.aggregate_responses(facts, stops)
@@ -313,7 +315,7 @@ def amount_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cleaned_facts(spark, folder):
-    return aggregate.cleaned_facts(response_facts(spark, folder), _stops(spark, folder))
+    return aggregate.cleaned_facts(response_facts(spark, folder), stop_words_of(spark, folder))
 
 
 def explore_word_counts(spark: SparkSession, folder: str, selection: explore.Selection | None = None) -> DataFrame:
@@ -324,57 +326,58 @@ def explore_word_counts(spark: SparkSession, folder: str, selection: explore.Sel
     """
     selection = selection or explore.Selection()
     rows = selection.apply(_cleaned_facts(spark, folder))
-    counts = words.count_words(rows, "cleaned", _t(spark, folder, "word_tags"))
+    counts = words.count_words(rows, "cleaned", table(spark, folder, "word_tags"))
     return words.rank_words(counts).select("word_class", "word", "n", "rank")
 
 
 def top_words_by_campaign_gender(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     rows = explore.cap_amount(_cleaned_facts(spark, folder))
-    counts = words.count_words(rows, "cleaned", _t(spark, folder, "word_tags"), ["campaign", "gender"])
+    counts = words.count_words(rows, "cleaned", table(spark, folder, "word_tags"), ["campaign", "gender"])
     return words.rank_words(counts, ["campaign", "gender"], top=top).select(
         "campaign", "gender", "word_class", "word", "n", "rank")
 
 
-def _cloud(spark, folder, selection=None):
+def cloud_model(spark: SparkSession, folder: str, selection: explore.Selection | None = None) -> cloud.CloudModel:
+    """The word-cloud model of the selected aggregate text."""
     selection = selection or explore.Selection()
     rows = selection.apply(_cleaned_facts(spark, folder))
-    return cloud.CloudModel(rows, "cleaned", _stops(spark, folder, lower=True),
+    return cloud.CloudModel(rows, "cleaned", stop_words_of(spark, folder, lower=True),
                             groups=aggregate.GROUP_KEYS, order=["recipient_id", "response"])
 
 
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return _cloud(spark, folder).terms.select("term", F.col("n").cast("bigint").alias("n"))
+    return cloud_model(spark, folder).terms.select("term", F.col("n").cast("bigint").alias("n"))
 
 
 def cloud_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    return _cloud(spark, folder).collocations().select("pair", "n", "llr")
+    return cloud_model(spark, folder).collocations().select("pair", "n", "llr")
 
 
 def cloud_weights(spark: SparkSession, folder: str, max_words: int = 200) -> DataFrame:
-    return _cloud(spark, folder).weights(max_words)
+    return cloud_model(spark, folder).weights(max_words)
 
 
 def explore_cloud(spark: SparkSession, folder: str, selection: explore.Selection | None = None,
                   max_words: int = 200) -> DataFrame:
-    return _cloud(spark, folder, selection).weights(max_words)
+    return cloud_model(spark, folder, selection).weights(max_words)
 
 
 # -- text operators over survey_responses ------------------------------------
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
-    r = _t(spark, folder, "survey_responses")
+    r = table(spark, folder, "survey_responses")
     return words.token_rows(r, "response", ["response_id", "recipient_id", "payment"])
 
 
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
-    r = _t(spark, folder, "survey_responses")
+    r = table(spark, folder, "survey_responses")
     return r.select("response_id", "recipient_id", "payment", "question",
-                    text.remove_stopwords("response", _stops(spark, folder)).alias("cleaned"))
+                    text.remove_stopwords("response", stop_words_of(spark, folder)).alias("cleaned"))
 
 
 def pos_tag_lexicon(spark: SparkSession, folder: str) -> DataFrame:
-    t = words.token_rows(_t(spark, folder, "survey_responses"), "response", ["response_id"])
-    return words.tag_words(t, _t(spark, folder, "word_tags")).select("response_id", "pos", "token", "tag")
+    t = words.token_rows(table(spark, folder, "survey_responses"), "response", ["response_id"])
+    return words.tag_words(t, table(spark, folder, "word_tags")).select("response_id", "pos", "token", "tag")
 
 
 def word_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,96 +386,96 @@ def word_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return words.count_words(_t(spark, folder, "survey_responses"), "response", _t(spark, folder, "word_tags"))
+    return words.count_words(table(spark, folder, "survey_responses"), "response", table(spark, folder, "word_tags"))
 
 
 def top_words_per_question(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_words_per_question(_t(spark, folder, "survey_responses"), _stops(spark, folder),
-                                            _t(spark, folder, "word_tags")).select("question", "word", "n", "rank")
+    return analytics.top_words_per_question(table(spark, folder, "survey_responses"), stop_words_of(spark, folder),
+                                            table(spark, folder, "word_tags")).select("question", "word", "n", "rank")
 
 
 def noun_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.noun_trend_by_year(_t(spark, folder, "survey_responses"), _stops(spark, folder),
-                                        _t(spark, folder, "word_tags"))
+    return analytics.noun_trend_by_year(table(spark, folder, "survey_responses"), stop_words_of(spark, folder),
+                                        table(spark, folder, "word_tags"))
 
 
 def enrollment_vs_payment_words(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.enrollment_vs_payment_words(_t(spark, folder, "survey_responses"), _stops(spark, folder),
-                                                 _t(spark, folder, "word_tags"))
+    return analytics.enrollment_vs_payment_words(table(spark, folder, "survey_responses"), stop_words_of(spark, folder),
+                                                 table(spark, folder, "word_tags"))
 
 
 def stop_word_share_by_question(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.stop_word_share_by_question(_t(spark, folder, "survey_responses"), _stops(spark, folder))
+    return analytics.stop_word_share_by_question(table(spark, folder, "survey_responses"), stop_words_of(spark, folder))
 
 
 def response_length_by_question(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.response_length_by_question(_t(spark, folder, "survey_responses"))
+    return analytics.response_length_by_question(table(spark, folder, "survey_responses"))
 
 
 def approx_heavy_words(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_heavy_words(_t(spark, folder, "survey_responses"))
+    return analytics.approx_heavy_words(table(spark, folder, "survey_responses"))
 
 
 # -- reports -----------------------------------------------------------------
 
 def responses_by_campaign_year(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.responses_by_campaign_year(_t(spark, folder, "recipient_versions"),
-                                                _t(spark, folder, "survey_responses"))
+    return analytics.responses_by_campaign_year(table(spark, folder, "recipient_versions"),
+                                                table(spark, folder, "survey_responses"))
 
 
 def amount_summary_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.amount_summary_by_campaign(_t(spark, folder, "recipient_versions"),
-                                                _t(spark, folder, "survey_responses"))
+    return analytics.amount_summary_by_campaign(table(spark, folder, "recipient_versions"),
+                                                table(spark, folder, "survey_responses"))
 
 
 def gender_share_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.gender_share_by_campaign(_t(spark, folder, "recipient_versions"), _t(spark, folder, "name_genders"))
+    return analytics.gender_share_by_campaign(table(spark, folder, "recipient_versions"), table(spark, folder, "name_genders"))
 
 
 def survey_coverage_per_recipient(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.survey_coverage_per_recipient(_t(spark, folder, "recipient_versions"),
-                                                   _t(spark, folder, "survey_responses"))
+    return analytics.survey_coverage_per_recipient(table(spark, folder, "recipient_versions"),
+                                                   table(spark, folder, "survey_responses"))
 
 
 def duplicate_response_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.duplicate_response_rows(_t(spark, folder, "survey_responses"))
+    return analytics.duplicate_response_rows(table(spark, folder, "survey_responses"))
 
 
 def response_id_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.response_id_audit(_t(spark, folder, "survey_responses"))
+    return analytics.response_id_audit(table(spark, folder, "survey_responses"))
 
 
 def unclassified_names(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.unclassified_names(_t(spark, folder, "recipient_versions"), _t(spark, folder, "name_genders"),
-                                        _t(spark, folder, "survey_responses"))
+    return analytics.unclassified_names(table(spark, folder, "recipient_versions"), table(spark, folder, "name_genders"),
+                                        table(spark, folder, "survey_responses"))
 
 
 def latest_page_per_recipient(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.latest_page_per_recipient(_t(spark, folder, "profile_pages"))
+    return analytics.latest_page_per_recipient(table(spark, folder, "profile_pages"))
 
 
 def keyword_search_responses(spark: SparkSession, folder: str, word: str = "cow") -> DataFrame:
-    return analytics.keyword_search_responses(_t(spark, folder, "recipient_versions"),
-                                              _t(spark, folder, "survey_responses"), word)
+    return analytics.keyword_search_responses(table(spark, folder, "recipient_versions"),
+                                              table(spark, folder, "survey_responses"), word)
 
 
 def page_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.page_fetch_health(_t(spark, folder, "profile_pages"))
+    return analytics.page_fetch_health(table(spark, folder, "profile_pages"))
 
 
 def new_surveys_between_months(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
                                prev: str = PREVIOUS_MONTH) -> DataFrame:
-    return analytics.new_surveys_between_months(_t(spark, folder, "profile_pages"), month, prev)
+    return analytics.new_surveys_between_months(table(spark, folder, "profile_pages"), month, prev)
 
 
 def approx_respondents_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_respondents_by_campaign(_t(spark, folder, "recipient_versions"),
-                                                    _t(spark, folder, "survey_responses"))
+    return analytics.approx_respondents_by_campaign(table(spark, folder, "recipient_versions"),
+                                                    table(spark, folder, "survey_responses"))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_amount_quantiles(_t(spark, folder, "recipient_versions"),
-                                             _t(spark, folder, "survey_responses"))
+    return analytics.approx_amount_quantiles(table(spark, folder, "recipient_versions"),
+                                             table(spark, folder, "survey_responses"))
 
 
 
@@ -491,8 +494,8 @@ def monthly_refresh(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH
     from gleaner.plans import refresh
 
     store = _store(spark, folder, "refresh")
-    return refresh.monthly_refresh(store, _t(spark, folder, "profile_pages"), _t(spark, folder, "name_genders"),
-                                   _stops(spark, folder), month, refresh_gender=refresh_gender, dry_run=dry_run)
+    return refresh.monthly_refresh(store, table(spark, folder, "profile_pages"), table(spark, folder, "name_genders"),
+                                   stop_words_of(spark, folder), month, refresh_gender=refresh_gender, dry_run=dry_run)
 
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,8 +524,8 @@ def refresh_name_genders(spark: SparkSession, folder: str) -> DataFrame:
     from gleaner.plans import refresh
 
     store = _store(spark, folder, "genders")
-    table = _t(spark, folder, "name_genders")
-    refresh.refresh_name_genders(store, lambda found: names.classify_offline(found, table))
+    name_table = table(spark, folder, "name_genders")
+    refresh.refresh_name_genders(store, lambda found: names.classify_offline(found, name_table))
     return store.read(refresh.GENDER)
 
 
@@ -531,7 +534,7 @@ def rebuild_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     from gleaner.plans import refresh
 
     store = _store(spark, folder, "aggregate")
-    refresh.rebuild_aggregate(store, _t(spark, folder, "name_genders"), _stops(spark, folder))
+    refresh.rebuild_aggregate(store, table(spark, folder, "name_genders"), stop_words_of(spark, folder))
     return store.read(refresh.AGGREGATE)
 
 
@@ -539,14 +542,14 @@ def merge_recipient_details(spark: SparkSession, folder: str, month: str = DEFAU
     from gleaner.plans import refresh
 
     store = _store(spark, folder, "merge")
-    return refresh.merge_recipient_details(store, _t(spark, folder, "profile_pages"), month)
+    return refresh.merge_recipient_details(store, table(spark, folder, "profile_pages"), month)
 
 
 def full_reload_responses(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
     from gleaner.plans import refresh
 
     store = _store(spark, folder, "reload")
-    return refresh.full_reload_responses(store, _t(spark, folder, "profile_pages"), month)
+    return refresh.full_reload_responses(store, table(spark, folder, "profile_pages"), month)
 
 
 def commit_batch(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, dry_run: bool = False) -> DataFrame:
@@ -557,7 +560,7 @@ def commit_batch(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, d
     from gleaner.plans import refresh
 
     store = _store(spark, folder, "commit")
-    return refresh.ingest_month(store, _t(spark, folder, "profile_pages"), month, dry_run=dry_run)
+    return refresh.ingest_month(store, table(spark, folder, "profile_pages"), month, dry_run=dry_run)
 
 
 def batched_ingest_with_restart(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
@@ -567,7 +570,7 @@ def batched_ingest_with_restart(spark: SparkSession, folder: str, month: str = D
     from gleaner.plans import refresh
 
     store = _store(spark, folder, "batches")
-    return refresh.ingest_in_batches(spark, store, _t(spark, folder, "profile_pages"), month, start, end, step,
+    return refresh.ingest_in_batches(spark, store, table(spark, folder, "profile_pages"), month, start, end, step,
                                      batch_size)
 
 
@@ -587,7 +590,7 @@ def archive_monthly_pages(spark: SparkSession, folder: str, month: str = DEFAULT
     from gleaner.sources import pages as page_sources
 
     path = fresh_folder(spark, "archive")
-    page_sources.write_archive(_t(spark, folder, "profile_pages"), path)
+    page_sources.write_archive(table(spark, folder, "profile_pages"), path)
     return page_sources.read_archive_month(spark, path, month)
 
 
@@ -609,7 +612,7 @@ def name_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Classifier request bodies of at most 100 distinct names."""
     from gleaner.operators import names
 
-    return names.name_payloads(names.distinct_names(_t(spark, folder, "recipient_versions")))
+    return names.name_payloads(names.distinct_names(table(spark, folder, "recipient_versions")))
 
 
 def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -618,7 +621,7 @@ def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     from gleaner.streaming import jobs as streams
 
     work = fresh_folder(spark, "wordstream")
-    q = streams.word_count_stream(spark, folder, _t(spark, folder, "word_tags"), f"{work}/state",
+    q = streams.word_count_stream(spark, folder, table(spark, folder, "word_tags"), f"{work}/state",
                                   f"{work}/checkpoint", glob="survey_responses.parquet")
     q.awaitTermination()
     return streams.current_word_counts(spark, f"{work}/state")

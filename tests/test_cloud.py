@@ -6,8 +6,8 @@ from tests.cloud_reference import cloud
 
 def test_cloud_matches_plain_python(spark, sf0001):
     texts = [r["agg_response"] for r in jobs.cap_amount(spark, sf0001).collect()]
-    terms, colloc, weights = cloud(texts, set(jobs._stops(spark, sf0001, lower=True)))
-    model = jobs._cloud(spark, sf0001)
+    terms, colloc, weights = cloud(texts, set(jobs.stop_words_of(spark, sf0001, lower=True)))
+    model = jobs.cloud_model(spark, sf0001)
     assert {r["term"]: r["n"] for r in model.terms.collect()} == terms
     got = {r["pair"]: (r["n"], r["llr"]) for r in model.collocations().collect()}
     assert set(got) == set(colloc)

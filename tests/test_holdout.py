@@ -8,7 +8,7 @@ from gleaner import jobs
 
 def test_extraction_reproduces_stored_surveys(spark, sf001):
     ext = jobs.extract_responses(spark, sf001).filter(F.col("snapshot_month") == "202612")
-    stored = jobs._t(spark, sf001, "survey_responses")
+    stored = jobs.table(spark, sf001, "survey_responses")
     both = ext.select("recipient_id", "payment").distinct().join(
         stored.select("recipient_id", "payment").distinct(), ["recipient_id", "payment"])
     cols = ["recipient_id", "payment", "question", "response", "usdollar", "localfx", "response_id"]

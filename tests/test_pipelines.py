@@ -23,7 +23,7 @@ def _rows(df):
 def test_refresh_is_idempotent_and_dry_run_writes_nothing(spark, sf0001):
     pages = read_table(spark, sf0001, "profile_pages")
     genders = read_table(spark, sf0001, "name_genders")
-    stops = jobs._stops(spark, sf0001)
+    stops = jobs.stop_words_of(spark, sf0001)
     store = _store(spark, sf0001)
     dry = _rows(refresh.monthly_refresh(store, pages, genders, stops, "202612", dry_run=True))
     assert not os.path.exists(store.path("aggregate"))
@@ -113,7 +113,7 @@ def test_stream_word_counts_equal_batch(spark, sf0001):
 def test_refresh_after_crash_between_writes_equals_uninterrupted(spark, sf0001):
     pages = read_table(spark, sf0001, "profile_pages")
     genders = read_table(spark, sf0001, "name_genders")
-    stops = jobs._stops(spark, sf0001)
+    stops = jobs.stop_words_of(spark, sf0001)
     clean = _store(spark, sf0001)
     want = _rows(refresh.monthly_refresh(clean, pages, genders, stops, "202612"))
 
