@@ -50,20 +50,40 @@ def cleaned_facts(facts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     return facts.withColumn("cleaned", text.remove_stopwords("response", stop_words))
 
 
-def aggregate_responses(facts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+# Width of the recipient-id ranges that split a group's answers (ids step by 10,
+# so a range holds about 1,600 recipients).
+PIECE_WIDTH = 1 << 14
+
+
+def aggregate_pieces(facts: DataFrame, stop_words: Iterable[str], piece_width: int = PIECE_WIDTH) -> DataFrame:
+    """The aggregate text in ordered pieces: one row per group and recipient-id range.
+
+    Each answer loses its stop words; the non-empty ones are joined with one
+    space in order of recipient_id, then response, within each range of
+    ``piece_width`` ids.  A group's text is its pieces joined with one space
+    in ``piece`` order, so a hot group is built by many tasks in parallel and
+    its pieces stay bounded in size.
+    """
+    cleaned = cleaned_facts(facts, stop_words).withColumn(
+        "cleaned", F.when(F.length("cleaned") > 0, F.col("cleaned"))
+    ).withColumn("piece", F.floor(F.col("recipient_id") / F.lit(piece_width)).cast("bigint"))
+    text = F.expr("listagg(cleaned, ' ') WITHIN GROUP (ORDER BY recipient_id, response)")
+    return cleaned.groupBy(*GROUP_KEYS, "piece").agg(text.alias("text"))
+
+
+def aggregate_responses(facts: DataFrame, stop_words: Iterable[str], piece_width: int = PIECE_WIDTH) -> DataFrame:
     """One row per (gender, campaign, payment, usdollar, question).
 
     Each answer loses its stop words first; non-empty results are joined with
     one space in order of recipient_id, then response.  NULL usdollar is its
-    own group; a group of only stop words gives ''.  ``listagg`` combines
-    map-side, but one group's text is one value and so is built in one task:
-    analysis queries therefore read :func:`cleaned_facts`, not this table.
+    own group; a group of only stop words gives ''.  Built in two steps (see
+    :func:`aggregate_pieces`): only the final join of a group's few pieces
+    runs in one task.  One group's text is still one value, so analysis
+    queries read :func:`cleaned_facts` rather than this table.
     """
-    cleaned = cleaned_facts(facts, stop_words).withColumn(
-        "cleaned", F.when(F.length("cleaned") > 0, F.col("cleaned"))
-    )
-    agg = F.expr("listagg(cleaned, ' ') WITHIN GROUP (ORDER BY recipient_id, response)")
-    return cleaned.groupBy(*GROUP_KEYS).agg(F.coalesce(agg, F.lit("")).alias("agg_response"))
+    pieces = aggregate_pieces(facts, stop_words, piece_width)
+    joined = F.expr("listagg(text, ' ') WITHIN GROUP (ORDER BY piece)")
+    return pieces.groupBy(*GROUP_KEYS).agg(F.coalesce(joined, F.lit("")).alias("agg_response"))
 
 
 def aggregate_responses_compat(facts: DataFrame, stop_words: Iterable[str]) -> DataFrame:

@@ -134,3 +134,14 @@ def test_commit_dry_run_writes_nothing(spark, sf0001):
     dry = _rows(refresh.ingest_month(store, pages, "202612", dry_run=True))
     assert not os.path.exists(store.path("survey_responses"))
     assert dry == _rows(refresh.ingest_month(store, pages, "202612"))
+
+
+def test_aggregate_pieces_join_in_order(spark, sf0001):
+    from gleaner.operators import aggregate
+
+    facts = jobs.response_facts(spark, sf0001)
+    stops = jobs.stop_words_of(spark, sf0001)
+    narrow = aggregate.aggregate_responses(facts, stops, piece_width=20)
+    whole = aggregate.aggregate_responses(facts, stops, piece_width=1 << 40)
+    assert aggregate.aggregate_pieces(facts, stops, piece_width=20).count() > whole.count()
+    assert _rows(narrow) == _rows(whole)
