@@ -27,3 +27,14 @@ def test_cloud_pairs_cross_answer_boundaries(spark):
     counts = cloud_ops.item_counts(rows, "cleaned", ["grp"], ["recipient_id", "response"], bucket_width=16)
     pairs = {(r["a"], r["b"]): r["cp"] for r in counts.filter("b is not null").collect()}
     assert pairs == {("the", "goat"): 1, ("goat", "milk"): 1, ("milk", "fresh"): 1}
+
+
+def test_cloud_counts_do_not_depend_on_range_width(spark, sf0001):
+    from gleaner.operators import aggregate, cloud as cloud_ops, explore
+
+    rows = explore.Selection().apply(aggregate.cleaned_facts(jobs.response_facts(spark, sf0001),
+                                                             jobs.stop_words_of(spark, sf0001)))
+    keys = (aggregate.GROUP_KEYS, ["recipient_id", "response"])
+    narrow = cloud_ops.item_counts(rows, "cleaned", *keys, bucket_width=20)
+    wide = cloud_ops.item_counts(rows, "cleaned", *keys, bucket_width=1 << 40)
+    assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, wide.collect()))
