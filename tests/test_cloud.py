@@ -37,4 +37,6 @@ def test_cloud_counts_do_not_depend_on_range_width(spark, sf0001):
     keys = (aggregate.GROUP_KEYS, ["recipient_id", "response"])
     narrow = cloud_ops.item_counts(rows, "cleaned", *keys, bucket_width=20)
     wide = cloud_ops.item_counts(rows, "cleaned", *keys, bucket_width=1 << 40)
-    assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, wide.collect()))
+    from tests.compare import normalised
+
+    assert normalised(narrow.collect()) == normalised(wide.collect())
