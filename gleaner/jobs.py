@@ -176,7 +176,7 @@ def ingest_new_responses(spark: SparkSession, folder: str, month: str = DEFAULT_
 
 
 def ingest_new_responses_compat(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Ingestion with the original parser's rules (digit runs, substring containers, whole-profile rejection)."""
+    """Ingestion with the legacy parsing rules (digit runs, substring containers, whole-profile rejection)."""
     return incremental.new_responses(_extraction(spark, folder, month, compat=True), compat=True)
 
 

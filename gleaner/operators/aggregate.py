@@ -87,7 +87,7 @@ def aggregate_responses(facts: DataFrame, stop_words: Iterable[str], piece_width
 
 
 def aggregate_responses_compat(facts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
-    """The original rule: answers joined with ',' first, stop words removed afterwards,
+    """The legacy rule: answers joined with ',' first, stop words removed afterwards,
     so boundary words fuse ('cow,the') and survive."""
     agg = F.expr("listagg(response, ',') WITHIN GROUP (ORDER BY recipient_id, response)")
     joined = facts.groupBy(*GROUP_KEYS).agg(agg.alias("joined"))

@@ -150,7 +150,7 @@ def extraction(pages: DataFrame, versions: DataFrame, responses: DataFrame, mont
 
 
 def _compat_rejection(surveys_col: Column) -> Column:
-    """The whole-profile failures of the original parser, for compat mode.
+    """The whole-profile failures of the legacy parser, for compat mode.
 
     Any survey name without a 1-9 digit run; or any not-yet-loaded survey
     without a container, without a time element, or whose time names a unit
