@@ -33,16 +33,17 @@ def best_gender_rows(name_genders: DataFrame, classified_only: bool = True) -> D
 def response_facts(versions: DataFrame, name_genders: DataFrame, responses: DataFrame) -> DataFrame:
     """Each response of a recipient whose latest name has a classified gender.
 
-    Inner joins on exact name and on recipient_id; unclassified names drop
-    out; repeated response rows stay repeated.  The gender side is one row
-    per name, so Catalyst broadcasts it when small and shuffles otherwise.
+    Inner joins on recipient_id and on exact name; unclassified names drop
+    out; repeated response rows stay repeated.  Responses join the
+    per-recipient table first and the per-name table second: both are
+    aggregates whose measured size lets AQE broadcast them, while the
+    responses stream with their own partitioning.
     """
     recipients = incremental.latest_versions(versions).select("recipient_id", "name", "campaign")
     genders = best_gender_rows(name_genders).select("name", "gender")
-    people = recipients.join(genders, "name", "inner").select("recipient_id", "gender", "campaign")
-    return responses.select("recipient_id", "payment", "usdollar", "year", "question", "response").join(
-        people, "recipient_id", "inner"
-    ).select("recipient_id", "gender", "campaign", "payment", "usdollar", "year", "question", "response")
+    answers = responses.select("recipient_id", "payment", "usdollar", "year", "question", "response")
+    facts = answers.join(recipients, "recipient_id", "inner").join(genders, "name", "inner")
+    return facts.select("recipient_id", "gender", "campaign", "payment", "usdollar", "year", "question", "response")
 
 
 def cleaned_facts(facts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
