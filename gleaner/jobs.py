@@ -89,39 +89,47 @@ def extract_surveys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment number of each extracted survey container: enrollment 0, payment_N N."""
     return _surveys(spark, folder).select("recipient_id", "fetched_at", "survey", "payment")
 
 
 def payment_number_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment number with the legacy rule: the first run of the digits 1-9 (payment_10 is 1)."""
     s = _surveys(spark, folder)
     return s.select("recipient_id", "fetched_at", "survey", surveys.payment_number("survey", compat=True).alias("payment"))
 
 
 def survey_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey identity '<recipient_id>_<payment>' of each extracted survey container."""
     return _surveys(spark, folder).select("recipient_id", "survey", surveys.survey_key("recipient_id", "payment").alias("survey_key"))
 
 
 def usd_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Dollar amount of each extracted survey: the figure after the first '$', commas removed."""
     return _surveys(spark, folder).select("recipient_id", "survey", "amount_text",
                                           amounts.usd_amount("amount_text").alias("usdollar"))
 
 
 def usd_amount_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """Dollar amount with the legacy rule: only the digits 1-9 after a '$'."""
     return _surveys(spark, folder).select("recipient_id", "survey", "amount_text",
                                           amounts.usd_amount("amount_text", compat=True).alias("usdollar"))
 
 
 def local_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Local-currency amount of each extracted survey: the first number before any '$'."""
     return _surveys(spark, folder).select("recipient_id", "survey", "amount_text",
                                           amounts.local_amount("amount_text").alias("localfx"))
 
 
 def local_amount_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """Local amount with the legacy rule: the first digit run anywhere."""
     return _surveys(spark, folder).select("recipient_id", "survey", "amount_text",
                                           amounts.local_amount("amount_text", compat=True).alias("localfx"))
 
 
 def relative_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar year of each extracted survey from its relative time text and the fetch time."""
     return _surveys(spark, folder).select("recipient_id", "fetched_at", "survey", "time_text",
                                           surveys.relative_year("time_text", "fetched_at").alias("year"))
 
@@ -136,6 +144,7 @@ def explode_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifier of each extracted answer: MD5 of recipient id, survey name and answer."""
     return explode_responses(spark, folder).select("recipient_id", "fetched_at", "survey", "pos", "response_id")
 
 
@@ -186,6 +195,7 @@ def ingest_recipient_details(spark: SparkSession, folder: str, month: str = DEFA
 
 
 def changed_recipients(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Recipient versions worth storing: new, changed, or with a survey not yet loaded."""
     return ingest_recipient_details(spark, folder, month)
 
 
@@ -195,20 +205,24 @@ def changed_recipients_compat(spark: SparkSession, folder: str, month: str = DEF
 
 
 def completed_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipient ids with any version marked completed (no longer fetched)."""
     return incremental.completed_ids(table(spark, folder, "recipient_versions"))
 
 
 def loaded_surveys(spark: SparkSession, folder: str) -> DataFrame:
+    """Surveys already loaded, by recipient and payment, with their survey key."""
     return incremental.loaded_surveys(table(spark, folder, "survey_responses"))
 
 
 def distinct_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct exact recipient names, the input of the name classifier."""
     v = table(spark, folder, "recipient_versions")
     return v.select("name").filter(F.col("name").isNotNull()).distinct()
 
 
 def id_frontier(spark: SparkSession, folder: str, start: int = FRONTIER_START, end: int = FRONTIER_END,
                 step: int = FRONTIER_STEP, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The id range to fetch, with its batch of 100 ids and profile URL."""
     return incremental.id_frontier(spark, start, end, step, batch_size, PROFILE_URL)
 
 
@@ -226,6 +240,7 @@ def attach_pages(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, *
 
 
 def pending_surveys(spark: SparkSession, folder: str) -> DataFrame:
+    """Surveys found on usable pages that are not loaded yet."""
     return incremental.pending_surveys(discover_surveys(spark, folder), table(spark, folder, "survey_responses"))
 
 
@@ -235,26 +250,31 @@ def compacted_recipients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recipient_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity intervals of each recipient's distinct stored versions."""
     return incremental.history_intervals(table(spark, folder, "recipient_versions"))
 
 
 # -- statuses and reports ----------------------------------------------------
 
 def survey_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome status of every survey discovered on every usable page."""
     return status.survey_status(table(spark, folder, "profile_pages"), table(spark, folder, "survey_responses"))
 
 
 def profile_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome status of every fetched page, for the ingestion report."""
     return status.profile_status(table(spark, folder, "profile_pages"), table(spark, folder, "recipient_versions"),
                                  table(spark, folder, "survey_responses"))
 
 
 def profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: surveys counted and listed by status, and missing-field flags."""
     return status.profile_report(table(spark, folder, "profile_pages"), table(spark, folder, "survey_responses"))
 
 
 def batch_report(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, start: int = FRONTIER_START,
                  end: int = FRONTIER_END, step: int = FRONTIER_STEP, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Per batch of 100 frontier ids: pages per outcome and surveys scraped and skipped."""
     frontier = incremental.id_frontier(spark, start, end, step, batch_size)
     return status.batch_report(frontier, table(spark, folder, "profile_pages"), table(spark, folder, "recipient_versions"),
                                table(spark, folder, "survey_responses"), month)
@@ -263,6 +283,7 @@ def batch_report(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, s
 # -- facts, aggregate and dashboard ------------------------------------------
 
 def response_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers of recipients whose latest name has a classified gender, with gender and campaign."""
     return aggregate.response_facts(table(spark, folder, "recipient_versions"), table(spark, folder, "name_genders"),
                                     table(spark, folder, "survey_responses"))
 
@@ -281,36 +302,44 @@ def rebuild_aggregate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aggregate_responses_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """The aggregate with the legacy rule: comma-joined answers, stop words removed afterwards."""
     return _aggregate(spark, folder, compat=True)
 
 
 def cap_amount(spark: SparkSession, folder: str, cap: int = 1000) -> DataFrame:
+    """The aggregate rows with a dollar amount below ``cap`` or none."""
     return explore.cap_amount(_aggregate(spark, folder), cap)
 
 
 def cap_amount_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy cap, which also drops rows without an amount."""
     return explore.cap_amount(_aggregate(spark, folder), 1000, keep_null=False)
 
 
 def filter_facets(spark: SparkSession, folder: str, genders=(), questions=(), campaigns=()) -> DataFrame:
+    """The capped aggregate restricted to gender, question and campaign lists (empty means all)."""
     return explore.filter_facets(cap_amount(spark, folder), genders, questions, campaigns)
 
 
 def filter_amount(spark: SparkSession, folder: str, min_amount: int = 1, max_amount: int | None = None,
                   compat: bool = False) -> DataFrame:
+    """The capped aggregate restricted to a dollar range, only when the range narrows it."""
     capped = cap_amount(spark, folder)
     return explore.filter_amount(capped, min_amount, max_amount, compat=compat)
 
 
 def filter_amount_compat(spark: SparkSession, folder: str, min_amount: int = 1, max_amount: int | None = None) -> DataFrame:
+    """The amount filter with the legacy lower bound of ``min_amount - 1``."""
     return filter_amount(spark, folder, min_amount, max_amount, compat=True)
 
 
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct genders, questions and campaigns offered as dashboard filters."""
     return explore.facet_values(cap_amount(spark, folder))
 
 
 def amount_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct dollar amounts of the capped aggregate and their maximum."""
     return explore.amount_domain(cap_amount(spark, folder))
 
 
@@ -331,6 +360,7 @@ def explore_word_counts(spark: SparkSession, folder: str, selection: explore.Sel
 
 
 def top_words_by_campaign_gender(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """The ``top`` nouns, verbs and adjectives per campaign and gender."""
     rows = explore.cap_amount(_cleaned_facts(spark, folder))
     counts = words.count_words(rows, "cleaned", table(spark, folder, "word_tags"), ["campaign", "gender"])
     return words.rank_words(counts, ["campaign", "gender"], top=top).select(
@@ -346,134 +376,162 @@ def cloud_model(spark: SparkSession, folder: str, selection: explore.Selection |
 
 
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-cloud term counts of the capped aggregate, case variants and plurals merged."""
     return cloud_model(spark, folder).terms.select("term", F.col("n").cast("bigint").alias("n"))
 
 
 def cloud_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjacent word pairs of the capped aggregate whose log-likelihood score exceeds 30."""
     return cloud_model(spark, folder).collocations().select("pair", "n", "llr")
 
 
 def cloud_weights(spark: SparkSession, folder: str, max_words: int = 200) -> DataFrame:
+    """The top ``max_words`` cloud terms (collocations included) weighted by the largest count."""
     return cloud_model(spark, folder).weights(max_words)
 
 
 def explore_cloud(spark: SparkSession, folder: str, selection: explore.Selection | None = None,
                   max_words: int = 200) -> DataFrame:
+    """Cloud weights of the selected aggregate rows."""
     return cloud_model(spark, folder, selection).weights(max_words)
 
 
 # -- text operators over survey_responses ------------------------------------
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-count tokens of every answer, with their positions."""
     r = table(spark, folder, "survey_responses")
     return words.token_rows(r, "response", ["response_id", "recipient_id", "payment"])
 
 
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Every answer without its stop words (exact, case-sensitive)."""
     r = table(spark, folder, "survey_responses")
     return r.select("response_id", "recipient_id", "payment", "question",
                     text.remove_stopwords("response", stop_words_of(spark, folder)).alias("cleaned"))
 
 
 def pos_tag_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """Every answer token with its lexicon tag (exact form, else lower case)."""
     t = words.token_rows(table(spark, folder, "survey_responses"), "response", ["response_id"])
     return words.tag_words(t, table(spark, folder, "word_tags")).select("response_id", "pos", "token", "tag")
 
 
 def word_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Tagged answer tokens that are counted nouns, verbs or adjectives."""
     t = pos_tag_lexicon(spark, folder).withColumn("word_class", text.word_class("tag"))
     return t.filter(F.col("word_class").isNotNull())
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each noun, verb and adjective over all answers."""
     return words.count_words(table(spark, folder, "survey_responses"), "response", table(spark, folder, "word_tags"))
 
 
 def top_words_per_question(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most used nouns per exact question."""
     return analytics.top_words_per_question(table(spark, folder, "survey_responses"), stop_words_of(spark, folder),
                                             table(spark, folder, "word_tags")).select("question", "word", "n", "rank")
 
 
 def noun_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most used nouns per survey year, with their share of the year."""
     return analytics.noun_trend_by_year(table(spark, folder, "survey_responses"), stop_words_of(spark, folder),
                                         table(spark, folder, "word_tags"))
 
 
 def enrollment_vs_payment_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Noun use in enrollment answers against answers after payments."""
     return analytics.enrollment_vs_payment_words(table(spark, folder, "survey_responses"), stop_words_of(spark, folder),
                                                  table(spark, folder, "word_tags"))
 
 
 def stop_word_share_by_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of whitespace tokens that are stop words, per question."""
     return analytics.stop_word_share_by_question(table(spark, folder, "survey_responses"), stop_words_of(spark, folder))
 
 
 def response_length_by_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer length in tokens per question, with very long and empty answers."""
     return analytics.response_length_by_question(table(spark, folder, "survey_responses"))
 
 
 def approx_heavy_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent answer words found with bounded memory, with approximate counts."""
     return analytics.approx_heavy_words(table(spark, folder, "survey_responses"))
 
 
 # -- reports -----------------------------------------------------------------
 
 def responses_by_campaign_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers, respondents and surveys per campaign, survey year and payment."""
     return analytics.responses_by_campaign_year(table(spark, folder, "recipient_versions"),
                                                 table(spark, folder, "survey_responses"))
 
 
 def amount_summary_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of dollar amounts per paid survey, per campaign and country."""
     return analytics.amount_summary_by_campaign(table(spark, folder, "recipient_versions"),
                                                 table(spark, folder, "survey_responses"))
 
 
 def gender_share_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of recipients by inferred gender within each campaign."""
     return analytics.gender_share_by_campaign(table(spark, folder, "recipient_versions"), table(spark, folder, "name_genders"))
 
 
 def survey_coverage_per_recipient(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recipient: loaded surveys and answers, latest payment, gaps and completion."""
     return analytics.survey_coverage_per_recipient(table(spark, folder, "recipient_versions"),
                                                    table(spark, folder, "survey_responses"))
 
 
 def duplicate_response_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer rows stored more than once, with their number of copies."""
     return analytics.duplicate_response_rows(table(spark, folder, "survey_responses"))
 
 
 def response_id_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer ids that break the id formula or are shared by differing rows."""
     return analytics.response_id_audit(table(spark, folder, "survey_responses"))
 
 
 def unclassified_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest names without a classified gender, and the recipients and answers they cost."""
     return analytics.unclassified_names(table(spark, folder, "recipient_versions"), table(spark, folder, "name_genders"),
                                         table(spark, folder, "survey_responses"))
 
 
 def latest_page_per_recipient(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recipient's most recent usable page across months."""
     return analytics.latest_page_per_recipient(table(spark, folder, "profile_pages"))
 
 
 def keyword_search_responses(spark: SparkSession, folder: str, word: str = "cow") -> DataFrame:
+    """Answers containing ``word`` as a word, ignoring case, with the recipient's campaign."""
     return analytics.keyword_search_responses(table(spark, folder, "recipient_versions"),
                                               table(spark, folder, "survey_responses"), word)
 
 
 def page_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot month: fetch successes, failures, empty and not-found pages, repeats, late rows."""
     return analytics.page_fetch_health(table(spark, folder, "profile_pages"))
 
 
 def new_surveys_between_months(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
                                prev: str = PREVIOUS_MONTH) -> DataFrame:
+    """Surveys on a recipient's latest page of ``month`` missing from its latest page of ``prev``."""
     return analytics.new_surveys_between_months(table(spark, folder, "profile_pages"), month, prev)
 
 
 def approx_respondents_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct respondents and surveys per campaign and year (HyperLogLog++)."""
     return analytics.approx_respondents_by_campaign(table(spark, folder, "recipient_versions"),
                                                     table(spark, folder, "survey_responses"))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of paid amounts per campaign."""
     return analytics.approx_amount_quantiles(table(spark, folder, "recipient_versions"),
                                              table(spark, folder, "survey_responses"))
 
@@ -499,6 +557,7 @@ def monthly_refresh(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH
 
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create empty recipient and answer tables when absent; report their row counts."""
     from gleaner.plans import refresh
 
     return refresh.ensure_tables(_store(spark, folder, "tables"))
@@ -539,6 +598,7 @@ def rebuild_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_recipient_details(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Upsert the month's recipient versions into the compacted recipient table."""
     from gleaner.plans import refresh
 
     store = _store(spark, folder, "merge")
@@ -546,6 +606,7 @@ def merge_recipient_details(spark: SparkSession, folder: str, month: str = DEFAU
 
 
 def full_reload_responses(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Re-extract every survey of the month and replace those surveys' stored answers."""
     from gleaner.plans import refresh
 
     store = _store(spark, folder, "reload")
