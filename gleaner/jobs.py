@@ -525,7 +525,7 @@ def new_surveys_between_months(spark: SparkSession, folder: str, month: str = DE
 
 
 def approx_respondents_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct respondents and surveys per campaign and year (HyperLogLog++)."""
+    """Estimated distinct respondents and surveys per campaign and year (HyperLogLog sketches)."""
     return analytics.approx_respondents_by_campaign(table(spark, folder, "recipient_versions"),
                                                     table(spark, folder, "survey_responses"))
 

@@ -20,13 +20,14 @@ ship(__name__)
 RESPONSE_COLUMNS = extract.RESPONSE_COLUMNS
 
 
-def _latest(versions: DataFrame, *cols: str) -> DataFrame:
+def latest_columns(versions: DataFrame, *cols: str) -> DataFrame:
+    """recipient_id and ``cols`` of each recipient's newest version."""
     return incremental.latest_versions(versions).select("recipient_id", *cols)
 
 
 def responses_by_campaign_year(versions: DataFrame, responses: DataFrame) -> DataFrame:
     """Responses, respondents and surveys per (campaign, year, payment)."""
-    j = responses.select("recipient_id", "year", "payment").join(_latest(versions, "campaign"), "recipient_id")
+    j = responses.select("recipient_id", "year", "payment").join(latest_columns(versions, "campaign"), "recipient_id")
     return j.groupBy("campaign", "year", "payment").agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.count_distinct("recipient_id").alias("n_recipients"),
@@ -38,7 +39,7 @@ def paid_surveys(versions: DataFrame, responses: DataFrame) -> DataFrame:
     """Distinct (recipient_id, payment, usdollar) of paid surveys with an amount, with campaign and country."""
     s = responses.filter((F.col("payment") > 0) & F.col("usdollar").isNotNull()).select(
         "recipient_id", "payment", "usdollar").distinct()
-    return s.join(_latest(versions, "campaign", "country"), "recipient_id")
+    return s.join(latest_columns(versions, "campaign", "country"), "recipient_id")
 
 
 def amount_summary_by_campaign(versions: DataFrame, responses: DataFrame, cap: int = 1000) -> DataFrame:
@@ -54,7 +55,7 @@ def amount_summary_by_campaign(versions: DataFrame, responses: DataFrame, cap: i
 def gender_share_by_campaign(versions: DataFrame, name_genders: DataFrame) -> DataFrame:
     """Share of recipients by inferred gender within each campaign ('unclassified' when unmatched)."""
     g = aggregate.best_gender_rows(name_genders).select("name", "gender", "probabilityCalibrated")
-    r = _latest(versions, "name", "campaign").join(g, "name", "left")
+    r = latest_columns(versions, "name", "campaign").join(g, "name", "left")
     per = r.groupBy("campaign", F.coalesce("gender", F.lit("unclassified")).alias("gender")).agg(
         F.count_distinct("recipient_id").alias("n_recipients"),
         F.avg("probabilityCalibrated").alias("avg_probability"),
@@ -71,7 +72,7 @@ def survey_coverage_per_recipient(versions: DataFrame, responses: DataFrame) ->
         F.max("payment").alias("max_payment"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
         F.count_distinct(F.when(F.col("payment") >= 0, F.col("payment"))).alias("_n_nonneg"),
     )
-    v = _latest(versions, "completed")
+    v = latest_columns(versions, "completed")
     j = v.join(r, "recipient_id", "full")
     return j.select(
         "recipient_id",
@@ -103,7 +104,7 @@ def response_id_audit(responses: DataFrame) -> DataFrame:
 def unclassified_names(versions: DataFrame, name_genders: DataFrame, responses: DataFrame) -> DataFrame:
     """Latest names without a classified gender row, and the recipients and responses they cost."""
     classified = name_genders.filter(F.col("gender").isNotNull()).select("name").distinct()
-    lost = _latest(versions, "name").join(classified, "name", "left_anti")
+    lost = latest_columns(versions, "name").join(classified, "name", "left_anti")
     per_rid = responses.groupBy("recipient_id").agg(F.count(F.lit(1)).alias("_n"))
     return lost.join(per_rid, "recipient_id", "left").groupBy("name").agg(
         F.count_distinct("recipient_id").alias("n_recipients"),
@@ -148,7 +149,7 @@ def keyword_search_responses(versions: DataFrame, responses: DataFrame, word: st
     hit = F.lower("response").contains(target) & F.exists(
         text.cloud_tokens("response"), lambda t: F.lower(t) == F.lit(target))
     found = responses.filter(hit).select("response_id", "recipient_id", "payment", "question", "response")
-    return found.join(_latest(versions, "campaign"), "recipient_id", "left").select(
+    return found.join(latest_columns(versions, "campaign"), "recipient_id", "left").select(
         "response_id", "recipient_id", "payment", "question", "response", "campaign")
 
 
@@ -236,12 +237,19 @@ def new_surveys_between_months(pages: DataFrame, month: str = "202612", prev: st
     return fresh.groupBy("recipient_id", "payment").agg(F.min("survey").alias("survey"))
 
 
-def approx_respondents_by_campaign(versions: DataFrame, responses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct respondents and surveys per (campaign, year)."""
-    j = responses.select("recipient_id", "year", "payment").join(_latest(versions, "campaign"), "recipient_id")
+def approx_respondents_by_campaign(versions: DataFrame, responses: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct respondents and surveys per (campaign, year).
+
+    HyperLogLog sketches (``hll_sketch_agg``) combine map-side and merge
+    across partitions; with ``lg_k`` 14 small groups are counted exactly (the
+    sketch keeps individual hashes until it fills) and large ones within
+    about 1% relative error.
+    """
+    j = responses.select("recipient_id", "year", "payment").join(latest_columns(versions, "campaign"), "recipient_id")
+    key = surveys.survey_key("recipient_id", "payment")
     return j.groupBy("campaign", "year").agg(
-        F.approx_count_distinct("recipient_id", rsd).alias("approx_recipients"),
-        F.approx_count_distinct(surveys.survey_key("recipient_id", "payment"), rsd).alias("approx_surveys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("recipient_id", lg_k)).alias("approx_recipients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).alias("approx_surveys"),
     )
 
 
