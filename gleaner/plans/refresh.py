@@ -25,6 +25,7 @@ from gleaner.tables import TableStore, conform
 
 RESPONSES = "survey_responses"
 RECIPIENTS = "recipient_versions"
+REJECTED = "rejected_profiles"
 GENDER = "gender"
 AGGREGATE = "aggregate"
 
@@ -120,7 +121,8 @@ def _with_batch(fn, ext: DataFrame, compat: bool) -> DataFrame:
 
 
 def commit_staged(staged: StagedIngest, batches: list[int] | None = None, stop_after: int | None = None) -> list[int]:
-    """Move staged rows into the tables batch by batch: responses, then versions.
+    """Move staged rows into the tables batch by batch: responses, then versions,
+    then the rejected pages (the quarantine table, with the reason).
 
     Batches already in the commit log are skipped.  ``stop_after`` ends the
     run after that many commits (to resume later).  Returns committed batches.
@@ -135,7 +137,7 @@ def commit_staged(staged: StagedIngest, batches: list[int] | None = None, stop_a
             continue
         if stop_after is not None and len(done) >= stop_after:
             break
-        for kind, table in (("responses", RESPONSES), ("details", RECIPIENTS)):
+        for kind, table in (("responses", RESPONSES), ("details", RECIPIENTS), ("rejected", REJECTED)):
             folder = f"{staged.part(kind)}/batch_part={b}"
             if store.fs.exists(folder):
                 store.adopt(table, folder, f"{staged.key}-{b}")

@@ -78,6 +78,13 @@ CLOUD_WEIGHTS = T.StructType([
     T.StructField("weight", T.DoubleType()),
 ])
 
+REJECTED_PROFILES = T.StructType([
+    T.StructField("recipient_id", T.LongType()),
+    T.StructField("snapshot_month", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+
 TABLES = {
     "profile_pages": PROFILE_PAGES,
     "recipient_versions": RECIPIENT_VERSIONS,
@@ -87,6 +94,7 @@ TABLES = {
     "word_tags": WORD_TAGS,
     "stop_words": STOP_WORDS,
     "aggregate": AGGREGATE,
+    "rejected_profiles": REJECTED_PROFILES,
 }
 
 # Columns a stored row must carry; Parquet does not enforce NOT NULL.

@@ -145,3 +145,14 @@ def test_aggregate_pieces_join_in_order(spark, sf0001):
     whole = aggregate.aggregate_responses(facts, stops, piece_width=1 << 40)
     assert aggregate.aggregate_pieces(facts, stops, piece_width=20).count() > whole.count()
     assert _rows(narrow) == _rows(whole)
+
+
+def test_rejected_pages_are_quarantined_with_reason(spark, sf0001):
+    pages = read_table(spark, sf0001, "profile_pages")
+    store = _store(spark, sf0001)
+    refresh.ingest_month(store, pages, "202612")
+    rejected = store.read("rejected_profiles")
+    ext = jobs.validate_profiles(spark, sf0001)
+    assert rejected.filter("reason is null").count() == 0
+    assert set(r["reason"] for r in rejected.collect()) <= {"missing_name", "missing_campaign", "missing_country", "bad_age"}
+    assert rejected.count() > 0 or ext.filter("not valid").count() == 0
