@@ -417,6 +417,15 @@ def pos_tag_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return words.tag_words(t, table(spark, folder, "word_tags")).select("response_id", "pos", "token", "tag")
 
 
+def pos_tag_statistical(spark: SparkSession, folder: str) -> DataFrame:
+    """Every answer token tagged in context by a hidden Markov model trained on the tables."""
+    from gleaner.operators import tagger
+
+    responses = table(spark, folder, "survey_responses")
+    model = tagger.train(responses, table(spark, folder, "word_tags"))
+    return tagger.tag_in_context(responses, model)
+
+
 def word_class(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged answer tokens that are counted nouns, verbs or adjectives."""
     t = pos_tag_lexicon(spark, folder).withColumn("word_class", text.word_class("tag"))
