@@ -54,12 +54,14 @@ def train(responses: DataFrame, word_tags: DataFrame, max_tags: int = 200,
     index = {t: i for i, t in enumerate(tags)}
 
     single = lexicon.groupBy("word").agg(F.count(F.lit(1)).alias("k"), F.first("tag").alias("tag")).filter("k = 1")
-    toks = responses.select(F.posexplode(text.word_tokens("response")).alias("pos", "token"),
-                            F.col("response_id"), F.xxhash64("response").alias("_h"))
-    known = toks.join(single.select(F.col("word").alias("token"), "tag"), "token")
-    starts = known.filter(F.col("pos") == 0).groupBy("tag").count().collect()
-    nxt = known.select(F.col("response_id"), F.col("_h"), (F.col("pos") - 1).alias("pos"), F.col("tag").alias("t2"))
-    pairs = known.join(nxt, ["response_id", "_h", "pos"]).groupBy("tag", "t2").count().collect()
+    toks = responses.select(text.word_tokens("response").alias("t")).filter(F.size("t") > 0)
+    # Adjacent pairs within each answer (the last token pairs with NULL), no self-join.
+    pairs = toks.select(F.inline(F.arrays_zip(F.col("t"), F.slice("t", 2, F.size("t"))))).toDF("a", "b")
+    t1 = single.select(F.col("word").alias("a"), F.col("tag").alias("tag"))
+    t2 = single.select(F.col("word").alias("b"), F.col("tag").alias("t2"))
+    pairs = pairs.join(t1, "a").join(t2, "b").groupBy("tag", "t2").count().collect()
+    firsts = toks.select(F.get("t", 0).alias("a")).join(t1, "a")
+    starts = firsts.groupBy("tag").count().collect()
 
     n = len(tags)
     start = np.full(n, SMOOTHING)
