@@ -40,3 +40,15 @@ def test_cloud_counts_do_not_depend_on_range_width(spark, sf0001):
     from tests.compare import normalised
 
     assert normalised(narrow.collect()) == normalised(wide.collect())
+
+
+def test_filtered_cloud_matches_plain_python(spark, sf0001):
+    from gleaner.operators.explore import Selection
+
+    agg = jobs.cap_amount(spark, sf0001).collect()
+    sel = Selection(genders=("male",), min_amount=50, max_amount=800)
+    texts = [r["agg_response"] for r in agg
+             if r["gender"] == "male" and r["usdollar"] is not None and 50 <= r["usdollar"] <= 800]
+    _, _, weights = cloud(texts, set(jobs.stop_words_of(spark, sf0001, lower=True)), max_words=50)
+    got = sorted((r["term"], r["n"], round(r["weight"], 9)) for r in jobs.explore_cloud(spark, sf0001, sel, 50).collect())
+    assert got and got == sorted((t, n, round(w, 9)) for t, n, w in weights)
