@@ -96,12 +96,14 @@ def payment_number(spark: SparkSession, folder: str) -> DataFrame:
 def payment_number_compat(spark: SparkSession, folder: str) -> DataFrame:
     """Payment number with the legacy rule: the first run of the digits 1-9 (payment_10 is 1)."""
     s = _surveys(spark, folder)
-    return s.select("recipient_id", "fetched_at", "survey", surveys.payment_number("survey", compat=True).alias("payment"))
+    payment = surveys.payment_number("survey", compat=True).alias("payment")
+    return s.select("recipient_id", "fetched_at", "survey", payment)
 
 
 def survey_key(spark: SparkSession, folder: str) -> DataFrame:
     """Survey identity '<recipient_id>_<payment>' of each extracted survey container."""
-    return _surveys(spark, folder).select("recipient_id", "survey", surveys.survey_key("recipient_id", "payment").alias("survey_key"))
+    key = surveys.survey_key("recipient_id", "payment").alias("survey_key")
+    return _surveys(spark, folder).select("recipient_id", "survey", key)
 
 
 def usd_amount(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,7 +278,8 @@ def batch_report(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, s
                  end: int = FRONTIER_END, step: int = FRONTIER_STEP, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Per batch of 100 frontier ids: pages per outcome and surveys scraped and skipped."""
     frontier = incremental.id_frontier(spark, start, end, step, batch_size)
-    return status.batch_report(frontier, table(spark, folder, "profile_pages"), table(spark, folder, "recipient_versions"),
+    return status.batch_report(frontier, table(spark, folder, "profile_pages"),
+                               table(spark, folder, "recipient_versions"),
                                table(spark, folder, "survey_responses"), month)
 
 
@@ -328,7 +331,8 @@ def filter_amount(spark: SparkSession, folder: str, min_amount: int = 1, max_amo
     return explore.filter_amount(capped, min_amount, max_amount, compat=compat)
 
 
-def filter_amount_compat(spark: SparkSession, folder: str, min_amount: int = 1, max_amount: int | None = None) -> DataFrame:
+def filter_amount_compat(spark: SparkSession, folder: str, min_amount: int = 1,
+                         max_amount: int | None = None) -> DataFrame:
     """The amount filter with the legacy lower bound of ``min_amount - 1``."""
     return filter_amount(spark, folder, min_amount, max_amount, compat=True)
 
@@ -486,7 +490,8 @@ def amount_summary_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
 
 def gender_share_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Share of recipients by inferred gender within each campaign."""
-    return analytics.gender_share_by_campaign(table(spark, folder, "recipient_versions"), table(spark, folder, "name_genders"))
+    return analytics.gender_share_by_campaign(table(spark, folder, "recipient_versions"),
+                                              table(spark, folder, "name_genders"))
 
 
 def survey_coverage_per_recipient(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,7 +512,8 @@ def response_id_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def unclassified_names(spark: SparkSession, folder: str) -> DataFrame:
     """Latest names without a classified gender, and the recipients and answers they cost."""
-    return analytics.unclassified_names(table(spark, folder, "recipient_versions"), table(spark, folder, "name_genders"),
+    return analytics.unclassified_names(table(spark, folder, "recipient_versions"),
+                                        table(spark, folder, "name_genders"),
                                         table(spark, folder, "survey_responses"))
 
 
