@@ -7,8 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for.  Arrow batches are kept small because a
-# profile page can reach 50 KB and the parser holds one batch in memory.
+# Settings the jobs are designed for.  Arrow batches are bounded in bytes as
+# well as rows, because a profile page can reach 50 KB and the parser holds
+# one batch in memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,7 +19,8 @@ RECOMMENDED_CONF = {
     # broadcasts are decided at run time from measured stage sizes.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(32 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
