@@ -155,14 +155,18 @@ def _staged_batches(staged: StagedIngest) -> list[int]:
     return sorted(out)
 
 
-def committed_rows(store: TableStore, key: str, table: str = RESPONSES) -> DataFrame:
-    """Rows moved into ``table`` by ingest unit ``key``, with their batch."""
+def committed_rows(store: TableStore, key: str, table: str = RESPONSES, any_unit: bool = False) -> DataFrame:
+    """Rows moved into ``table`` by ingest unit ``key``, with their batch.
+
+    With ``any_unit``, rows of every unit whose key starts with ``key``.
+    """
     schema = T.StructType(schemas.TABLES[table].fields + [T.StructField("batch", T.LongType())])
-    pattern = f"{store.path(table)}/batch-{key}-*"
-    if not store.fs.exists(store.path(table)) or not any(
-            n.startswith(f"batch-{key}-") for n in store.fs.list_names(store.path(table))):
+    prefix = f"batch-{key}-"
+    folders = [n for n in store.fs.list_names(store.path(table))
+               if n.startswith(prefix) and (any_unit or n[len(prefix):].isdigit())]
+    if not folders:
         return store.spark.createDataFrame([], schema)
-    return store.spark.read.schema(schema).parquet(pattern)
+    return store.spark.read.schema(schema).parquet(*[f"{store.path(table)}/{n}" for n in folders])
 
 
 def ingest_month(store: TableStore, pages: DataFrame, month: str, compat: bool = False,

@@ -91,4 +91,4 @@ def page_ingest_stream(spark: SparkSession, source: str, store: TableStore, chec
 
 def streamed_responses(store: TableStore) -> DataFrame:
     """Every response row the page stream has appended."""
-    return refresh.committed_rows(store, "stream").drop("batch")
+    return refresh.committed_rows(store, "stream", any_unit=True).drop("batch")
