@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gleaner.functions import pages as page_fns
 from gleaner.functions import surveys, text
 from gleaner.operators import aggregate, extract, incremental, words
+from gleaner.session import materialize
 
 from gleaner.workers import ship
 
@@ -267,8 +268,10 @@ def _misra_gries(counters: int):
 
     def run(batches):
         counts: dict[str, int] = {}
+        total = 0
         for batch in batches:
             for toks in batch.column(0).to_pylist():
+                total += len(toks or ())
                 for t in toks or ():
                     if t in counts:
                         counts[t] += 1
@@ -279,10 +282,11 @@ def _misra_gries(counters: int):
                             counts[k] -= 1
                             if counts[k] == 0:
                                 del counts[k]
-        if counts:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
-                names=["word", "c"])
+        # The partition's token total travels as a row without a word.
+        words = list(counts) + [None]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(words, pa.string()), pa.array(list(counts.values()) + [total], pa.int64())],
+            names=["word", "c"])
 
     return run
 
@@ -298,8 +302,9 @@ def approx_heavy_words(responses: DataFrame, support: float = 0.001, error: floa
     """
     counters = int(1 / error) + 1
     toks = responses.select(text.word_tokens("response").alias("toks"))
-    summary = toks.mapInArrow(_misra_gries(counters), "word string, c bigint")
-    merged = summary.groupBy("word").agg(F.sum("c").alias("approx_n"))
-    n_total = responses.select(F.sum(F.size(text.word_tokens("response")))).scalar()
+    # One pass: summaries and token totals are written once, then read twice.
+    summary = materialize(toks.mapInArrow(_misra_gries(counters), "word string, c bigint"), "heavy-words")
+    merged = summary.filter(F.col("word").isNotNull()).groupBy("word").agg(F.sum("c").alias("approx_n"))
+    n_total = summary.filter(F.col("word").isNull()).select(F.sum("c")).scalar()
     return merged.filter(F.col("approx_n") >= n_total * F.lit(support - error)).select(
         "word", F.col("approx_n").cast("bigint").alias("approx_n"))
