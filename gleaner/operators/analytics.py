@@ -210,14 +210,16 @@ def enrollment_vs_payment_words(responses: DataFrame, stop_words: Sequence[str],
     """Noun use in enrollment answers against answers after payments."""
     phased = responses.withColumn("phase", F.when(F.col("payment") == 0, "enrollment").otherwise("payment"))
     c = noun_counts(phased.filter(F.col("payment").isNotNull()), stop_words, word_tags, ["phase"])
+    # Phase totals from the counted nouns themselves (two small window partitions), not a second pass.
+    c = c.withColumn("total", F.sum("n").over(Window.partitionBy("phase")))
+    enr, pay = F.col("phase") == "enrollment", F.col("phase") == "payment"
     wide = c.groupBy("word").agg(
-        F.sum(F.when(F.col("phase") == "enrollment", F.col("n")).otherwise(0)).cast("bigint").alias("n_enrollment"),
-        F.sum(F.when(F.col("phase") == "payment", F.col("n")).otherwise(0)).cast("bigint").alias("n_payment"),
+        F.sum(F.when(enr, F.col("n")).otherwise(0)).cast("bigint").alias("n_enrollment"),
+        F.sum(F.when(pay, F.col("n")).otherwise(0)).cast("bigint").alias("n_payment"),
+        F.sum(F.when(enr, F.col("n") / F.col("total")).otherwise(0.0)).alias("share_enrollment"),
+        F.sum(F.when(pay, F.col("n") / F.col("total")).otherwise(0.0)).alias("share_payment"),
     )
-    tot_e = c.filter(F.col("phase") == "enrollment").select(F.sum("n")).scalar()
-    tot_p = c.filter(F.col("phase") == "payment").select(F.sum("n")).scalar()
-    se = F.coalesce(F.col("n_enrollment") / tot_e, F.lit(0.0)).cast("double")
-    sp = F.coalesce(F.col("n_payment") / tot_p, F.lit(0.0)).cast("double")
+    se, sp = F.col("share_enrollment").cast("double"), F.col("share_payment").cast("double")
     return wide.select("word", "n_enrollment", "n_payment", se.alias("share_enrollment"),
                        sp.alias("share_payment"), (sp - se).alias("delta"))
 

@@ -87,6 +87,12 @@ def facet_values(df: DataFrame) -> DataFrame:
 
 
 def amount_domain(df: DataFrame) -> DataFrame:
-    """Distinct non-NULL usdollar values with their maximum on every row."""
+    """Distinct non-NULL usdollar values with their maximum on every row.
+
+    The maximum is taken over the distinct values (a window over one small
+    partition: capped amounts have at most ``cap`` distinct values).
+    """
+    from pyspark.sql import Window
+
     d = df.select("usdollar").filter(F.col("usdollar").isNotNull()).distinct()
-    return d.withColumn("max_usdollar", amount_top(df))
+    return d.withColumn("max_usdollar", F.max("usdollar").over(Window.partitionBy()))
