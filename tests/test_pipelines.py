@@ -156,3 +156,14 @@ def test_rejected_pages_are_quarantined_with_reason(spark, sf0001):
     assert rejected.filter("reason is null").count() == 0
     assert set(r["reason"] for r in rejected.collect()) <= {"missing_name", "missing_campaign", "missing_country", "bad_age"}
     assert rejected.count() > 0 or ext.filter("not valid").count() == 0
+
+
+def test_refresh_on_an_empty_store_creates_and_fills_tables(spark, sf0001):
+    pages = read_table(spark, sf0001, "profile_pages")
+    genders = read_table(spark, sf0001, "name_genders")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="gleaner-empty-"))
+    out = refresh.monthly_refresh(store, pages, genders, jobs.stop_words_of(spark, sf0001), "202612")
+    responses = store.read("survey_responses")
+    assert responses.count() > 0 and out.count() > 0
+    assert store.read("recipient_versions").groupBy("recipient_id").count().filter("count > 1").count() == 0
+    assert _rows(responses) == _rows(refresh.ingest_month(_store(spark, None), pages, "202612", dry_run=True))
