@@ -63,9 +63,10 @@ def page_ingest_stream(spark: SparkSession, source: str, store: TableStore, chec
                        glob: str | None = None, max_files: int | None = None):
     """Start the page-ingestion stream; returns the StreamingQuery.
 
-    Every micro-batch is landed, then each snapshot month it holds is
-    ingested in month order against the store, which already holds what
-    earlier months and epochs appended.  Each month of an epoch is one
+    Every micro-batch is landed under its snapshot months, then each month it
+    holds is ingested in month order (reading only that month's landed pages)
+    against the store, which already holds what earlier months and epochs
+    appended.  Each month of an epoch is one
     staged, logged ingest unit, so a replayed epoch adds nothing twice.
     Months are expected to arrive in order.
     """
@@ -75,13 +76,19 @@ def page_ingest_stream(spark: SparkSession, source: str, store: TableStore, chec
     def write(batch: DataFrame, epoch: int) -> None:
         if store.is_committed("stream", str(epoch)):
             return
-        batch.write.mode("overwrite").parquet(f"{landing}/epoch={epoch}")
-        landed = spark.read.schema(schemas.PROFILE_PAGES).parquet(f"{landing}/epoch={epoch}")
+        staged = f"{landing}/_epoch={epoch}"
+        batch.write.mode("overwrite").parquet(staged)
+        landed = spark.read.schema(schemas.PROFILE_PAGES).parquet(staged)
         months = sorted(r[0] for r in landed.select("snapshot_month").distinct().collect() if r[0] is not None)
-        all_landed = spark.read.schema(schemas.PROFILE_PAGES).option("recursiveFileLookup", "true").parquet(landing)
         for month in months:
-            staged = refresh.stage_extraction(store, all_landed, month, f"stream-{epoch}-{month}")
-            refresh.commit_staged(staged, [0])
+            # Pages land under their month, so a month is read alone, however long the stream runs.
+            landed.filter(F.col("snapshot_month") == month).write.mode("overwrite").parquet(
+                f"{landing}/month={month}/epoch={epoch}")
+        for month in months:
+            month_pages = spark.read.schema(schemas.PROFILE_PAGES).option("recursiveFileLookup", "true").parquet(
+                f"{landing}/month={month}")
+            staged_ingest = refresh.stage_extraction(store, month_pages, month, f"stream-{epoch}-{month}")
+            refresh.commit_staged(staged_ingest, [0])
         store.mark_committed("stream", str(epoch))
 
     refresh.ensure_tables(store)
