@@ -148,7 +148,7 @@ def commit_staged(staged: StagedIngest, batches: list[int] | None = None, stop_a
 
 def _staged_batches(staged: StagedIngest) -> list[int]:
     out = set()
-    for kind in ("responses", "details"):
+    for kind in ("responses", "details", "rejected"):
         for entry in staged.store.fs.list_names(staged.part(kind)):
             if entry.startswith("batch_part="):
                 out.add(int(entry.split("=", 1)[1]))
