@@ -167,3 +167,10 @@ def test_refresh_on_an_empty_store_creates_and_fills_tables(spark, sf0001):
     assert responses.count() > 0 and out.count() > 0
     assert store.read("recipient_versions").groupBy("recipient_id").count().filter("count > 1").count() == 0
     assert _rows(responses) == _rows(refresh.ingest_month(_store(spark, None), pages, "202612", dry_run=True))
+
+
+def test_ingest_into_a_store_without_tables(spark, sf0001):
+    pages = read_table(spark, sf0001, "profile_pages")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="gleaner-bare-"))
+    rows = refresh.ingest_month(store, pages, "202612")
+    assert rows.count() > 0 and _rows(store.read("survey_responses")) == _rows(rows)
