@@ -76,17 +76,20 @@ def materialize(df, label: str):
 
 
 def spread(df, *keys: str):
-    """Hash-partition ``df`` by ``keys`` when it has fewer partitions than the shuffle width.
+    """Hash-partition ``df`` by ``keys`` when its scan would leave cores idle.
 
     A few large files give a few scan tasks, which would leave CPU-heavy
-    per-row work (parsing, tokenising) on a few cores.  With many input
-    splits (the normal case on a cluster) nothing changes and no shuffle is
-    added.  Partitioning by recipient_id lets later per-recipient windows and
-    joins reuse it.
+    per-row work (parsing, tokenising) on a few cores.  Only when the input
+    has fewer partitions than the cluster has cores is it repartitioned (to
+    the shuffle width, so later per-recipient joins and windows reuse the
+    partitioning); with many input splits, the normal case on a large
+    input, nothing changes and no shuffle is added.
     """
-    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if df.rdd.getNumPartitions() >= target:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
         return df
+    target = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
     return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
