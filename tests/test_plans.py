@@ -8,7 +8,8 @@ def _plan(df) -> str:
 
 
 def test_dashboard_queries_have_no_python_stage(spark, sf0001):
-    for name in ("explore_word_counts", "word_counts", "top_words_by_campaign_gender", "rebuild_aggregate"):
+    for name in ("explore_word_counts", "word_counts", "top_words_by_campaign_gender", "rebuild_aggregate",
+                 "explore_cloud", "facet_values", "amount_domain", "response_facts"):
         plan = _plan(getattr(jobs, name)(spark, sf0001))
         for python_node in ("MapInArrow", "MapInPandas", "ArrowEvalPython", "BatchEvalPython"):
             assert python_node not in plan, (name, python_node)
