@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.llm.components import connected_components
-from gleaner.llm.tokens import Words, mix, shingles
+from gleaner.llm.tokens import Words, distinct, mix, shingles
 from gleaner.session import materialize
 from gleaner.workers import ship
 
@@ -45,7 +45,7 @@ def shingle_sets(docs: DataFrame, size: int = 5) -> DataFrame:
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(shingles(Words(x).hash, size)) for x in batch.column("text").to_pylist()]
+            sets = [distinct(shingles(Words(x).hash, size)) for x in batch.column("text").to_pylist()]
             nodes = [int(mix(s * np.uint64(3)).sum(dtype=np.uint64).astype(np.int64)) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
@@ -126,7 +126,7 @@ def _compare(percent: int):
             nodes, roots = members.column("node").to_pylist(), members.column("root").to_numpy()
             sets = [np.frombuffer(x, dtype=np.uint64) for x in members.column("tokens").to_pylist()]
             sizes, every = np.array([len(s) for s in sets]), np.concatenate(sets)
-            starts, union = np.cumsum(sizes) - sizes, np.unique(every)
+            starts, union = np.cumsum(sizes) - sizes, distinct(every)
             joined: set[tuple[int, int]] = set()
             for node, root, raw in zip(*(queries.column(c).to_pylist() for c in ("node", "root", "tokens")), strict=True):
                 tokens = np.frombuffer(raw, dtype=np.uint64)

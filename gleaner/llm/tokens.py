@@ -1,7 +1,7 @@
 """Words and word shingles of whole texts, as 64-bit hashes.
 
 A word is a run of characters other than space and the control characters tab to carriage
-return; A-Z is lower-cased, every other character is left alone. Texts are handled as UTF-8
+return; A-Z may be lower-cased, every other character is left alone. Texts are handled as UTF-8
 bytes, so a text is hashed with a few array operations and no loop over its words.
 """
 
@@ -13,7 +13,8 @@ from gleaner.workers import ship
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
+_SAME = np.arange(256, dtype=np.uint64) + np.uint64(1)
+_LOWER = _SAME.copy()
 _LOWER[65:91] += np.uint64(32)
 _WORD = np.ones(256, dtype=np.int8)
 _WORD[[9, 10, 11, 12, 13, 32]] = 0
@@ -40,14 +41,14 @@ def _powers(base: int, n: int) -> np.ndarray:
 class Words:
     """Hashes and byte positions of the words of one text."""
 
-    def __init__(self, text: bytes | None) -> None:
+    def __init__(self, text: bytes | None, lower: bool = True) -> None:
         raw = np.frombuffer(text or b"", dtype=np.uint8)
         inside = np.zeros(len(raw) + 2, dtype=np.int8)
         inside[1:-1] = _WORD[raw]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.start, self.end = edges[::2], edges[1::2]
         sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-        np.cumsum(_LOWER[raw] * _powers(_BASE, len(raw)), out=sums[1:])
+        np.cumsum((_LOWER if lower else _SAME)[raw] * _powers(_BASE, len(raw)), out=sums[1:])
         # Times a power of the inverse, a word's hash no longer depends on where it stands.
         self.hash = mix((sums[self.end] - sums[self.start]) * _powers(_INVERSE, len(raw) + 1)[self.start])
 
@@ -66,4 +67,10 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out + np.uint64(size))
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The sorted distinct hashes."""
+    hashes = np.sort(hashes)
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])] if len(hashes) else hashes
+
+
 ship(__name__)
