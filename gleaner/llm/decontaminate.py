@@ -121,6 +121,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
+def keep_clean(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
+    """``docs``, with all columns, without the documents that hold an item of ``benchmark``."""
+    found = materialize(contaminated(docs, benchmark, least).select("doc_id").distinct(), "contaminated")
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+
+
 def _aligned(texts: DataFrame, ids: list[int | None], items_text: list[bytes], least: float) -> DataFrame:
     items = [Words(x).hash for x in items_text]
     hits = materialize(_hits(texts, items), "seeds")

@@ -206,4 +206,11 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def keep_one(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
+    """``docs`` without the documents that ``similar_groups`` puts behind another: of each group the
+    least doc_id stays, with all its columns. Texts without words stay, as they resemble nothing."""
+    others = materialize(similar_groups(docs, percent, size).filter("doc_id <> component_id").select("doc_id"), "duplicates")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
 ship(__name__)
