@@ -1,8 +1,8 @@
 """Near duplicates by exact Jaccard similarity of word shingles, through a token-group matrix.
 
-Documents with the same shingle set are one node. A pair as similar as asked for shares one
+Documents with the same shingle set are one node. A pair as similar as asked for shares several
 of the rarest shingles of both sides (those that it can't do without), so only nodes that
-share such a shingle are looked at:
+share as many are looked at:
 
 1. Nodes with rare shingles in common are dealt into groups of similar nodes, of bounded size.
 2. Each group's first node is compared with the group's nodes. That joins most copies of a
@@ -33,7 +33,9 @@ from gleaner.workers import ship
 #: Nodes in a group, and nodes compared with a group in one task.
 GROUP, QUERIES = 256, 1024
 #: So many shingles at most are ranked by frequency; the order of the rest is by hash.
-RANKED = 1 << 17
+RANKED = 1 << 18
+#: Rare shingles that a linked pair shares at least, or as many as a small set needs.
+SHARED = 8
 #: Bits of the filter that keeps sets without a candidate from being shuffled.
 FILTER_BITS = 1 << 24
 
@@ -76,26 +78,30 @@ def frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rare_shingles(sets: DataFrame, percent: int, ranked: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(token, node): of each set, its rarest shingles, of which any linked set has at least one."""
+    """(token, node, need): of each set, its rarest shingles. Any linked set has ``need`` of them among its own."""
     common, counts = ranked
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            picked, nodes = [], []
+            picked, nodes, needs = [], [], []
             for node, raw in zip(batch.column("node").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
                 tokens = np.frombuffer(raw, dtype=np.uint64)
                 rank = np.zeros(len(tokens), dtype=np.int64)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
                     rank = np.where(common[at] == tokens, counts[at], 0)
-                keep = len(tokens) - -(-percent * len(tokens) // 100) + 1
+                least = -(-percent * len(tokens) // 100)
+                need = min(SHARED, least)
+                keep = len(tokens) - least + need
                 picked.append(tokens[np.argsort(rank, kind="stable")[:keep]])
                 nodes.append(np.full(keep, node, dtype=np.int64))
+                needs.append(np.full(keep, need, dtype=np.int32))
             if picked:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(picked).view(np.int64)),
-                                                  pa.array(np.concatenate(nodes))], ["token", "node"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(x)) for x in ([p.view(np.int64) for p in picked], nodes, needs)],
+                    ["token", "node", "need"])
 
-    return sets.filter("node is not null").select("node", "tokens").mapInArrow(pick, "token long, node long")
+    return sets.filter("node is not null").select("node", "tokens").mapInArrow(pick, "token long, node long, need int")
 
 
 def _sets_of(sets: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -169,22 +175,25 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     as they came. An empty table gives no rows; other columns are ignored.
     """
     sets = materialize(shingle_sets(docs, size), "shingles")
-    rare = materialize(rare_shingles(sets, percent, frequent_shingles(sets)), "rare")
+    rare = materialize(rare_shingles(sets, percent, frequent_shingles(sets)), "rare").repartition("token")
     shared = rare.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least <> most")
     rare = materialize(rare.join(shared, "token", "left_semi").distinct(), "shared")
-    # Shingles of one passage have the same nodes; one of them shows the same candidates.
+    enough = rare.groupBy("node", "need").count().filter("count >= need").select("node")
+    rare = materialize(rare.join(enough, "node", "left_semi"), "enough")
+    # Shingles of one passage have the same nodes; one of them, weighed, stands for all.
     lists = rare.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
-                                      F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
-    lists = lists.groupBy("n", "x", "y").agg(F.min("token").alias("token"))
-    rare = materialize(rare.join(lists.select("token", "n"), "token"), "lists")
+                                      F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).filter("n > 1")
+    lists = lists.groupBy("n", "x", "y").agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+    rare = materialize(rare.join(lists.select("token", "n", "weight"), "token"), "lists")
 
     groups = rare.groupBy("node").agg(F.max_by("token", F.struct("n", "token")).alias("grp"))
-    sizes = groups.groupBy("grp").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"), F.min("node").alias("first"))
+    sizes = groups.groupBy("grp").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"), F.min("node").alias("first"),
+                                          F.count("*").alias("n"))
     groups = materialize(groups.join(sizes, "grp").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "groups")
     of_nodes = materialize(_sets_of(sets, groups.select("node")), "sets")
 
-    alone = groups.withColumn("root", F.col("node"))
+    alone = groups.filter("n > 1").withColumn("root", F.col("node"))
     first = alone.select("grp", "block", F.col("first").alias("node"), F.col("first").alias("root")).distinct()
     links = materialize(_open_groups(alone, first, of_nodes, percent), "links")
 
@@ -194,8 +203,9 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     mixed = open_.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most")
     open_ = materialize(open_.join(mixed, "token", "left_semi"), "open")
     matrix = open_.groupBy("token", "grp", "block").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-    queries = (open_.select("token", "node", "root").join(matrix, "token")
-               .filter("root <> least or root <> most").select("node", "root", "grp", "block").distinct())
+    queries = (open_.select("token", "node", "root", "need", "weight").join(matrix, "token")
+               .filter("root <> least or root <> most").groupBy("node", "root", "need", "grp", "block")
+               .agg(F.sum("weight").alias("shared")).filter("shared >= need").select("node", "root", "grp", "block"))
     more = materialize(_open_groups(roots, materialize(queries, "queries"), of_nodes, percent), "links")
 
     final = connected_components(links.union(more))
