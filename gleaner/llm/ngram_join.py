@@ -152,12 +152,13 @@ def _compare(percent: int):
     return links
 
 
-def _open_groups(members: DataFrame, queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare each query (node, root, grp, block) with the members (node, root, grp, block) of its group's block."""
+def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
+    """Links between the members of each group's block and the queries sent to it, both (grp, block, node, root, tokens)."""
     parts = queries.groupBy("grp", "block").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("parts"))
-    left = (members.join(parts, ["grp", "block"]).join(sets, "node")
+    parts = materialize(parts, "parts")
+    left = (members.join(parts, ["grp", "block"])
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    right = (queries.join(parts, ["grp", "block"]).join(sets, "node")
+    right = (queries.join(parts, ["grp", "block"])
              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
     key, columns = ["grp", "block", "part"], ["grp", "block", "part", "node", "root", "tokens"]
     left, right = left.select(columns).toDF(*columns), right.select(columns).toDF(*columns)
@@ -176,7 +177,9 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     """
     sets = materialize(shingle_sets(docs, size), "shingles")
     rare = materialize(rare_shingles(sets, percent, frequent_shingles(sets)), "rare").repartition("token")
-    shared = rare.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least <> most")
+    # Both branches read the same columns, so that they share one shuffle.
+    node = F.struct("node", "need")
+    shared = rare.groupBy("token").agg(F.min(node).alias("least"), F.max(node).alias("most")).filter("least <> most")
     rare = materialize(rare.join(shared, "token", "left_semi").distinct(), "shared")
     enough = rare.groupBy("node", "need").count().filter("count >= need").select("node")
     rare = materialize(rare.join(enough, "node", "left_semi"), "enough")
@@ -189,16 +192,16 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     groups = rare.groupBy("node").agg(F.max_by("token", F.struct("n", "token")).alias("grp"))
     sizes = groups.groupBy("grp").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"), F.min("node").alias("first"),
                                           F.count("*").alias("n"))
-    groups = materialize(groups.join(sizes, "grp").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "groups")
-    of_nodes = materialize(_sets_of(sets, groups.select("node")), "sets")
+    groups = groups.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    groups = materialize(groups, "groups")
+    groups = materialize(groups.join(_sets_of(sets, groups.select("node")), "node"), "groups")
 
     alone = groups.filter("n > 1").withColumn("root", F.col("node"))
-    first = alone.select("grp", "block", F.col("first").alias("node"), F.col("first").alias("root")).distinct()
-    links = materialize(_open_groups(alone, first, of_nodes, percent), "links")
+    first = alone.filter("node = first").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    links = materialize(_open_groups(alone, first, percent), "links")
 
-    roots = groups.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    roots = materialize(roots.select("node", "root", "grp", "block"), "roots")
+    roots = groups.select("node", "grp", "block").join(connected_components(links), "node", "left")
+    roots = materialize(roots.withColumn("root", F.coalesce("root", "node")), "roots")
     open_ = rare.join(roots, "node")
     mixed = open_.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most")
     open_ = materialize(open_.join(mixed, "token", "left_semi"), "open")
@@ -206,7 +209,10 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     queries = (open_.select("token", "node", "root", "need", "weight").join(matrix, "token")
                .filter("root <> least or root <> most").groupBy("node", "root", "need", "grp", "block")
                .agg(F.sum("weight").alias("shared")).filter("shared >= need").select("node", "root", "grp", "block"))
-    more = materialize(_open_groups(roots, materialize(queries, "queries"), of_nodes, percent), "links")
+    queries = materialize(queries, "queries")
+    members = materialize(roots.join(queries, ["grp", "block"], "left_semi"), "members")
+    some = materialize(_sets_of(groups, members.select("node").union(queries.select("node"))), "sets")
+    more = materialize(_open_groups(members.join(some, "node"), queries.join(some, "node"), percent), "links")
 
     final = connected_components(links.union(more))
     found = (sets.select("doc_id", "n_shingles", "node").join(final, "node", "left")
