@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.llm.components import connected_components
@@ -176,11 +176,11 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     as they came. An empty table gives no rows; other columns are ignored.
     """
     sets = materialize(shingle_sets(docs, size), "shingles")
-    rare = materialize(rare_shingles(sets, percent, frequent_shingles(sets)), "rare").repartition("token")
-    # Both branches read the same columns, so that they share one shuffle.
-    node = F.struct("node", "need")
-    shared = rare.groupBy("token").agg(F.min(node).alias("least"), F.max(node).alias("most")).filter("least <> most")
-    rare = materialize(rare.join(shared, "token", "left_semi").distinct(), "shared")
+    rare = rare_shingles(sets, percent, frequent_shingles(sets))
+    same = Window.partitionBy("token")
+    rare = (rare.withColumn("least", F.min("node").over(same)).withColumn("most", F.max("node").over(same))
+            .filter("least <> most").select("token", "node", "need").distinct())
+    rare = materialize(rare, "shared")
     enough = rare.groupBy("node", "need").count().filter("count >= need").select("node")
     rare = materialize(rare.join(enough, "node", "left_semi"), "enough")
     # Shingles of one passage have the same nodes; one of them, weighed, stands for all.
