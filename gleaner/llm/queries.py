@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gleaner.llm import decontaminate, ngram_join, outliers, packing, suffix_dedup
+from gleaner.llm import decontaminate, language_id, layouts, ngram_join, outliers, packing, page_content, suffix_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +35,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document goes in training sequences of 2,048 tokens."""
     return packing.pack(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's main text and its length in characters."""
+    model = page_content.train(layouts.labelled_pages())
+    texts = page_content.extract(_table(spark, folder, "pages"), model)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's language, from its text, its declarations and its host; learned from ``documents``."""
+    langs, model = language_id.train(_table(spark, folder, "documents"))
+    return language_id.identify(_table(spark, folder, "pages"), langs, model)
