@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.llm.tokens import Words, shingles
+from gleaner.llm.tokens import Words, pieces, shingles
 from gleaner.session import materialize
 from gleaner.workers import ship
 
@@ -54,7 +54,7 @@ def _hits(docs: DataFrame, items: list[np.ndarray]) -> DataFrame:
     names = ["doc_id", "item", "start", "seeds", "passage"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words = Words(text).hash
@@ -134,7 +134,7 @@ def _aligned(texts: DataFrame, ids: list[int | None], items_text: list[bytes], l
     names = ["doc_id", "item_id", "score", "start", "end"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows = []
             for doc_id, k, start, seeds, raw in zip(*(batch.column(c).to_pylist() for c in batch.schema.names), strict=True):
                 if not np.isin(seeds, rare[k]).any():

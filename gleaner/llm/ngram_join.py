@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.llm.components import connected_components
-from gleaner.llm.tokens import Words, distinct, mix, shingles
+from gleaner.llm.tokens import Words, distinct, mix, pieces, shingles
 from gleaner.session import materialize
 from gleaner.workers import ship
 
@@ -46,7 +46,7 @@ def shingle_sets(docs: DataFrame, size: int = 5) -> DataFrame:
     A null or blank text has an empty set and no node.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             sets = [distinct(shingles(Words(x).hash, size)) for x in batch.column("text").to_pylist()]
             nodes = [int(mix(s * np.uint64(3)).sum(dtype=np.uint64).astype(np.int64)) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -63,7 +63,7 @@ def frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     Any order of the shingles gives the same links. Rare ones first gives fewer candidates.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 4000):
             tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), dtype=np.int64)
             values, counts = np.unique(tokens, return_counts=True)
             often = counts > 1
@@ -82,7 +82,7 @@ def rare_shingles(sets: DataFrame, percent: int, ranked: tuple[np.ndarray, np.nd
     common, counts = ranked
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             picked, nodes, needs = [], [], []
             for node, raw in zip(batch.column("node").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
                 tokens = np.frombuffer(raw, dtype=np.uint64)
@@ -112,7 +112,7 @@ def _sets_of(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     seen[words.column("word").to_numpy()] = words.column("bits").to_numpy()
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             at = batch.column("node").to_numpy() % FILTER_BITS
             yield batch.filter(pa.array((seen[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1))
 

@@ -13,11 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleaner.llm.tokens import Words, shingles
-from gleaner.session import materialize
+from gleaner.llm.tokens import Words, pieces, shingles
 from gleaner.workers import ship
 
 #: Words by which retained suffixes are sorted.
@@ -46,7 +45,7 @@ def minimisers(words: np.ndarray, passage: int, seed: int = SEED) -> tuple[np.nd
 
 def _suffixes(docs: DataFrame, passage: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 at, heads = minimisers(Words(text).hash, passage)
                 if len(at):
@@ -60,7 +59,7 @@ def _suffixes(docs: DataFrame, passage: int) -> DataFrame:
 def _passages(docs: DataFrame, passage: int) -> DataFrame:
     """Every passage around the suffixes ``at`` of each text: its hash and its first word."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             for doc_id, text, at in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "at")), strict=True):
                 every = shingles(Words(text).hash, passage)
                 near = np.zeros(len(every) + 1, dtype=np.int64)
@@ -74,6 +73,13 @@ def _passages(docs: DataFrame, passage: int) -> DataFrame:
     return docs.mapInArrow(build, "passage long, doc_id long, start int")
 
 
+def _repeated(rows: DataFrame, key: str, place: Column) -> DataFrame:
+    """Rows that agree in ``key`` with a row at another place, with the first such place."""
+    same = Window.partitionBy(key)
+    return (rows.withColumn("first", F.min(place).over(same)).withColumn("last", F.max(place).over(same))
+            .filter("first <> last").drop("last"))
+
+
 def repeated_spans(docs: DataFrame, passage: int = 50) -> DataFrame:
     """Spans of ``docs`` (doc_id, text) made of passages of ``passage`` words that occur again.
 
@@ -86,20 +92,15 @@ def repeated_spans(docs: DataFrame, passage: int = 50) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).filter(
         "doc_id is not null and text is not null")
-    suffixes = materialize(_suffixes(texts, passage), "suffixes")
-    place = F.struct("doc_id", "at")
-    again = suffixes.groupBy("head").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b").select("head")
-    at = suffixes.join(again, "head").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
-    passages = materialize(_passages(texts.join(at, "doc_id"), passage), "passages")
+    suffixes = _repeated(_suffixes(texts, passage), "head", F.struct("doc_id", "at"))
+    at = suffixes.groupBy("doc_id").agg(F.collect_list("at").alias("at"))
     place = F.struct("doc_id", "start")
-    first = (passages.groupBy("passage").agg(F.min(place).alias("source"), F.max(place).alias("last"))
-             .filter("source <> last").select("passage", "source"))
-    found = (passages.join(first, "passage").withColumn("copied", place != F.col("source"))
-             .groupBy("doc_id", "copied")
-             .agg(F.sort_array(F.collect_set(F.struct("start", F.col("source.doc_id").alias("source_id")))).alias("starts")))
+    found = (_repeated(_passages(texts.join(at, "doc_id"), passage), "passage", place)
+             .withColumn("copied", place != F.col("first")).groupBy("doc_id", "copied")
+             .agg(F.sort_array(F.collect_set(F.struct("start", F.col("first.doc_id").alias("source_id")))).alias("starts")))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows = []
             for doc_id, copied, starts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "copied", "starts")), strict=True):
                 open_at = end = source = None
@@ -127,7 +128,7 @@ def cut_repeats(docs: DataFrame, passage: int = 50) -> DataFrame:
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 if spans:

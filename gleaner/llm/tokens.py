@@ -7,7 +7,10 @@ bytes, so a text is hashed with a few array operations and no loop over its word
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 from gleaner.workers import ship
 
@@ -67,6 +70,13 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out + np.uint64(size))
 
 
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of a few rows, which bounds what a task holds besides its batch."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def distinct(hashes: np.ndarray) -> np.ndarray:
     """The sorted distinct hashes."""
     hashes = np.sort(hashes)
