@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm import decontaminate, language_id, layouts, ngram_join, outliers, packing, page_content, suffix_dedup
+from gleaner.llm import decontaminate, katz, language_id, layouts, ngram_join, outliers, packing, page_content, suffix_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,9 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each web page's language, from its text, its declarations and its host; learned from ``documents``."""
     langs, model = language_id.train(_table(spark, folder, "documents"))
     return language_id.identify(_table(spark, folder, "pages"), langs, model)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a backoff model; one document in seven is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return katz.score_texts(_table(spark, folder, "documents"), held_out)
