@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gleaner.llm.tokens import Words, shingles
 from gleaner.session import materialize
@@ -56,7 +57,7 @@ def _measure(text: bytes | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
-@F.arrow_udf(", ".join(f"{c} long" for c in STATISTICS))
+@F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in STATISTICS]))
 def text_statistics(texts: pa.Array) -> pa.Array:
     """Statistics of each whole text, given as binary; null texts have no words.
 
