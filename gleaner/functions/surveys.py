@@ -34,19 +34,23 @@ def survey_key(recipient_id: Column | str, payment: Column | str) -> Column:
     return F.concat(_c(recipient_id).cast("string"), F.lit("_"), _c(payment).cast("string"))
 
 
+LARGEST_AGE = 99_999
+
+
 def relative_year(time_text: Column | str, as_of: Column | str, compat: bool = False) -> Column:
     """Calendar year of ``as_of`` minus 'N units ago'.
 
     Units are tested by substring in the order year, month, day, hour; N is
     the first run of digits (with ``compat=True`` the first run of 1-9, so
     '10 months' counts as 1 month).  Months and years clamp to month end.
-    NULL for missing text, no digit, or another unit ('2 weeks ago').  The
+    NULL for missing text, no digit, a number over LARGEST_AGE, or another unit ('2 weeks ago').  The
     session time zone must be UTC for the year to be the UTC year.
     """
     text = _c(time_text)
     as_of = _c(as_of)
     digits = r"([1-9]+)" if compat else r"([0-9]+)"
     n = (F.regexp_extract(text, digits, 1)).try_cast("int")
+    n = F.when(n <= LARGEST_AGE, n)  # larger numbers leave the calendar
     zero = F.lit(0)
     shifted = (
         F.when(text.contains("year"), as_of - F.make_interval(n, zero, zero, zero, zero, zero, zero))

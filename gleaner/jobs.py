@@ -228,9 +228,17 @@ def id_frontier(spark: SparkSession, folder: str, start: int = FRONTIER_START, e
     return incremental.id_frontier(spark, start, end, step, batch_size, PROFILE_URL)
 
 
-def pending_profiles(spark: SparkSession, folder: str, start: int = FRONTIER_START, end: int = FRONTIER_END,
+def frontier_end(spark: SparkSession, folder: str, step: int = FRONTIER_STEP) -> int:
+    """The usual end of the id range, or just behind the largest id that has a page or a row."""
+    ids = table(spark, folder, "profile_pages").select("recipient_id").union(
+        table(spark, folder, "recipient_versions").select("recipient_id"))
+    return max(FRONTIER_END, (ids.agg(F.max("recipient_id")).first()[0] or 0) + step)
+
+
+def pending_profiles(spark: SparkSession, folder: str, start: int = FRONTIER_START, end: int | None = None,
                      step: int = FRONTIER_STEP, batch_size: int = BATCH_SIZE, only_update: bool = True) -> DataFrame:
     """Frontier ids still worth fetching."""
+    end = end or frontier_end(spark, folder, step)
     frontier = incremental.id_frontier(spark, start, end, step, batch_size, PROFILE_URL)
     return incremental.pending_profiles(frontier, table(spark, folder, "recipient_versions"), only_update)
 
@@ -275,8 +283,9 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_report(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, start: int = FRONTIER_START,
-                 end: int = FRONTIER_END, step: int = FRONTIER_STEP, batch_size: int = BATCH_SIZE) -> DataFrame:
+                 end: int | None = None, step: int = FRONTIER_STEP, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Per batch of 100 frontier ids: pages per outcome and surveys scraped and skipped."""
+    end = end or frontier_end(spark, folder, step)
     frontier = incremental.id_frontier(spark, start, end, step, batch_size)
     return status.batch_report(frontier, table(spark, folder, "profile_pages"),
                                table(spark, folder, "recipient_versions"),
@@ -640,11 +649,12 @@ def commit_batch(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, d
 
 
 def batched_ingest_with_restart(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
-                                start: int = FRONTIER_START, end: int = FRONTIER_END, step: int = FRONTIER_STEP,
+                                start: int = FRONTIER_START, end: int | None = None, step: int = FRONTIER_STEP,
                                 batch_size: int = BATCH_SIZE) -> DataFrame:
     """Ingest the frontier in logged batches of ``batch_size`` ids; returns appended responses with batch."""
     from gleaner.plans import refresh
 
+    end = end or frontier_end(spark, folder, step)
     store = _store(spark, folder, "batches")
     return refresh.ingest_in_batches(spark, store, table(spark, folder, "profile_pages"), month, start, end, step,
                                      batch_size)

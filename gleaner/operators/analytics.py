@@ -146,9 +146,9 @@ def latest_page_per_recipient(pages: DataFrame) -> DataFrame:
 
 def keyword_search_responses(versions: DataFrame, responses: DataFrame, word: str = "cow") -> DataFrame:
     """Responses with a word-cloud token equal to ``word`` ignoring case, with campaign."""
-    target = word.lower()
-    hit = F.lower("response").contains(target) & F.exists(
-        text.cloud_tokens("response"), lambda t: F.lower(t) == F.lit(target))
+    fold = lambda c: F.lower(F.upper(c))  # upper case first, so that "straße" meets "STRASSE"
+    hit = fold("response").contains(fold(F.lit(word))) & F.exists(
+        text.cloud_tokens("response"), lambda t: fold(t) == fold(F.lit(word)))
     found = responses.filter(hit).select("response_id", "recipient_id", "payment", "question", "response")
     return found.join(latest_columns(versions, "campaign"), "recipient_id", "left").select(
         "response_id", "recipient_id", "payment", "question", "response", "campaign")

@@ -55,10 +55,10 @@ def usable_pages(df: DataFrame, html_col: str = "html") -> DataFrame:
     return df.filter(pages.is_usable_html(html_col))
 
 
-def discovered_surveys(html: Column | str) -> Column:
-    """'enrollment' plus each distinct 'payment_N' (one or two digits) in the raw html."""
+def discovered_surveys(html: Column | str, pattern: str = SURVEY_PATTERN) -> Column:
+    """'enrollment' plus each distinct 'payment_N' (one or two digits by default) in the raw html."""
     html = F.col(html) if isinstance(html, str) else html
-    found = F.array_distinct(F.regexp_extract_all(html, F.lit(SURVEY_PATTERN), 0))
+    found = F.array_distinct(F.regexp_extract_all(html, F.lit(pattern), 0))
     return F.array_append(found, F.lit("enrollment"))
 
 
@@ -68,7 +68,7 @@ def parse_profiles(df: DataFrame, keep: list[str]) -> DataFrame:
     Output columns: keep, discovered, name, age_text, age, country,
     occupation, campaign, completed, containers, parse_error.
     """
-    staged = df.select(*keep, discovered_surveys("html").alias("discovered"), "html")
+    staged = df.select(*keep, discovered_surveys("html", r"payment_[0-9]+").alias("discovered"), "html")
     parsed = parse_pages(staged, PROFILE_SCOPES, keep=keep + ["discovered"])
     scopes = F.col("scopes")
     root = _record(scopes, 0)

@@ -90,11 +90,11 @@ def _profile_status_rows(pages: DataFrame, versions: DataFrame, responses: DataF
     usable = page_fns.is_usable_html("html")
     good = base.filter(usable)
     bad = base.filter(~usable | F.col("html").isNull())
-    parsed = extract.parse_profiles(good, keep + ["page_key"])
+    parsed = extract.parse_profiles(good, keep + ["page_key", "fetch_error"])
     per_page = page_surveys(parsed, responses)
     st = per_page.select(
         *keep, "page_key",
-        F.lit(None).cast("string").alias("fetch_error"),
+        "fetch_error",
         F.lit(False).alias("no_html"), F.lit(False).alias("empty_html"), F.lit(False).alias("not_found"),
         (F.col("name").isNull() | F.col("campaign").isNull()
          | ~F.exists(extract.survey_array(), lambda s: s["has_container"])).alias("broken"),

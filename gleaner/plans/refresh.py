@@ -170,6 +170,18 @@ def committed_rows(store: TableStore, key: str, table: str = RESPONSES, any_unit
     return store.spark.read.schema(schema).parquet(*[f"{store.path(table)}/{n}" for n in folders])
 
 
+def arrivals(pages: DataFrame, month: str) -> str:
+    """A name for the month's pages as they are now: it changes when a page arrives, so that late pages are ingested."""
+    sums = pages.filter(F.col("snapshot_month") == month).agg(
+        F.count("*"), F.sum(F.xxhash64("recipient_id", "fetched_at", "http_status") % 1_000_003)).first()
+    return f"{sums[0]}x{abs(sums[1] or 0)}"
+
+
+def month_key(pages: DataFrame, month: str, compat: bool = False) -> str:
+    """The ingest unit of one month's pages: a stopped run finds its staged rows under it."""
+    return f"month-{month}-{arrivals(pages, month)}" + ("-compat" if compat else "")
+
+
 def ingest_month(store: TableStore, pages: DataFrame, month: str, compat: bool = False,
                  dry_run: bool = False) -> DataFrame:
     """Stage and commit one month (responses before versions); returns its new responses.
@@ -181,7 +193,7 @@ def ingest_month(store: TableStore, pages: DataFrame, month: str, compat: bool =
         ext = incremental.extraction(pages, _read_or_empty(store, RECIPIENTS), _read_or_empty(store, RESPONSES),
                                      month, compat=compat)
         return incremental.new_responses(ext, compat=compat)
-    key = f"month-{month}" + ("-compat" if compat else "")
+    key = month_key(pages, month, compat)
     staged = stage_extraction(store, pages, month, key, compat=compat)
     commit_staged(staged, [0])
     return committed_rows(store, key).drop("batch")
@@ -272,6 +284,6 @@ def ingest_in_batches(spark: SparkSession, store: TableStore, pages: DataFrame,
     """
     frontier = incremental.id_frontier(spark, start, end, step, batch_size)
     key = f"frontier-{month}-{start}-{end}-{step}-{batch_size}"
-    staged = stage_extraction(store, pages, month, key, frontier=frontier)
+    staged = stage_extraction(store, pages, month, f"{key}-{arrivals(pages, month)}", frontier=frontier)
     commit_staged(staged, stop_after=stop_after)
-    return committed_rows(store, key).select(*extract.RESPONSE_COLUMNS, "batch")
+    return committed_rows(store, key, any_unit=True).select(*extract.RESPONSE_COLUMNS, "batch")

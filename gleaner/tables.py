@@ -96,12 +96,23 @@ class TableStore:
     def _base_path(self, name: str) -> str | None:
         if not self.base:
             return None
+        self._settle(name)
         candidate = f"{self.base}/{name}.parquet"
         if self.fs.exists(f"{self.path(name)}/{_REPLACED_MARK}"):
             return None
         return candidate if self.fs.exists(candidate) else None
 
+    def _settle(self, name: str) -> None:
+        """Finish a replacement that was published but stopped before its folders were switched."""
+        for published in self.fs.list_names(f"{self.root}/_published/{name}"):
+            staging, old = f"{self.root}/_staging/{name}-{published}", f"{self.root}/_retired/{name}-{published}"
+            if self.fs.exists(staging):
+                if self.fs.exists(self.path(name)) and not self.fs.exists(old):
+                    self.fs.rename(self.path(name), old)
+                self.fs.rename(staging, self.path(name))
+
     def _own_has_data(self, name: str) -> bool:
+        self._settle(name)
         return self.fs.exists(self.path(name))
 
     def exists(self, name: str) -> bool:
@@ -163,8 +174,9 @@ class TableStore:
         """Replace all rows of ``name`` with ``df``.
 
         ``df`` is written in full to a staging folder first, so it may be
-        computed from ``name`` itself; only then is the old content switched
-        out.  A failure before the switch leaves the old table readable.
+        computed from ``name`` itself.  Creating one marker file publishes it:
+        stopped before that, the old table stays; stopped after it, the next
+        access finishes the switch.
         """
         schema = schemas.TABLES.get(name)
         out = conform(df, schema) if schema is not None else df
@@ -172,11 +184,9 @@ class TableStore:
         staging = f"{self.root}/_staging/{name}-{token}"
         out.write.parquet(f"{staging}/part-0")
         self.fs.touch(f"{staging}/{_REPLACED_MARK}")
+        self.fs.touch(f"{self.root}/_published/{name}/{token}")
         # The previous content is kept under _retired/ for the operator to remove.
-        old = f"{self.root}/_retired/{name}-{token}"
-        if self.fs.exists(self.path(name)):
-            self.fs.rename(self.path(name), old)
-        self.fs.rename(staging, self.path(name))
+        self._settle(name)
 
     # -- commit log ---------------------------------------------------------
     def _log(self, log: str, key: str) -> str:

@@ -119,9 +119,10 @@ def test_refresh_after_crash_between_writes_equals_uninterrupted(spark, sf0001):
 
     crashed = _store(spark, sf0001)
     refresh.ensure_tables(crashed)
-    staged = refresh.stage_extraction(crashed, pages, "202612", "month-202612")
+    key = refresh.month_key(pages, "202612")
+    staged = refresh.stage_extraction(crashed, pages, "202612", key)
     # The run stops after the responses were moved in, before the recipient versions.
-    crashed.adopt("survey_responses", f"{staged.part('responses')}/batch_part=0", "month-202612-0")
+    crashed.adopt("survey_responses", f"{staged.part('responses')}/batch_part=0", f"{key}-0")
     got = _rows(refresh.monthly_refresh(crashed, pages, genders, stops, "202612"))
     assert got == want
     for t in ("survey_responses", "recipient_versions", "gender", "aggregate"):
