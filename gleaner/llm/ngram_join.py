@@ -34,7 +34,7 @@ from gleaner.workers import ship
 GROUP, QUERIES = 256, 1024
 #: So many shingles at most are ranked by frequency; the order of the rest is by hash.
 RANKED = 1 << 18
-#: Rare shingles that a linked pair shares at least, or as many as a small set needs.
+#: A linked pair shares so many rare shingles at least, or a tenth of a large set, or all that a small set needs.
 SHARED = 8
 #: Bits of the filter that keeps sets without a candidate from being shuffled.
 FILTER_BITS = 1 << 24
@@ -80,6 +80,8 @@ def frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def rare_shingles(sets: DataFrame, percent: int, ranked: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """(token, node, need): of each set, its rarest shingles. Any linked set has ``need`` of them among its own."""
     common, counts = ranked
+    overlap = lambda size: -(-percent * size // 100)  # what a linked set has of this one; also the least size of such a set
+    share = lambda size: min(overlap(size), max(SHARED, size // 10))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -90,9 +92,8 @@ def rare_shingles(sets: DataFrame, percent: int, ranked: tuple[np.ndarray, np.nd
                 if len(common):
                     at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
                     rank = np.where(common[at] == tokens, counts[at], 0)
-                least = -(-percent * len(tokens) // 100)
-                need = min(SHARED, least)
-                keep = len(tokens) - least + need
+                keep = len(tokens) - overlap(len(tokens)) + share(len(tokens))
+                need = share(overlap(len(tokens)))
                 picked.append(tokens[np.argsort(rank, kind="stable")[:keep]])
                 nodes.append(np.full(keep, node, dtype=np.int64))
                 needs.append(np.full(keep, need, dtype=np.int32))
