@@ -34,15 +34,14 @@ def response_facts(versions: DataFrame, name_genders: DataFrame, responses: Data
     """Each response of a recipient whose latest name has a classified gender.
 
     Inner joins on recipient_id and on exact name; unclassified names drop
-    out; repeated response rows stay repeated.  Responses join the
-    per-recipient table first and the per-name table second: both are
-    aggregates whose measured size lets AQE broadcast them, while the
-    responses stream with their own partitioning.
+    out; repeated response rows stay repeated.  Names join once per recipient,
+    so a common name weighs no more than its recipients; the responses then
+    join on recipient_id alone.
     """
     recipients = incremental.latest_versions(versions).select("recipient_id", "name", "campaign")
     genders = best_gender_rows(name_genders).select("name", "gender")
     answers = responses.select("recipient_id", "payment", "usdollar", "year", "question", "response")
-    facts = answers.join(recipients, "recipient_id", "inner").join(genders, "name", "inner")
+    facts = answers.join(recipients.join(genders, "name"), "recipient_id")
     return facts.select("recipient_id", "gender", "campaign", "payment", "usdollar", "year", "question", "response")
 
 
@@ -89,7 +88,9 @@ def aggregate_responses(facts: DataFrame, stop_words: Iterable[str], piece_width
 
 def aggregate_responses_compat(facts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     """The legacy rule: answers joined with ',' first, stop words removed afterwards,
-    so boundary words fuse ('cow,the') and survive."""
-    agg = F.expr("listagg(response, ',') WITHIN GROUP (ORDER BY recipient_id, response)")
-    joined = facts.groupBy(*GROUP_KEYS).agg(agg.alias("joined"))
+    so boundary words fuse ('cow,the') and survive.  Built from ordered pieces, as :func:`aggregate_responses`."""
+    piece = F.floor(F.col("recipient_id") / F.lit(PIECE_WIDTH)).cast("bigint")
+    inner = F.expr("listagg(response, ',') WITHIN GROUP (ORDER BY recipient_id, response)")
+    pieces = facts.withColumn("piece", piece).groupBy(*GROUP_KEYS, "piece").agg(inner.alias("text"))
+    joined = pieces.groupBy(*GROUP_KEYS).agg(F.expr("listagg(text, ',') WITHIN GROUP (ORDER BY piece)").alias("joined"))
     return joined.select(*GROUP_KEYS, text.remove_stopwords("joined", stop_words).alias("agg_response"))

@@ -5,18 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.functions import pages as page_fns
 from gleaner.functions import surveys, text
 from gleaner.operators import aggregate, extract, incremental, words
-from gleaner.session import materialize
-
-from gleaner.workers import ship
-
-ship(__name__)
 
 RESPONSE_COLUMNS = extract.RESPONSE_COLUMNS
 
@@ -28,12 +22,10 @@ def latest_columns(versions: DataFrame, *cols: str) -> DataFrame:
 
 def responses_by_campaign_year(versions: DataFrame, responses: DataFrame) -> DataFrame:
     """Responses, respondents and surveys per (campaign, year, payment)."""
-    j = responses.select("recipient_id", "year", "payment").join(latest_columns(versions, "campaign"), "recipient_id")
-    return j.groupBy("campaign", "year", "payment").agg(
-        F.count(F.lit(1)).alias("n_responses"),
-        F.count_distinct("recipient_id").alias("n_recipients"),
-        F.count_distinct("recipient_id", "payment").alias("n_surveys"),
-    )
+    answered = responses.groupBy("recipient_id", "year", "payment").agg(F.count(F.lit(1)).alias("n"))
+    # A recipient has one campaign, so each row below is another recipient of its group.
+    return answered.join(latest_columns(versions, "campaign"), "recipient_id").groupBy("campaign", "year", "payment").agg(
+        F.sum("n").alias("n_responses"), F.count("recipient_id").alias("n_recipients"), F.count("payment").alias("n_surveys"))
 
 
 def paid_surveys(versions: DataFrame, responses: DataFrame) -> DataFrame:
@@ -68,10 +60,12 @@ def gender_share_by_campaign(versions: DataFrame, name_genders: DataFrame) -> Da
 
 def survey_coverage_per_recipient(versions: DataFrame, responses: DataFrame) -> DataFrame:
     """Per recipient: loaded surveys and responses, latest payment, years, gaps, completion."""
-    r = responses.groupBy("recipient_id").agg(
-        F.count_distinct("payment").alias("n_surveys"), F.count(F.lit(1)).alias("n_responses"),
-        F.max("payment").alias("max_payment"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
-        F.count_distinct(F.when(F.col("payment") >= 0, F.col("payment"))).alias("_n_nonneg"),
+    per_survey = responses.groupBy("recipient_id", "payment").agg(
+        F.count(F.lit(1)).alias("n"), F.min("year").alias("first"), F.max("year").alias("last"))
+    r = per_survey.groupBy("recipient_id").agg(
+        F.count("payment").alias("n_surveys"), F.sum("n").alias("n_responses"),
+        F.max("payment").alias("max_payment"), F.min("first").alias("first_year"), F.max("last").alias("last_year"),
+        F.count_if(F.col("payment") >= 0).alias("_n_nonneg"),
     )
     v = latest_columns(versions, "completed")
     j = v.join(r, "recipient_id", "full")
@@ -265,48 +259,15 @@ def approx_amount_quantiles(versions: DataFrame, responses: DataFrame, accuracy:
                                                 for i, n in enumerate(["p25", "p50", "p75", "p90"])])
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of token arrays: at most ``counters`` words."""
-
-    def run(batches):
-        counts: dict[str, int] = {}
-        total = 0
-        for batch in batches:
-            for toks in batch.column(0).to_pylist():
-                total += len(toks or ())
-                for t in toks or ():
-                    if t in counts:
-                        counts[t] += 1
-                    elif len(counts) < counters:
-                        counts[t] = 1
-                    else:
-                        for k in list(counts):
-                            counts[k] -= 1
-                            if counts[k] == 0:
-                                del counts[k]
-        # The partition's token total travels as a row without a word.
-        words = list(counts) + [None]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.string()), pa.array(list(counts.values()) + [total], pa.int64())],
-            names=["word", "c"])
-
-    return run
-
-
-def approx_heavy_words(responses: DataFrame, support: float = 0.001, error: float = 0.00025) -> DataFrame:
-    """Frequent word-count tokens with bounded memory per task.
-
-    Each partition keeps a Misra-Gries summary of ceil(1/error) counters,
-    which undercounts any word by at most error x (its tokens); summed
-    summaries undercount by at most error x N.  Words whose estimate reaches
-    (support - error) x N are listed, which finds every word above support
-    x N and none below (support - 2 error) x N.
+def approx_heavy_words(responses: DataFrame, support: float = 0.001, tracked: int = 1 << 16) -> DataFrame:
+    """Words that make up ``support`` of all word-count tokens, with approximate counts (word, approx_n).
+
+    ``approx_top_k`` tracks at most ``tracked`` words per task, whose counts
+    are off by a few tokens in ``tracked``.  Words from 3/4 of ``support`` on
+    are listed, so none above ``support`` is missed.
     """
-    counters = int(1 / error) + 1
-    toks = responses.select(text.word_tokens("response").alias("toks"))
-    # One pass: summaries and token totals are written once, then read twice.
-    summary = materialize(toks.mapInArrow(_misra_gries(counters), "word string, c bigint"), "heavy-words")
-    merged = summary.filter(F.col("word").isNotNull()).groupBy("word").agg(F.sum("c").alias("approx_n"))
-    n_total = summary.filter(F.col("word").isNull()).select(F.sum("c")).scalar()
-    return merged.filter(F.col("approx_n") >= n_total * F.lit(support - error)).select(
-        "word", F.col("approx_n").cast("bigint").alias("approx_n"))
+    least = 0.75 * support
+    words = responses.select(F.explode(text.word_tokens("response")).alias("word"))
+    top = words.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(word, {int(2 / least)}, {tracked})").alias("top"))
+    return top.select("total", F.inline("top").alias("word", "approx_n")).filter(
+        F.col("approx_n") >= F.col("total") * F.lit(least)).select("word", F.col("approx_n").cast("bigint").alias("approx_n"))

@@ -86,31 +86,26 @@ def profile_report(pages: DataFrame, responses: DataFrame) -> DataFrame:
 def _profile_status_rows(pages: DataFrame, versions: DataFrame, responses: DataFrame) -> DataFrame:
     """Every page row with its status, survey counts (scraped, skipped) and key columns."""
     keep = ["recipient_id", "snapshot_month", "fetched_at"]
-    base = pages.select(*keep, "html", "fetch_error", F.xxhash64("html").alias("page_key"))
-    usable = page_fns.is_usable_html("html")
-    good = base.filter(usable)
-    bad = base.filter(~usable | F.col("html").isNull())
-    parsed = extract.parse_profiles(good, keep + ["page_key", "fetch_error"])
-    per_page = page_surveys(parsed, responses)
-    st = per_page.select(
-        *keep, "page_key",
-        "fetch_error",
-        F.lit(False).alias("no_html"), F.lit(False).alias("empty_html"), F.lit(False).alias("not_found"),
+    flags = {"no_html": F.col("html").isNull(), "empty_html": F.coalesce(F.length("html") == 0, F.lit(False)),
+             "not_found": F.coalesce(page_fns.is_not_found("html"), F.lit(False))}
+    base = pages.select(*keep, "fetch_error", F.xxhash64("html").alias("page_key"),
+                        *[flag.alias(name) for name, flag in flags.items()],
+                        F.when(page_fns.is_usable_html("html"), F.col("html")).otherwise("").alias("html"))
+    # Unusable pages go through the parser as empty ones, so the table is read once.
+    parsed = extract.parse_profiles(base, [*keep, "fetch_error", "page_key", *flags])
+    usable = ~(F.col("no_html") | F.col("empty_html") | F.col("not_found"))
+
+    def surveys_with(status: str) -> Column:
+        n = F.size(F.filter("statuses", lambda s: s["status"] == status))
+        return F.when(usable, n).otherwise(0).cast("bigint")
+
+    rows = page_surveys(parsed, responses).select(
+        *keep, "page_key", "fetch_error", *flags,
         (F.col("name").isNull() | F.col("campaign").isNull()
          | ~F.exists(extract.survey_array(), lambda s: s["has_container"])).alias("broken"),
         F.forall("statuses", lambda s: s["status"] == "skipped").alias("all_loaded"),
-        F.size(F.filter("statuses", lambda s: s["status"] == "scraped")).cast("bigint").alias("n_scraped"),
-        F.size(F.filter("statuses", lambda s: s["status"] == "skipped")).cast("bigint").alias("n_skipped"),
+        surveys_with("scraped").alias("n_scraped"), surveys_with("skipped").alias("n_skipped"),
     )
-    rest = bad.select(
-        *keep, "page_key", "fetch_error",
-        F.col("html").isNull().alias("no_html"),
-        (F.length("html") == 0).alias("empty_html"),
-        F.coalesce(page_fns.is_not_found("html"), F.lit(False)).alias("not_found"),
-        F.lit(False).alias("broken"), F.lit(False).alias("all_loaded"),
-        F.lit(0).cast("bigint").alias("n_scraped"), F.lit(0).cast("bigint").alias("n_skipped"),
-    )
-    rows = st.unionByName(rest)
     done = incremental.completed_ids(versions).withColumn("is_completed", F.lit(True))
     rows = rows.join(done, "recipient_id", "left")
     status = (

@@ -110,6 +110,8 @@ def stage_extraction(store: TableStore, pages: DataFrame, month: str, key: str,
     }
     for kind, df in pieces.items():
         if not staged.ready(kind):
+            if frontier is not None:  # batches are small: one file each
+                df = df.repartition("batch_part")
             df.write.mode("overwrite").partitionBy("batch_part").parquet(staged.part(kind))
     return staged
 
@@ -267,7 +269,7 @@ def full_reload_responses(store: TableStore, pages: DataFrame, month: str) -> Da
     """
     ext = incremental.extraction(pages, store.read(RECIPIENTS), store.read(RESPONSES), month,
                                  skip_completed=False, skip_loaded=False)
-    fresh = incremental.new_responses(ext)
+    fresh = materialize(incremental.new_responses(ext), "reloaded")
     keys = fresh.select("recipient_id", "payment").distinct()
     kept = store.read(RESPONSES).join(keys, ["recipient_id", "payment"], "left_anti")
     store.replace(RESPONSES, kept.unionByName(conform(fresh, schemas.SURVEY_RESPONSES)))
