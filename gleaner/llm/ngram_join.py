@@ -122,7 +122,10 @@ def _sets_of(sets: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _compare(percent: int):
-    """Links between the members of a group and the nodes sent to it, across components only."""
+    """Links between the members of a group and the nodes sent to it, across components only.
+
+    A link is left out where earlier ones already connect its ends, so there are fewer links than rows.
+    """
     def overlap(tokens: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(sorted_set, tokens), len(sorted_set) - 1)
         return sorted_set[at] == tokens
@@ -134,7 +137,13 @@ def _compare(percent: int):
             sets = [np.frombuffer(x, dtype=np.uint64) for x in members.column("tokens").to_pylist()]
             sizes, every = np.array([len(s) for s in sets]), np.concatenate(sets)
             starts, union = np.cumsum(sizes) - sizes, distinct(every)
-            joined: set[tuple[int, int]] = set()
+            joined: dict[int, int] = {}
+
+            def top(root: int) -> int:
+                while root in joined:
+                    root = joined[root]
+                return root
+
             for node, root, raw in zip(*(queries.column(c).to_pylist() for c in ("node", "root", "tokens")), strict=True):
                 tokens = np.frombuffer(raw, dtype=np.uint64)
                 if 100 * overlap(tokens, union).sum() < percent * len(tokens):
@@ -142,10 +151,9 @@ def _compare(percent: int):
                 shared = np.add.reduceat(overlap(every, tokens), starts, dtype=np.int64)
                 alike = (100 * shared >= percent * (sizes + len(tokens) - shared)) & (roots != root)
                 for k in np.flatnonzero(alike):
-                    # One link between two components is enough.
-                    pair = (min(root, int(roots[k])), max(root, int(roots[k])))
-                    if pair not in joined:
-                        joined.add(pair)
+                    one, other = sorted((top(root), top(int(roots[k]))))
+                    if one != other:
+                        joined[other] = one
                         found.append((node, nodes[k]))
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})

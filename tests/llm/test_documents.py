@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +142,14 @@ def test_empty_tables_give_no_rows(spark):
     for found in (ngram_join.similar_groups(none), suffix_dedup.repeated_spans(none), suffix_dedup.cut_repeats(none), decontaminate.contaminated(none, items),
                   outliers.quality_verdicts(none), packing.pack(none), katz.score_texts(none, F.lit(False))):
         assert found.count() == 0
+
+
+def test_alike_texts_of_one_group_get_fewer_links_than_texts():
+    sets = [np.delete(np.arange(100, dtype=np.uint64), i).tobytes() for i in range(60)]
+    rows = lambda ids: pa.table({"node": ids, "root": ids, "tokens": [sets[i] for i in ids]})
+    links = ngram_join._compare(80)(rows(list(range(30))), rows(list(range(60)))).to_pylist()
+    assert len(links) == 59
+    reached = {0}
+    for _ in links:
+        reached |= {x for link in links if reached & set(link.values()) for x in link.values()}
+    assert reached == set(range(60))
