@@ -1,9 +1,9 @@
 """Training documents that contain test items, also edited or paraphrased ones.
 
-Three-word seeds of the items are looked up in every text. A seed counts as rare for its item
-if no more documents hold it than hold the item's median seed, so neither common phrases nor
-items that many documents quote get in the way. Wherever a rare seed is found, the passage
-around it is aligned with the item word by word (Smith-Waterman).
+Three-word seeds of the items are looked up in every text. Around each place with a seed, the
+words and seeds that the passage shares with the item bound the score that it can reach. Every
+passage that can reach the least score is aligned with the item word by word (Smith-Waterman),
+however common its seeds are. Only copies that keep no three words in a row are missed.
 """
 
 from __future__ import annotations
@@ -38,64 +38,22 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _seeds(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seed hashes, sorted, each with its item and its place there."""
-    every = [shingles(x, SEED) if len(x) >= SEED else np.zeros(0, dtype=np.uint64) for x in items]
+def _seeds(every: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All items' seed hashes, sorted, each with its item and its place there."""
     hashes = np.concatenate([*every, np.zeros(0, dtype=np.uint64)])
-    of = np.repeat(np.arange(len(items)), [len(x) for x in every])
+    of = np.repeat(np.arange(len(every)), [len(x) for x in every])
     at = np.concatenate([*(np.arange(len(x)) for x in every), np.zeros(0, dtype=np.int64)])
     order = np.argsort(hashes, kind="stable")
     return hashes[order], of[order], at[order]
 
 
-def _hits(docs: DataFrame, items: list[np.ndarray]) -> DataFrame:
-    """A row for each place of a text that has seeds of an item: those seeds and the words around."""
-    seeds, of, at = _seeds(items)
-    names = ["doc_id", "item", "start", "seeds", "passage"]
+def most_points(item: np.ndarray, seeds: np.ndarray, passage: np.ndarray, grams: np.ndarray) -> float:
+    """No alignment of ``item`` with ``passage`` scores more; ``seeds`` and ``grams`` are their three-word shingles.
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                words = Words(text).hash
-                if len(words) < SEED or not len(seeds):
-                    continue
-                grams = shingles(words, SEED)
-                left = np.searchsorted(seeds, grams)
-                here = np.flatnonzero(seeds[np.minimum(left, len(seeds) - 1)] == grams)
-                if not len(here):
-                    continue
-                many = np.searchsorted(seeds, grams[here], side="right") - left[here]
-                place = np.repeat(here, many)
-                seed = np.repeat(left[here], many) + np.arange(len(place)) - np.repeat(np.cumsum(many) - many, many)
-                begin = place - at[seed]  # where the item would begin
-                order = np.lexsort((begin, of[seed]))
-                place, seed, begin = place[order], seed[order], begin[order]
-                sizes = np.array([len(items[k]) for k in of[seed]])
-                new = (np.diff(of[seed], prepend=-1) != 0) | (np.diff(begin, prepend=-1) > sizes)
-                for group in np.split(np.arange(len(seed)), np.flatnonzero(new)[1:]):
-                    margin = sizes[group[0]] // 2 + 1
-                    low = max(int(begin[group[0]]) - margin, 0)
-                    high = int(begin[group[-1]]) + int(sizes[group[0]]) + margin
-                    rows.append((doc_id, int(of[seed[group[0]]]), low, np.unique(seeds[seed[group]]).view(np.int64).tolist(),
-                                 words[low:high].tobytes()))
-            if rows:
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
-
-    return docs.mapInArrow(find, "doc_id long, item int, start long, seeds array<long>, passage binary")
-
-
-def _rare(hits: DataFrame, items: list[np.ndarray]) -> list[np.ndarray]:
-    """Of each item, the seeds that no more documents hold than hold its median seed."""
-    counts = (hits.select("doc_id", F.explode("seeds").alias("seed")).distinct().groupBy("seed").count().toArrow())
-    held = dict(zip(counts.column("seed").to_pylist(), counts.column("count").to_pylist(), strict=True))
-    rare = []
-    for item in items:
-        seeds = np.unique(shingles(item, SEED)).view(np.int64)
-        docs = np.array([held.get(s, 0) for s in seeds.tolist()])
-        rare.append(seeds[docs <= np.sort(docs)[len(docs) // 2]] if len(docs) else seeds)
-    return rare
+    With m matches and e edits the matches form at most e + 1 runs, which hold m - 2 (e + 1) common
+    seeds or more; so m - e is at most half of m and the common seeds together, plus one.
+    """
+    return (np.isin(item, passage).sum() + np.isin(seeds, grams).sum()) / 2 + 1
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
@@ -128,28 +86,53 @@ def keep_clean(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
 
 
 def _aligned(texts: DataFrame, ids: list[int | None], items_text: list[bytes], least: float) -> DataFrame:
+    """A row for each place of a text that aligns with an item: (doc_id, item_id, score, start, end)."""
     items = [Words(x).hash for x in items_text]
-    hits = materialize(_hits(texts, items), "seeds")
-    rare = _rare(hits, items)
+    every = [shingles(x, SEED) if len(x) >= SEED else np.zeros(0, dtype=np.uint64) for x in items]
+    seeds, of, at = _seeds(every)
     names = ["doc_id", "item_id", "score", "start", "end"]
 
+    def places(grams: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, first word, end) of each passage around seeds of an item."""
+        left = np.searchsorted(seeds, grams)
+        here = np.flatnonzero(seeds[np.minimum(left, len(seeds) - 1)] == grams)
+        if not len(here):
+            return
+        many = np.searchsorted(seeds, grams[here], side="right") - left[here]
+        place = np.repeat(here, many)
+        seed = np.repeat(left[here], many) + np.arange(len(place)) - np.repeat(np.cumsum(many) - many, many)
+        begin = place - at[seed]  # where the item would begin
+        order = np.lexsort((begin, of[seed]))
+        item, begin = of[seed[order]], begin[order]
+        sizes = np.array([len(items[k]) for k in item], dtype=np.int64)
+        new = np.flatnonzero((np.diff(item, prepend=-1) != 0) | (np.diff(begin, prepend=-1) > sizes))
+        last = np.append(new[1:], len(item)) - 1
+        margin = ((1 - least) * sizes[new]).astype(np.int64) + 1  # an alignment has no more edits
+        yield from zip(item[new].tolist(), np.maximum(begin[new] - margin, 0).tolist(), (begin[last] + sizes[new] + margin).tolist(),
+                       strict=True)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             rows = []
-            for doc_id, k, start, seeds, raw in zip(*(batch.column(c).to_pylist() for c in batch.schema.names), strict=True):
-                if not np.isin(seeds, rare[k]).any():
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                words = Words(text).hash
+                if len(words) < SEED or not len(seeds):
                     continue
-                item, passage = items[k], np.frombuffer(raw, dtype=np.uint64)
-                points, i, j = align(item, passage)
-                if points >= least * len(item):
-                    # The same alignment from its end backwards shows where it begins.
-                    back = align(item[i::-1], passage[j::-1])[2]
-                    rows.append((doc_id, ids[k], points / len(item), start + j - back, start + j + 1))
+                grams = shingles(words, SEED)
+                for k, low, high in places(grams):
+                    item, passage = items[k], words[low:high]
+                    if most_points(item, every[k], passage, grams[low : high - SEED + 1]) < least * len(item):
+                        continue
+                    points, i, j = align(item, passage)
+                    if points >= least * len(item):
+                        # The same alignment from its end backwards shows where it begins.
+                        back = align(item[i::-1], passage[j::-1])[2]
+                        rows.append((doc_id, ids[k], points / len(item), low + j - back, low + j + 1))
             if rows:
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    return hits.mapInArrow(score, "doc_id long, item_id long, score double, start long, end long")
+    return texts.mapInArrow(score, "doc_id long, item_id long, score double, start long, end long")
 
 
 ship(__name__)

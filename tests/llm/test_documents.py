@@ -84,6 +84,21 @@ def test_edited_test_items_are_found(spark):
     assert [r["doc_id"] for r in decontaminate.keep_clean(docs, tests).orderBy("doc_id").collect()] == [2, 3, 4]
 
 
+def test_test_items_with_a_fifth_of_their_words_edited_are_found(spark):
+    rng = random.Random(6)
+    items = [sentence(rng, 50) for _ in range(4)]
+    edits = [lambda k, w: [f"new{k}"], lambda k, w: [w, f"new{k}"], lambda k, w: []]  # replaced, inserted, deleted
+    copies = [" ".join(x for k, w in enumerate(item.split()) for x in (edit(k, w) if k % 5 == 4 else [w]))
+              for item, edit in zip(items, [*edits, edits[0]], strict=True)]
+    # The last item also stands in full in other documents.
+    docs = table(spark, [*(f"{sentence(rng, 90)} {x} {sentence(rng, 90)}" for x in copies), *[items[3]] * 5, sentence(rng, 300)])
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.contaminated(docs, tests).collect()}
+    assert set(got) == {(0, 0), (1, 1), (2, 2), (3, 3), *((k, 3) for k in range(4, 9))}
+    assert got[0, 0] == got[3, 3] == 0.62
+    assert [r["doc_id"] for r in decontaminate.keep_clean(docs, tests).collect()] == [9]
+
+
 def test_quality_rules_count_and_reject(spark):
     rng = random.Random(8)
     good = [sentence(rng, rng.randint(60, 400)) for _ in range(300)]
