@@ -33,8 +33,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document goes in training sequences of 2,048 tokens."""
-    return packing.pack(_table(spark, folder, "documents"))
+    """Where each document goes in training sequences of 2,048 tokens, near duplicates always in different ones."""
+    docs = _table(spark, folder, "documents")
+    groups = (ngram_join.similar_groups(docs).filter("n_shingles > 0").groupBy("doc_id")
+              .agg(F.xxhash64(F.min("component_id")).alias("near")))
+    # Texts without words are in no group; they are copies if they are equal.
+    rows = docs.select("doc_id", "source", F.xxhash64("text").alias("same"), packing.word_tokens(F.col("text")).alias("n_tokens"))
+    return packing.pack(rows.join(groups, "doc_id", "left"), tokens=F.col("n_tokens"), cluster=F.coalesce("near", "same"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gleaner.llm import decontaminate, katz, ngram_join, outliers, packing, suffix_dedup
+from gleaner.llm import decontaminate, katz, ngram_join, outliers, packing, queries, suffix_dedup
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, row string, start long"
 
@@ -127,6 +127,18 @@ def test_packing_respects_conflicts_and_loses_nothing(spark, texts):
     assert packing.best_fit([7, 6, 3], [1, 2, 1], 10) == [(0, 0), (1, 0), (1, 6)]
 
 
+def test_near_duplicates_never_share_a_sequence(spark, tmp_path):
+    rng = random.Random(4)
+    base = sentence(rng, 100).split()
+    texts = [" ".join([*base[:k], f"new{k}", *base[k + 1 :]]) for k in (3, 30, 60, 90)] + [sentence(rng, 100), None, None, "", ""]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["n_tokens"]) for r in rows) == [(i, len(words(t)) + 1) for i, t in enumerate(texts)]
+    for copies in (range(4), (5, 6), (7, 8)):
+        assert len({(r["block"], r["bin"]) for r in rows if r["doc_id"] in copies}) == len(copies)
+
+
 def test_backoff_probabilities_sum_to_one(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.choices("the of cat dog sat ran".split(), [9, 7, 3, 2, 2, 1], k=rng.randint(1, 12))) for _ in range(200)] + [None, ""]
