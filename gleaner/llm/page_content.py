@@ -26,8 +26,9 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements within a line of text; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose text is never shown as text.
-HIDDEN = frozenset("script style head title template noscript textarea select option button iframe object svg math audio video canvas".split())
-_RAW = frozenset("script style title textarea iframe noscript".split())
+HIDDEN = frozenset("script style head title template noscript textarea select datalist button iframe object svg math audio video canvas".split())
+#: Hidden up to their own end tag, whatever is inside: scripts hold no tags, and options may lack their end tags.
+_RAW = frozenset("script style title textarea iframe noscript select datalist".split())
 _EMPTY = frozenset("area base col embed hr input link meta param source track".split())
 #: An opening tag closes an open element of the second kind, as the end tag may be left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}

@@ -31,6 +31,13 @@ def test_page_model_on_held_out_layouts(spark):
     assert {r["page_id"]: r["text"] for r in page_content.extract(pages, model).collect()} == {1: "T\n\nOne <b> two three\n\nFour five.", 2: "", 3: ""}
 
 
+def test_text_after_lists_of_unclosed_options_is_read():
+    lists = "<select><option>A<option>B</select><input list=x><datalist id=x><option>C<option>D</datalist>"
+    closed = "<select><optgroup><option>A</option></optgroup></select>"
+    tree = page_content.Tree(f"<nav>{lists}{closed}</nav><article><p>One two.</p></article>")
+    assert [t for t in tree.text if t] == ["One two."]
+
+
 def test_tree_marginals_equal_enumeration():
     import itertools
 
