@@ -69,6 +69,12 @@ def page_text(html: Column) -> Column:
     return F.trim(F.regexp_replace(bare, r"[\s\d\p{Punct}]+", " "))
 
 
+def markup_language(html: Column) -> Column:
+    """The language that a page's html element declares, in lower case; empty without one. Comments and scripts don't count."""
+    bare = F.regexp_replace(html, r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?</\1\s*>", " ")
+    return F.regexp_extract(F.lower(bare), r"<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1)
+
+
 def _mix(langs: list[str], of: str) -> list[Column]:
     return [F.sum(F.col(of)[k]).alias(f"n{k}") for k in range(len(langs))]
 
@@ -81,7 +87,7 @@ def identify(pages: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame
     alone says, null without text; declarations in languages that the model doesn't know are null.
     Without any language ``lang`` is null. Repeated rows count and come back each.
     """
-    ids = pages.select("page_id", "url", F.lower(F.substring("html", 1, 2000)).alias("top"), page_text(F.col("html")).alias("text"))
+    ids = pages.select("page_id", "url", markup_language(F.col("html")).alias("declared"), page_text(F.col("html")).alias("text"))
     if not langs:
         nothing = [F.lit(None).cast(t).alias(c) for c, t in (("host", "string"), ("lang", "string"), ("probability", "double"),
                                                              ("text_lang", "string"), ("markup_lang", "string"), ("address_lang", "string"))]
@@ -102,7 +108,7 @@ def identify(pages: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/:?#]*)", 1))
     rows = ids.select(
         "page_id", "url", host.alias("host"), F.regexp_extract(host, r"([^.]*)$", 1).alias("suffix"),
-        known(F.regexp_extract("top", r"<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1)).alias("markup_lang"),
+        known(F.col("declared")).alias("markup_lang"),
         F.coalesce(known(F.lower(F.regexp_extract("url", r"^\w+://[^/]*/([A-Za-z]{2})(?:[-_][A-Za-z]+)?(?:/|$)", 1))),
                    known(F.regexp_extract(host, r"([^.]*)$", 1))).alias("address_lang"),
         (F.length("text") > 0).alias("has_text"), likelihoods(F.col("text").cast("binary")).alias("p"))

@@ -73,3 +73,10 @@ def test_language_falls_back_on_declarations_and_host(spark):
     got = {r["page_id"]: r for r in language_id.identify(spark.createDataFrame(pages, "page_id long, url string, html string"), langs, model).collect()}
     assert [got[i]["lang"] for i in (0, 1, 100, 101)] == ["de", "en", "de", "de"]
     assert got[102]["lang"] in langs and got[102]["text_lang"] is None and len(got) == len(pages)
+
+
+def test_declared_language_is_found_behind_a_long_comment(spark):
+    licence = f"<!-- {'All rights reserved. ' * 500} <html lang='en'> -->"
+    pages = [(1, f"{licence}\n<!DOCTYPE html><HTML class=x lang='DE-at'><p>x"), (2, " " * 5000 + "<html lang=fr>"), (3, f"{licence}<html><p>x"), (4, None)]
+    rows = spark.createDataFrame(pages, "page_id long, html string").select("page_id", language_id.markup_language(F.col("html")).alias("lang"))
+    assert {r["page_id"]: r["lang"] for r in rows.collect()} == {1: "de", 2: "fr", 3: "", 4: None}
