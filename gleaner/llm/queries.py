@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm import decontaminate, katz, language_id, layouts, ngram_join, outliers, packing, page_content, suffix_dedup
+from gleaner.llm import byte_pairs, decontaminate, katz, language_id, layouts, ngram_join, outliers, packing, page_content, suffix_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +61,14 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability under a backoff model; one document in seven is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return katz.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """How many tokens each document has, with digests of its token ids and of the text decoded from them.
+
+    ``tokenizer`` is a tokenizer file; the default is the lower-case one in the folder ``TOKENIZER_DIR``.
+    """
+    pairs = byte_pairs.BytePairs(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = _table(spark, folder, "documents").select("doc_id", byte_pairs.encode(F.col("text"), pairs).alias("ids"))
+    return rows.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(byte_pairs.decode(F.col("ids"), pairs).cast("binary"), 256).alias("decoded_sha256"))
