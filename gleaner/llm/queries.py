@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm import byte_pairs, decontaminate, katz, language_id, layouts, ngram_join, outliers, packing, page_content, suffix_dedup
+from gleaner.llm import byte_pairs, decontaminate, katz, language_id, layouts, ngram_join, outliers, packing, page_content, phrases, suffix_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None
     rows = _table(spark, folder, "documents").select("doc_id", byte_pairs.encode(F.col("text"), pairs).alias("ids"))
     return rows.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(byte_pairs.decode(F.col("ids"), pairs).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 two- and three-word phrases whose words attract each other most."""
+    return phrases.collocations(_table(spark, folder, "documents"))

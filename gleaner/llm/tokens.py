@@ -42,12 +42,15 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class Words:
-    """Hashes and byte positions of the words of one text."""
+    """Hashes and byte positions of the words of one text.
 
-    def __init__(self, text: bytes | None, lower: bool = True) -> None:
+    ``letters`` says for each byte whether words may hold it.
+    """
+
+    def __init__(self, text: bytes | None, lower: bool = True, letters: np.ndarray = _WORD) -> None:
         raw = np.frombuffer(text or b"", dtype=np.uint8)
         inside = np.zeros(len(raw) + 2, dtype=np.int8)
-        inside[1:-1] = _WORD[raw]
+        inside[1:-1] = letters[raw]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.start, self.end = edges[::2], edges[1::2]
         sums = np.zeros(len(raw) + 1, dtype=np.uint64)
