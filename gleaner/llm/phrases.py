@@ -29,6 +29,7 @@ SAMPLE = 8
 BITS = 1 << 26
 #: Texts of so many bytes together are counted at once.
 CHUNK = 12 << 20
+_PART = 1 << 18
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
@@ -40,21 +41,25 @@ class _Tokens:
     """The words of some texts in a row: hashes, the piece each stands in, and their bytes."""
 
     def __init__(self, texts: list[bytes], langs: list[str]) -> None:
-        text = b"\n".join([*texts, b""]).lower()
-        words, raw = Words(text, lower=False, letters=_LETTER), np.frombuffer(text, dtype=np.uint8)
-        breaks = np.zeros(len(raw) + 1, dtype=np.int32)
-        np.cumsum(_BREAK[raw], out=breaks[1:])
-        self.piece = breaks[words.start]
-        row = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), words.start, side="right")
         names, of = np.unique(np.array(langs, dtype=object), return_inverse=True)
-        self.langs, self.lang = names, of[row] if len(row) else np.zeros(0, dtype=np.int64)
         seeds = np.array([Words(b"=" + x.encode(), lower=False, letters=np.ones(256, dtype=np.int8)).hash[0] for x in names], dtype=np.uint64)
-        self.hash = mix(words.hash ^ seeds[self.lang]) if len(row) else words.hash
-        # The words alone, with one space after each.
-        kept = _LETTER[raw] == 1
-        kept[words.end] = True
-        self.bytes = np.where(_LETTER[raw] == 1, raw, 32).astype(np.uint8)[kept]
-        self.size = words.end - words.start
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        parts, done, pieces_done = [], 0, 0
+        while done < len(texts):  # arrays of a few hundred thousand bytes stay in the processor's cache
+            upto = max(done + 1, int(np.searchsorted(ends, (ends[done - 1] if done else 0) + _PART)))
+            text = b"\n".join([*texts[done:upto], b""]).lower()
+            words, raw = Words(text, lower=False, letters=_LETTER), np.frombuffer(text, dtype=np.uint8)
+            breaks = np.flatnonzero(_BREAK[raw])
+            piece = np.searchsorted(breaks, words.start) + pieces_done
+            row = np.searchsorted(ends[done:upto] - (ends[done - 1] if done else 0), words.start, side="right") + done
+            # The words alone, with one space after each.
+            letters = _LETTER[raw] == 1
+            kept = letters.copy()
+            kept[words.end] = True
+            parts.append((mix(words.hash ^ seeds[of[row]]), piece, of[row], words.end - words.start, np.where(letters, raw, np.uint8(32))[kept]))
+            done, pieces_done = upto, pieces_done + len(breaks)
+        self.langs = names
+        self.hash, self.piece, self.lang, self.size, self.bytes = (np.concatenate(x) for x in zip(*parts, strict=True))
         self.start = np.cumsum(self.size + 1) - self.size - 1
 
     def phrases(self, at: np.ndarray, length: int) -> pa.Array:
