@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm import byte_pairs, decontaminate, katz, language_id, layouts, ngram_join, outliers, packing, page_content, phrases, suffix_dedup
+from gleaner.llm import byte_pairs, decontaminate, katz, language_id, layouts, ngram_join, outliers, packing, page_content, phrases, ranked_search, suffix_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2,000 two- and three-word phrases whose words attract each other most."""
     return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def item_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
