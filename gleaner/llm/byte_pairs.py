@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gleaner.workers import ship
 
 #: Distinct words a task remembers between batches.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -152,6 +152,11 @@ class _Encoder:
         return self.ids[np.repeat(self.starts[codes] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def _in_parts(values: pa.Array, build: Callable[[list], pa.Array], kind: pa.DataType, rows: int = 200) -> pa.Array:
+    """``build`` applied to a few values at a time, which bounds what Python holds of them."""
+    return pa.chunked_array([build(values.slice(k, rows).to_pylist()) for k in range(0, len(values), rows)], kind).combine_chunks()
+
+
 def encode(text: Column, pairs: BytePairs) -> Column:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers in one binary value.
 
@@ -161,8 +166,7 @@ def encode(text: Column, pairs: BytePairs) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(pairs)
         for texts in batches:
-            yield pa.chunked_array([pa.array(encoder.encode(texts.slice(k, 500).to_pylist()), pa.binary())
-                                    for k in range(0, len(texts), 500)], pa.binary()).combine_chunks()
+            yield _in_parts(texts, lambda some: pa.array(encoder.encode(some), pa.binary()), pa.binary())
 
     return ids(text)
 
@@ -171,8 +175,9 @@ def decode(ids: Column, pairs: BytePairs) -> Column:
     """The token strings of ``encode``'s ids with a space between them; no ids or null give an empty text."""
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        strings = lambda some: [" ".join(pairs.strings[np.frombuffer(x or b"", dtype="<u4")].tolist()) for x in some]
         for rows in batches:
-            yield pa.array([" ".join(pairs.strings[np.frombuffer(x or b"", dtype="<u4")].tolist()) for x in rows.to_pylist()], pa.string())
+            yield _in_parts(rows, lambda some: pa.array(strings(some), pa.string()), pa.string())
 
     return text(ids)
 
