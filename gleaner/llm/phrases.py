@@ -28,7 +28,7 @@ SAMPLE = 8
 #: Bits of the bitmap of proposed phrases.
 BITS = 1 << 26
 #: Texts of so many bytes together are counted at once.
-CHUNK = 12 << 20
+CHUNK = 4 << 20
 _PART = 1 << 18
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -67,7 +67,8 @@ class _Tokens:
         start, last = self.start[at], at + length - 1
         sizes = self.start[last] + self.size[last] - start
         ends = np.cumsum(sizes)
-        take = np.repeat(start - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        take = np.repeat((start - ends + sizes).astype(np.int32), sizes)
+        take += np.arange(len(take), dtype=np.int32)
         offsets = np.concatenate([[0], ends]).astype(np.int32)
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(self.bytes[take]))
 
