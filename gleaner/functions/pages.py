@@ -34,3 +34,9 @@ def is_usable_html(html: Column | str, sentence: str = NOT_FOUND_SENTENCE) -> Co
     """Non-empty html that is not a not-found page."""
     html = F.col(html) if isinstance(html, str) else html
     return html.isNotNull() & (F.length(html) > 0) & ~F.coalesce(is_not_found(html, sentence), F.lit(False))
+
+
+def is_fetched(http_status: Column | str = "http_status", fetch_error: Column | str = "fetch_error") -> Column:
+    """True unless the fetch failed or was answered with an error status; pages from files have no status."""
+    status, error = (F.col(c) if isinstance(c, str) else c for c in (http_status, fetch_error))
+    return error.isNull() & (status.isNull() | (status < 400))

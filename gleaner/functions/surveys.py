@@ -34,7 +34,8 @@ def survey_key(recipient_id: Column | str, payment: Column | str) -> Column:
     return F.concat(_c(recipient_id).cast("string"), F.lit("_"), _c(payment).cast("string"))
 
 
-LARGEST_AGE = 99_999
+# Larger ages leave the calendar: 99,999 years in each unit.
+LARGEST_AGE = {"year": 99_999, "month": 1_199_988, "day": 36_524_634, "hour": 876_591_216}
 
 
 def relative_year(time_text: Column | str, as_of: Column | str, compat: bool = False) -> Column:
@@ -43,22 +44,20 @@ def relative_year(time_text: Column | str, as_of: Column | str, compat: bool = F
     Units are tested by substring in the order year, month, day, hour; N is
     the first run of digits (with ``compat=True`` the first run of 1-9, so
     '10 months' counts as 1 month).  Months and years clamp to month end.
-    NULL for missing text, no digit, a number over LARGEST_AGE, or another unit ('2 weeks ago').  The
+    NULL for missing text, no digit, an age over LARGEST_AGE, or another unit ('2 weeks ago').  The
     session time zone must be UTC for the year to be the UTC year.
     """
     text = _c(time_text)
     as_of = _c(as_of)
     digits = r"([1-9]+)" if compat else r"([0-9]+)"
     n = (F.regexp_extract(text, digits, 1)).try_cast("int")
-    n = F.when(n <= LARGEST_AGE, n)  # larger numbers leave the calendar
-    zero = F.lit(0)
-    shifted = (
-        F.when(text.contains("year"), as_of - F.make_interval(n, zero, zero, zero, zero, zero, zero))
-        .when(text.contains("month"), as_of - F.make_interval(zero, n, zero, zero, zero, zero, zero))
-        .when(text.contains("day"), as_of - F.make_interval(zero, zero, zero, n, zero, zero, zero))
-        .when(text.contains("hour"), as_of - F.make_interval(zero, zero, zero, zero, n, zero, zero))
-    )
-    return F.when(n.isNotNull(), F.year(shifted).cast("bigint"))
+    shifted = None
+    for place, (unit, most) in zip((0, 1, 3, 4), LARGEST_AGE.items(), strict=True):
+        parts = [F.lit(0)] * 7
+        parts[place] = F.when(n <= most, n)
+        earlier = as_of - F.make_interval(*parts)
+        shifted = F.when(text.contains(unit), earlier) if shifted is None else shifted.when(text.contains(unit), earlier)
+    return F.year(shifted).cast("bigint")
 
 
 def response_id(recipient_id: Column | str, survey: Column | str, response: Column | str) -> Column:

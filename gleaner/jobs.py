@@ -431,12 +431,30 @@ def pos_tag_lexicon(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pos_tag_statistical(spark: SparkSession, folder: str) -> DataFrame:
-    """Every answer token tagged in context by a hidden Markov model trained on the tables."""
+    """Every answer token tagged in context by a tagger learned from the tagged sentences."""
     from gleaner.operators import tagger
 
-    responses = table(spark, folder, "survey_responses")
-    model = tagger.train(responses, table(spark, folder, "word_tags"))
-    return tagger.tag_in_context(responses, model)
+    found = _stored_tagger(spark, table(spark, folder, "tagged_sentences"))
+    return tagger.tag_in_context(table(spark, folder, "survey_responses"), found)
+
+
+def _stored_tagger(spark: SparkSession, tagged: DataFrame):
+    """A tagger learned from ``tagged``, stored and loaded again as other jobs would."""
+    from gleaner.operators import tagger
+    from gleaner.session import fresh_folder
+
+    path = fresh_folder(spark, "tagger")
+    tagger.train(tagged).save(spark, path)
+    return tagger.Tagger.load(spark, path)
+
+
+def train_pos_tagger(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn a tagger from four fifths of the tagged sentences and tag the others with it."""
+    from gleaner.operators import tagger
+
+    tagged = table(spark, folder, "tagged_sentences")
+    held_out = F.col("sentence_id") % 5 == 0
+    return tagger.tag_sentences(tagged.filter(held_out), _stored_tagger(spark, tagged.filter(~held_out)))
 
 
 def word_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -580,6 +598,19 @@ def monthly_refresh(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH
                                    stop_words_of(spark, folder), month, refresh_gender=refresh_gender, dry_run=dry_run)
 
 
+def reload_refresh(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, start: int | None = None,
+                   end: int | None = None, only_update: bool = False, refresh_gender: bool = True,
+                   dry_run: bool = False) -> DataFrame:
+    """Refresh all tables for a range of recipients, reading every page again unless ``only_update``."""
+    from gleaner.operators import names
+    from gleaner.plans import refresh
+
+    genders = table(spark, folder, "name_genders")
+    return refresh.reload_refresh(
+        _store(spark, folder, "reload"), table(spark, folder, "profile_pages"), names.table_service(genders),
+        stop_words_of(spark, folder), month, start, end, only_update, refresh_gender, dry_run, known=genders)
+
+
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create empty recipient and answer tables when absent; report their row counts."""
     from gleaner.plans import refresh
@@ -602,13 +633,13 @@ def compact_recipients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_name_genders(spark: SparkSession, folder: str) -> DataFrame:
-    """Classify the distinct names with the name table and replace the gender table."""
+    """Classify the distinct names, at most 100 per request, and replace the gender table."""
     from gleaner.operators import names
     from gleaner.plans import refresh
 
     store = _store(spark, folder, "genders")
-    name_table = table(spark, folder, "name_genders")
-    refresh.refresh_name_genders(store, lambda found: names.classify_offline(found, name_table))
+    service = names.table_service(table(spark, folder, "name_genders"))
+    refresh.refresh_name_genders(store, lambda found: refresh.classify_names(found, service))
     return store.read(refresh.GENDER)
 
 

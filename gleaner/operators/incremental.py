@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gleaner.functions import pages as page_fns
 from gleaner.functions import surveys
 from gleaner.operators import extract
 
@@ -105,14 +106,14 @@ PAGE_KEEP = ["recipient_id", "snapshot_month", "fetched_at", "page_key"]
 
 
 def month_profiles(pages: DataFrame, month: str) -> DataFrame:
-    """The month's usable pages, parsed once, latest fetch per recipient.
+    """The month's usable pages, parsed once, latest successful fetch per recipient.
 
-    The month filter reaches the Parquet scan; not-found and empty pages are
+    A failed fetch or an error page never hides an earlier good page. The month filter reaches the Parquet scan; not-found and empty pages are
     dropped before the Python parser.  Parsing happens before the per-recipient
     shuffle so that only extracted fields, not raw html, cross the network.
     Ties on fetched_at are broken by a hash of the html.
     """
-    month_pages = extract.usable_pages(pages.filter(F.col("snapshot_month") == F.lit(month)))
+    month_pages = extract.usable_pages(pages.filter((F.col("snapshot_month") == F.lit(month)) & page_fns.is_fetched()))
     month_pages = month_pages.withColumn("page_key", F.xxhash64("html"))
     parsed = extract.parse_profiles(month_pages, PAGE_KEEP)
     return latest_page(parsed, [F.col("fetched_at").desc(), F.col("page_key")])
@@ -184,7 +185,7 @@ def changed_details(ext: DataFrame, compat: bool = False) -> DataFrame:
     survey, or are new, or whose details differ from the latest stored row
     (NULL equal to NULL).  ``compat=True`` keeps only the first reason."""
     accepted = ext.filter(F.col("reason").isNull())
-    has_new = F.exists("discovered", lambda s: _not_loaded(surveys.payment_number(s)))
+    has_new = F.exists("surveys", lambda s: s["has_container"] & _not_loaded(s["payment"]))
     keep = has_new
     if not compat:
         stored = F.col("stored")
@@ -192,7 +193,16 @@ def changed_details(ext: DataFrame, compat: bool = False) -> DataFrame:
         for c in DETAIL_COLUMNS:
             differs = differs | ~_same(F.col(c), stored[c])
         keep = has_new | stored.isNull() | differs
-    return accepted.filter(keep).select(
+    return _versions(accepted.filter(keep))
+
+
+def all_details(ext: DataFrame) -> DataFrame:
+    """The recipient row of every accepted page, changed or not."""
+    return _versions(ext.filter(F.col("reason").isNull()))
+
+
+def _versions(ext: DataFrame) -> DataFrame:
+    return ext.select(
         "recipient_id", "name", "age", "country", "occupation", "completed", "campaign",
         F.col("fetched_at").alias("last_updated"),
     )

@@ -103,7 +103,7 @@ def _profile_status_rows(pages: DataFrame, versions: DataFrame, responses: DataF
         *keep, "page_key", "fetch_error", *flags,
         (F.col("name").isNull() | F.col("campaign").isNull()
          | ~F.exists(extract.survey_array(), lambda s: s["has_container"])).alias("broken"),
-        F.forall("statuses", lambda s: s["status"] == "skipped").alias("all_loaded"),
+        F.forall(extract.survey_array(), lambda s: ~s["has_container"] | F.array_contains("loaded", s["payment"])).alias("all_loaded"),
         surveys_with("scraped").alias("n_scraped"), surveys_with("skipped").alias("n_skipped"),
     )
     done = incremental.completed_ids(versions).withColumn("is_completed", F.lit(True))

@@ -1,133 +1,102 @@
-"""A contextual part-of-speech tagger trained on the tables with Spark.
-
-A first-order hidden Markov model.  Emissions come from the lexicon
-(how often a word carries each tag); transitions and start tags are counted
-over the answers themselves, from adjacent tokens whose lexicon entry has a
-single tag.  Words missing from the lexicon may take any open-class tag, so
-their tag is decided by context.  Counting is a distributed aggregation;
-the model is a tag-by-tag matrix (bounded by the tag set) and decoding is a
-Viterbi pass per answer inside ``mapInArrow``.
+"""A part-of-speech tagger that uses context, learned from tagged sentences.
+
+Each token is described by its spelling, its endings and those of its neighbours, so that unseen
+words are tagged too. A multinomial logistic regression over these hashed descriptions is fitted
+and applied by Spark. A token's neighbours are read from the array of its sentence, so tagging
+needs no shuffle and no Python. A fitted tagger is stored once and loaded by every job that tags.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.functions import text
-from gleaner.workers import ship
-
-ship(__name__)
+from gleaner.session import materialize
 
-# Tags an unknown word may take: the open word classes.
-OPEN_TAGS = ["NN", "NNS", "NNP", "VB", "VBD", "VBG", "VBN", "VBP", "VBZ", "JJ", "JJR", "JJS", "RB"]
-SMOOTHING = 0.1
+#: Places for hashed descriptions. Two that share one are told apart by the token's others.
+WIDTH = 1 << 13
+#: Neighbours on either side that are looked at.
+REACH = 2
+#: Passes over the tagged sentences, and how strongly rare descriptions are held back.
+PASSES, PENALTY = 25, 0.001
 
 
 @dataclass
-class HmmModel:
+class Tagger:
+    """A fitted model and its tags, in the order of the model's classes."""
+
+    model: LogisticRegressionModel
     tags: list[str]
-    start: np.ndarray       # log P(tag at position 0)
-    trans: np.ndarray       # log P(tag_j | tag_i)
-    emit: dict[str, dict[int, float]]  # word -> {tag index: log P(word | tag)}
-    unknown: np.ndarray     # log P(unknown word | tag): open-class tags only
-
-
-def train(responses: DataFrame, word_tags: DataFrame, max_tags: int = 200,
-          max_lexicon: int = 2_000_000) -> HmmModel:
-    """Count emissions, transitions and start tags with Spark; return the small model.
-
-    Only aggregates of bounded size reach the driver: per-tag and tag-pair
-    counts (at most ``max_tags`` squared rows) and the lexicon's emission
-    table, whose size is checked against ``max_lexicon`` first.
-    """
-    lexicon = word_tags.filter(F.col("word").isNotNull() & F.col("tag").isNotNull())
-    tag_rows = lexicon.select("tag").distinct().limit(max_tags + 1).collect()
-    if len(tag_rows) > max_tags:
-        raise ValueError(f"more than {max_tags} tags")
-    tags = sorted({r["tag"] for r in tag_rows} | set(OPEN_TAGS))
-    index = {t: i for i, t in enumerate(tags)}
-
-    single = lexicon.groupBy("word").agg(F.count(F.lit(1)).alias("k"), F.first("tag").alias("tag")).filter("k = 1")
-    toks = responses.select(text.word_tokens("response").alias("t")).filter(F.size("t") > 0)
-    # Adjacent pairs within each answer (the last token pairs with NULL), no self-join.
-    pairs = toks.select(F.inline(F.arrays_zip(F.col("t"), F.slice("t", 2, F.size("t"))))).toDF("a", "b")
-    t1 = single.select(F.col("word").alias("a"), F.col("tag").alias("tag"))
-    t2 = single.select(F.col("word").alias("b"), F.col("tag").alias("t2"))
-    pairs = pairs.join(t1, "a").join(t2, "b").groupBy("tag", "t2").count().collect()
-    firsts = toks.select(F.get("t", 0).alias("a")).join(t1, "a")
-    starts = firsts.groupBy("tag").count().collect()
-
-    n = len(tags)
-    start = np.full(n, SMOOTHING)
-    for r in starts:
-        start[index[r["tag"]]] += r["count"]
-    trans = np.full((n, n), SMOOTHING)
-    for r in pairs:
-        trans[index[r["tag"]], index[r["t2"]]] += r["count"]
-    start = np.log(start / start.sum())
-    trans = np.log(trans / trans.sum(axis=1, keepdims=True))
-
-    if lexicon.limit(max_lexicon + 1).count() > max_lexicon:
-        raise ValueError(f"lexicon exceeds {max_lexicon} entries")
-    totals = {r["tag"]: r["s"] for r in lexicon.groupBy("tag").agg(F.sum("freq").alias("s")).collect()}
-    emit: dict[str, dict[int, float]] = {}
-    for r in lexicon.select("word", "tag", "freq").toLocalIterator():
-        emit.setdefault(r["word"], {})[index[r["tag"]]] = math.log(max(r["freq"], 1) / max(totals[r["tag"]], 1))
-    unknown = np.full(n, -1e9)
-    for t in OPEN_TAGS:
-        unknown[index[t]] = math.log(1e-6)
-    return HmmModel(tags, start, trans, emit, unknown)
-
-
-def _emissions(model: HmmModel, token: str) -> np.ndarray:
-    row = model.emit.get(token) or model.emit.get(token.lower())
-    if not row:
-        return model.unknown
-    out = np.full(len(model.tags), -1e9)
-    for i, v in row.items():
-        out[i] = v
-    return out
-
-
-def viterbi(model: HmmModel, tokens: list[str]) -> list[str]:
-    """The most likely tag sequence of one token sequence."""
-    if not tokens:
-        return []
-    score = model.start + _emissions(model, tokens[0])
-    back = []
-    for tok in tokens[1:]:
-        cand = score[:, None] + model.trans
-        best = cand.argmax(axis=0)
-        score = cand[best, np.arange(len(model.tags))] + _emissions(model, tok)
-        back.append(best)
-    path = [int(score.argmax())]
-    for best in reversed(back):
-        path.append(int(best[path[-1]]))
-    return [model.tags[i] for i in reversed(path)]
-
-
-def tag_in_context(responses: DataFrame, model: HmmModel) -> DataFrame:
-    """(response_id, pos, token, tag) for every word-count token, tagged in context."""
-    src = responses.select("response_id", text.word_tokens("response").alias("toks"))
-
-    def run(batches):
-        for batch in batches:
-            ids, poss, toks, tags = [], [], [], []
-            for rid, seq in zip(batch.column("response_id").to_pylist(), batch.column("toks").to_pylist()):
-                seq = seq or []
-                for i, (tok, tag) in enumerate(zip(seq, viterbi(model, seq))):
-                    ids.append(rid)
-                    poss.append(i)
-                    toks.append(tok)
-                    tags.append(tag)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.string()), pa.array(poss, pa.int32()), pa.array(toks, pa.string()),
-                 pa.array(tags, pa.string())], names=["response_id", "pos", "token", "tag"])
-
-    return src.mapInArrow(run, "response_id string, pos int, token string, tag string")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the tagger in the new folder ``path``."""
+        spark.createDataFrame(list(enumerate(self.tags)), "class int, tag string").write.parquet(f"{path}/tags")
+        self.model.save(f"{path}/model")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> Tagger:
+        """The tagger stored in ``path``."""
+        tags = spark.read.parquet(f"{path}/tags").orderBy("class").collect()
+        return Tagger(LogisticRegressionModel.load(f"{path}/model"), [r["tag"] for r in tags])
+
+
+def _described(tokens: Column, at: Column) -> Column:
+    """What the model sees of the token at ``at`` of a sentence."""
+    token, parts = F.get(tokens, at), []
+    for k in range(-REACH, REACH + 1):
+        lower = F.coalesce(F.lower(F.get(tokens, at + k)), F.lit("\n"))  # no token: the sentence begins or ends
+        parts.append(F.concat(F.lit(f"word{k}="), lower))
+        parts += [F.concat(F.lit(f"end{n}{k}="), F.right(lower, F.lit(n))) for n in (1, 2, 3)[: 3 - abs(k)]]
+        if k in (-1, 0):
+            after = F.coalesce(F.lower(F.get(tokens, at + k + 1)), F.lit("\n"))
+            parts.append(F.concat(F.lit(f"pair{k}="), lower, F.lit(" "), after))
+    shape = F.concat(F.lit("shape="), token.rlike(r"^\p{Lu}").cast("string"), (at == 0).cast("string"), token.rlike(r"\p{Nd}").cast("string"))
+    return F.array(*parts, shape)
+
+
+def _with_features(sentences: DataFrame, *keep: str) -> DataFrame:
+    """(keep, pos, token, features) of each token of ``sentences`` (keep, tokens)."""
+    rows = sentences.select(*keep, "tokens", F.posexplode("tokens").alias("pos", "token"))
+    rows = rows.select(*keep, "pos", "token", _described(F.col("tokens"), F.col("pos")).alias("described"))
+    return HashingTF(numFeatures=WIDTH, inputCol="described", outputCol="features", binary=True).transform(rows).drop("described")
+
+
+def _sentences(tagged: DataFrame) -> DataFrame:
+    """(sentence_id, tokens, tags, places) from rows (sentence_id, pos, token, tag), in order of ``pos``."""
+    words = F.sort_array(F.collect_list(F.struct("pos", "token", "tag"))).alias("words")
+    return tagged.groupBy("sentence_id").agg(words).select(
+        "sentence_id", F.col("words.token").alias("tokens"), F.col("words.tag").alias("tags"), F.col("words.pos").alias("places"))
+
+
+def train(tagged: DataFrame) -> Tagger:
+    """Learn from ``tagged`` (sentence_id, pos, token, tag). The order of its rows makes no difference."""
+    tags = [r["tag"] for r in tagged.select("tag").distinct().orderBy("tag").collect()]
+    rows = _with_features(_sentences(tagged), "sentence_id", "tags")
+    number = F.array_position(F.array(*map(F.lit, tags)), F.get("tags", F.col("pos"))) - 1
+    rows = materialize(rows.select("sentence_id", "pos", number.cast("double").alias("label"), "features")
+                       .repartition("sentence_id").sortWithinPartitions("sentence_id", "pos"), "tagger-rows")
+    fit = LogisticRegression(family="multinomial", maxIter=PASSES, regParam=PENALTY, standardization=False)
+    return Tagger(fit.fit(rows.cache()), tags)
+
+
+def _predicted(rows: DataFrame, tagger: Tagger) -> DataFrame:
+    found = tagger.model.setRawPredictionCol("").setProbabilityCol("").transform(rows)
+    return found.withColumn("predicted", F.get(F.array(*map(F.lit, tagger.tags)), F.col("prediction").cast("int")))
+
+
+def tag_sentences(tagged: DataFrame, tagger: Tagger) -> DataFrame:
+    """``tagged`` (sentence_id, pos, token, tag) with ``predicted``, found from the tokens alone."""
+    rows = _with_features(_sentences(tagged), "sentence_id", "tags", "places")
+    return _predicted(rows, tagger).select("sentence_id", F.get("places", F.col("pos")).alias("pos"), "token",
+                                           F.get("tags", F.col("pos")).alias("tag"), "predicted")
+
+
+def tag_in_context(responses: DataFrame, tagger: Tagger) -> DataFrame:
+    """(response_id, pos, token, tag) for every word-count token of the answers, tagged in context."""
+    rows = responses.select("response_id", text.word_tokens("response").alias("tokens"))
+    return _predicted(_with_features(rows, "response_id"), tagger).select("response_id", "pos", "token", F.col("predicted").alias("tag"))

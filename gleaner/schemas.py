@@ -51,6 +51,13 @@ WORD_TAGS = T.StructType([
     T.StructField("freq", T.LongType()),
 ])
 
+TAGGED_SENTENCES = T.StructType([
+    T.StructField("sentence_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("token", T.StringType()),
+    T.StructField("tag", T.StringType()),
+])
+
 STOP_WORDS = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("list_name", T.StringType()),
@@ -85,13 +92,23 @@ REJECTED_PROFILES = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+# One row for each name that a classifier was asked about, also if it didn't know it.
+NAME_REPLIES = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("asked_in", T.StringType()),
+    T.StructField("request", T.StringType()),
+    *NAME_GENDERS.fields[1:],
+])
+
 TABLES = {
     "profile_pages": PROFILE_PAGES,
     "recipient_versions": RECIPIENT_VERSIONS,
     "survey_responses": SURVEY_RESPONSES,
     "name_genders": NAME_GENDERS,
     "gender": NAME_GENDERS,
+    "name_replies": NAME_REPLIES,
     "word_tags": WORD_TAGS,
+    "tagged_sentences": TAGGED_SENTENCES,
     "stop_words": STOP_WORDS,
     "aggregate": AGGREGATE,
     "rejected_profiles": REJECTED_PROFILES,

@@ -1,4 +1,4 @@
-"""The contextual tagger: held-out accuracy and consistency with the lexicon."""
+"""The contextual tagger: held-out accuracy, repeatability, and tags for every answer token."""
 
 from pyspark.sql import functions as F
 
@@ -6,25 +6,27 @@ from gleaner import jobs
 from gleaner.operators import tagger
 
 
-def test_held_out_words_not_worse_than_majority_tag(spark, sf0001):
-    responses = jobs.table(spark, sf0001, "survey_responses")
-    lexicon = jobs.table(spark, sf0001, "word_tags")
-    single = lexicon.groupBy("word").agg(F.count(F.lit(1)).alias("k"), F.first("tag").alias("gold")).filter("k = 1")
-    held = single.filter(F.abs(F.xxhash64("word")) % 5 == 0).select("word", "gold")
-    model = tagger.train(responses, lexicon.join(held.select("word"), "word", "left_anti"))
-    tagged = tagger.tag_in_context(responses, model).join(held, F.col("token") == F.col("word"))
-    n, acc = tagged.agg(F.count(F.lit(1)), F.avg((F.col("tag") == F.col("gold")).cast("double"))).first()
-    majority = held.groupBy("gold").count().orderBy(F.desc("count"), "gold").first()["gold"]
-    base = tagged.agg(F.avg((F.col("gold") == majority).cast("double"))).first()[0]
-    assert n > 100
-    assert acc >= base - 0.01
+def test_unseen_sentences_are_tagged_better_than_by_the_commonest_tag(spark, sf001):
+    got = jobs.train_pos_tagger(spark, sf001).cache()
+    tagged = jobs.table(spark, sf001, "tagged_sentences")
+    seen = tagged.filter("sentence_id % 5 <> 0").groupBy(F.lower("token").alias("word"), "tag").count()
+    usual = seen.groupBy("word").agg(F.max_by("tag", "count").alias("usual"))
+    commonest = seen.groupBy("tag").agg(F.sum("count").alias("n")).orderBy(F.desc("n")).first()["tag"]
+    rows = got.join(usual, F.lower("token") == F.col("word"), "left")
+    n, wrong, plain = rows.agg(F.count("*"), F.count_if(F.col("predicted") != F.col("tag")),
+                               F.count_if(F.coalesce("usual", F.lit(commonest)) != F.col("tag"))).first()
+    assert n == tagged.filter("sentence_id % 5 = 0").count() and got.filter("predicted is null").isEmpty()
+    assert wrong <= 0.1 * n and wrong <= 0.5 * plain
 
 
-def test_single_tag_words_keep_their_tag_and_every_token_is_tagged(spark, sf0001):
+def test_training_again_on_shuffled_rows_gives_the_same_tags(spark, sf0001):
+    tagged = jobs.table(spark, sf0001, "tagged_sentences").filter("sentence_id < 200")
+    one, two = (tagger.tag_sentences(tagged, tagger.train(rows)).orderBy("sentence_id", "pos").collect()
+                for rows in (tagged, tagged.orderBy(F.desc("token")).repartition(3)))
+    assert one == two
+
+
+def test_every_answer_token_is_tagged(spark, sf0001):
     out = jobs.pos_tag_statistical(spark, sf0001)
-    lexicon = jobs.table(spark, sf0001, "word_tags")
-    single = lexicon.groupBy("word").agg(F.count(F.lit(1)).alias("k"), F.first("tag").alias("lex")).filter("k = 1")
-    joined = out.join(single, out.token == single.word)
-    assert joined.filter(F.col("tag") != F.col("lex")).count() == 0
     assert out.filter(F.col("tag").isNull()).count() == 0
     assert out.count() == jobs.tokenize(spark, sf0001).count()
