@@ -555,6 +555,39 @@ def keyword_search_responses(spark: SparkSession, folder: str, word: str = "cow"
                                               table(spark, folder, "survey_responses"), word)
 
 
+def reconcile_surveys_with_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored surveys against those on the recipients' latest pages: missing on a side, same or changed."""
+    return analytics.reconcile_surveys_with_pages(table(spark, folder, "profile_pages"), table(spark, folder, "survey_responses"))
+
+
+def distinctive_words_by_campaign(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """The words that each campaign's recipients use unusually often."""
+    return analytics.distinctive_words_by_campaign(
+        table(spark, folder, "recipient_versions"), table(spark, folder, "survey_responses"), stop_words_of(spark, folder), top)
+
+
+def planned_vs_spent(spark: SparkSession, folder: str) -> DataFrame:
+    """What recipients planned to do with the payments against what they spent them on, by noun."""
+    return analytics.planned_vs_spent(table(spark, folder, "survey_responses"), table(spark, folder, "word_tags"),
+                                      stop_words_of(spark, folder))
+
+
+def selection_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many answers and respondents stand behind each simple dashboard selection."""
+    return analytics.selection_sizes(explore.cap_amount(response_facts(spark, folder)))
+
+
+def response_topics(spark: SparkSession, folder: str, topics: int = 8) -> DataFrame:
+    """Each answer's main topic with its leading words, and the shares of all topics in the answer."""
+    from gleaner.operators import topics as topic_models
+
+    responses, stops = table(spark, folder, "survey_responses"), stop_words_of(spark, folder)
+    found = topic_models.find_topics(responses, stops, topics)
+    rows = topic_models.topic_shares(responses.select("response_id", "recipient_id", "payment", "response"), stops, found)
+    return rows.join(F.broadcast(found.described()), "topic", "left").select(
+        "response_id", "recipient_id", "payment", "topic", "top_words", "shares")
+
+
 def page_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per snapshot month: fetch successes, failures, empty and not-found pages, repeats, late rows."""
     return analytics.page_fetch_health(table(spark, folder, "profile_pages"))
@@ -725,6 +758,20 @@ def result_snapshot_word_counts(spark: SparkSession, folder: str, month: str = D
     return rows.select("month", "filter_key", "word_class", "word", "n", "rank")
 
 
+def result_snapshot_cloud(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
+                          selection: explore.Selection | None = None, max_words: int = 200) -> DataFrame:
+    """explore_cloud stored once per month and setting and served from the copy."""
+    from gleaner.plans import snapshot
+    from gleaner.session import checkpoint_root
+
+    selection = selection or explore.Selection()
+    settings = {**selection.as_dict(), "mode": "cloud", "max_words": max_words, "data": folder.rstrip("/")}
+    root = f"{checkpoint_root(spark)}/gleaner-results/cloud"
+    rows, _ = snapshot.cached_result(spark, root, month, snapshot.filter_key(month, settings),
+                                     lambda: explore_cloud(spark, folder, selection, max_words))
+    return rows.select("month", "term", "n", "weight")
+
+
 def name_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Classifier request bodies of at most 100 distinct names."""
     from gleaner.operators import names
@@ -744,6 +791,18 @@ def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return streams.current_word_counts(spark, f"{work}/state")
 
 
+def stream_response_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment of the answers per campaign and payment, over survey_responses read as a file stream."""
+    from gleaner.session import fresh_folder
+    from gleaner.streaming import jobs as streams
+
+    work = fresh_folder(spark, "sentiment")
+    query = streams.sentiment_stream(spark, folder, compacted_recipients(spark, folder), f"{work}/state", f"{work}/checkpoint",
+                                     glob="survey_responses.parquet")
+    query.awaitTermination()
+    return streams.current_sentiment(spark, f"{work}/state")
+
+
 def stream_ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
     """New survey answers extracted from profile_pages read as a file stream."""
     from gleaner.streaming import jobs as streams

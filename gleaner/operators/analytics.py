@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gleaner.functions import pages as page_fns
 from gleaner.functions import surveys, text
 from gleaner.operators import aggregate, extract, incremental, words
+from gleaner.session import materialize
 
 RESPONSE_COLUMNS = extract.RESPONSE_COLUMNS
 
@@ -271,3 +272,88 @@ def approx_heavy_words(responses: DataFrame, support: float = 0.001, tracked: in
     top = words.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(word, {int(2 / least)}, {tracked})").alias("top"))
     return top.select("total", F.inline("top").alias("word", "approx_n")).filter(
         F.col("approx_n") >= F.col("total") * F.lit(least)).select("word", F.col("approx_n").cast("bigint").alias("approx_n"))
+
+
+def reconcile_surveys_with_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Surveys stored and surveys on each recipient's latest page, compared by their distinct answers.
+
+    One row per survey found on either side, with ``status`` 'not_stored', 'not_on_page', 'same'
+    or 'changed' and the number of distinct question/answer pairs on each side. Recipients
+    without a usable page are left out. White space around a text makes no difference.
+    """
+    parsed = extract.parse_profiles(latest_page_per_recipient(pages), ["recipient_id"])
+    q, a = F.col("questions"), F.col("answers")
+    pair = lambda question, answer: F.struct(question.alias("question"), answer.alias("response"))
+    paired = F.transform(F.slice(F.arrays_zip(q, a), 1, F.least(F.size(q), F.size(a))), lambda p: pair(p["questions"], p["answers"]))
+    shown = extract.survey_rows(parsed, ["recipient_id"]).select("recipient_id", "payment", F.array_distinct(paired).alias("shown"))
+    shown = shown.filter("payment is not null and size(shown) > 0")
+    outside = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+    trimmed = lambda c: F.regexp_replace(c, outside, "")
+    stored = (responses.join(parsed.select("recipient_id"), "recipient_id", "left_semi").groupBy("recipient_id", "payment")
+              .agg(F.collect_set(pair(trimmed("question"), trimmed("response"))).alias("stored")))
+    both = shown.join(stored, ["recipient_id", "payment"], "full")
+    same = (F.size("shown") == F.size("stored")) & (F.size(F.array_except("shown", "stored")) == 0)
+    status = (F.when(F.col("stored").isNull(), "not_stored").when(F.col("shown").isNull(), "not_on_page")
+              .when(same, "same").otherwise("changed"))
+    count = lambda c: F.coalesce(F.size(F.coalesce(c, F.array())), F.lit(0)).cast("bigint")
+    return both.select("recipient_id", "payment", status.alias("status"), count("shown").alias("n_on_page"), count("stored").alias("n_stored"))
+
+
+def distinctive_words_by_campaign(versions: DataFrame, responses: DataFrame, stop_words: Sequence[str], top: int = 20) -> DataFrame:
+    """The ``top`` words of each campaign that its recipients use unusually often, by log-likelihood.
+
+    Words are lower-cased word-cloud tokens without stop words. A word's count in the campaign is
+    compared with what its share in all campaigns would give. All counts come from one table of
+    words per campaign.
+    """
+    tokens = responses.select("recipient_id", F.explode(text.cloud_tokens("response")).alias("token"))
+    tokens = tokens.groupBy("recipient_id", F.lower("token").alias("word")).agg(F.count("*").alias("n"))
+    counts = (tokens.filter(~F.col("word").isin([w.lower() for w in stop_words])).join(latest_columns(versions, "campaign"), "recipient_id")
+              .groupBy("campaign", "word").agg(F.sum("n").alias("n")))
+    counts = materialize(counts, "campaign-words")
+    own = counts.groupBy("campaign").agg(F.sum("n").alias("own"))
+    every = counts.groupBy("word").agg(F.sum("n").alias("uses"))
+    total = own.agg(F.sum("own").alias("total")).scalar()
+    rows = counts.join(own, "campaign").join(every, "word").withColumn("total", total)
+    rest, others = F.col("uses") - F.col("n"), F.col("total") - F.col("own")
+    expected, elsewhere = F.col("own") * F.col("uses") / F.col("total"), others * F.col("uses") / F.col("total")
+    part = lambda n, e: F.when(n > 0, n * F.log(n / e)).otherwise(0.0)
+    rows = rows.filter(F.col("n") > expected).withColumn("score", 2 * (part(F.col("n"), expected) + part(rest, elsewhere)))
+    best = Window.partitionBy("campaign").orderBy(F.desc("score"), "word")
+    ranked = rows.withColumn("rank", F.row_number().over(best).cast("bigint")).filter(F.col("rank") <= top)
+    return ranked.select("campaign", "word", "n", (F.col("n") / F.col("own")).alias("share"), "score", "rank")
+
+
+PLAN_QUESTION = "What do you plan to do with the payments?"
+SPENDING_QUESTION = "What did you spend this payment on?"
+
+
+def planned_vs_spent(responses: DataFrame, word_tags: DataFrame, stop_words: Sequence[str], plan: str = PLAN_QUESTION,
+                     spending: str = SPENDING_QUESTION) -> DataFrame:
+    """Which nouns recipients use in their plans, in what they spent payments on, and in both.
+
+    Only recipients who answered both questions count, each of them once for a noun. ``kept`` is
+    the share of those who planned something and later spoke of it again.
+    """
+    asked = F.lower(F.trim("question"))
+    kind = (F.when((asked == plan.strip().lower()) & (F.col("payment") == 0), "planned")
+            .when((asked == spending.strip().lower()) & (F.col("payment") > 0), "spent"))
+    rows = responses.select("recipient_id", kind.alias("kind"), "response").filter("kind is not null")
+    both = rows.groupBy("recipient_id").agg(F.count_distinct("kind").alias("kinds")).filter("kinds = 2").select("recipient_id")
+    said = rows.join(both, "recipient_id").select("recipient_id", "kind", F.explode(text.word_tokens("response")).alias("token")).distinct()
+    nouns = words.tag_words(said.filter(~F.col("token").isin(list(stop_words))), word_tags).filter(text.word_class("tag") == "noun")
+    uses = nouns.groupBy(F.lower("token").alias("word"), "recipient_id").agg(
+        F.bool_or(F.col("kind") == "planned").alias("planned"), F.bool_or(F.col("kind") == "spent").alias("spent"))
+    out = uses.groupBy("word").agg(F.count_if("planned").alias("n_planned"), F.count_if("spent").alias("n_spent"),
+                                   F.count_if(F.col("planned") & F.col("spent")).alias("n_both"))
+    return out.withColumn("kept", F.when(F.col("n_planned") > 0, F.col("n_both") / F.col("n_planned")))
+
+
+def selection_sizes(facts: DataFrame) -> DataFrame:
+    """Answers and respondents behind each choice of one gender, question and campaign, or all of them (NULL).
+
+    Answers are counted per recipient first, so that the eight groupings see a row per recipient and question.
+    """
+    per = facts.groupBy("gender", "question", "campaign", "recipient_id").agg(F.count("*").alias("n"))
+    return per.cube("gender", "question", "campaign").agg(
+        F.sum("n").alias("n_responses"), F.count_distinct("recipient_id").alias("n_respondents"))

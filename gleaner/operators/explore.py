@@ -70,8 +70,8 @@ class Selection:
 
     def as_dict(self) -> dict:
         return {
-            "genders": sorted(self.genders), "questions": sorted(self.questions),
-            "campaigns": sorted(self.campaigns), "min_amount": self.min_amount,
+            "genders": sorted(set(self.genders)), "questions": sorted(set(self.questions)),
+            "campaigns": sorted(set(self.campaigns)), "min_amount": self.min_amount,
             "max_amount": self.max_amount, "cap": self.cap,
         }
 

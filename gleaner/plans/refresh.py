@@ -330,110 +330,6 @@ def _finish(store: TableStore, service: names.Service, stops: list[str], refresh
     return store.read(AGGREGATE)
 
 
-def merge_recipient_details(store: TableStore, pages: DataFrame, month: str) -> DataFrame:
-    """Upsert the month's extracted versions into the compacted recipient table."""
-    ext = incremental.extraction(pages, store.read(RECIPIENTS), store.read(RESPONSES), month)
-    merged = incremental.latest_versions(store.read(RECIPIENTS).unionByName(incremental.changed_details(ext)))
-    store.replace(RECIPIENTS, merged)
-    return store.read(RECIPIENTS)
-
-
-def full_reload_responses(store: TableStore, pages: DataFrame, month: str) -> DataFrame:
-    """Re-extract every survey of the month and replace those surveys' rows.
-
-    Existing rows of other surveys stay, with their repeats; a survey that
-    vanished from its page keeps its old rows.  Replacing is staged, and a
-    second run gives the same table.
-    """
-    ext = _everything(store, pages, month)
-    fresh = materialize(incremental.new_responses(ext), "reloaded")
-    store.replace(RESPONSES, _with_surveys_replaced(store.read(RESPONSES), fresh))
-    return store.read(RESPONSES)
-
-
-def _everything(store: TableStore, pages: DataFrame, month: str) -> DataFrame:
-    """The month's extraction with completed recipients and loaded surveys read again."""
-    return incremental.extraction(pages, _read_or_empty(store, RECIPIENTS), _read_or_empty(store, RESPONSES), month,
-                                  skip_completed=False, skip_loaded=False)
-
-
-def _with_surveys_replaced(responses: DataFrame, fresh: DataFrame) -> DataFrame:
-    """``responses`` with the surveys that ``fresh`` holds taken from there."""
-    keys = fresh.select("recipient_id", "payment").distinct()
-    kept = responses.join(keys, ["recipient_id", "payment"], "left_anti")
-    return kept.unionByName(conform(fresh, schemas.SURVEY_RESPONSES))
-
-
-def reload_refresh(store: TableStore, pages: DataFrame, service: names.Service, stop_words: Iterable[str], month: str,
-                   start: int | None = None, end: int | None = None, only_update: bool = False,
-                   refresh_gender: bool = True, dry_run: bool = False, known: DataFrame | None = None) -> DataFrame:
-    """Refresh all tables from the month's pages of recipients from ``start`` up to ``end``.
-
-    With ``only_update`` only what is new is loaded, as in ``monthly_refresh``. Without it every
-    page is read again: its surveys replace the stored ones and its recipient gets a version, so
-    that corrected extraction reaches stored data. Rows of other recipients, and of surveys
-    without a valid page, stay. Rejected pages are set aside with their reason. Each step can be
-    repeated, so a stopped run is completed by running it again. Without ``refresh_gender`` no
-    name is sent to ``service``, and the stored genders are used, or ``known`` if there are none.
-    Returns the aggregate rows; ``dry_run`` computes them and changes no table.
-    """
-    if start is not None:
-        pages = pages.filter(F.col("recipient_id") >= start)
-    if end is not None:
-        pages = pages.filter(F.col("recipient_id") < end)
-    stops = sorted(set(stop_words))
-    if only_update:
-        if dry_run:
-            return _aggregate_of(store, *dry_run_tables(store, pages, month), service, stops, refresh_gender, known)
-        ensure_tables(store)
-        ingest_month(store, pages, month)
-        return _finish(store, service, stops, refresh_gender, known)
-    ext = materialize(_everything(store, pages, month), "reload-extraction")
-    fresh, details = incremental.new_responses(ext), incremental.all_details(ext)
-    if dry_run:
-        responses = _with_surveys_replaced(_read_or_empty(store, RESPONSES), fresh)
-        versions = _read_or_empty(store, RECIPIENTS).unionByName(details)
-        return _aggregate_of(store, responses, versions, service, stops, refresh_gender, known)
-    ensure_tables(store)
-    unit = f"reload-{month}-{start}-{end}-{arrivals(pages, month)}"
-    store.replace(RESPONSES, _with_surveys_replaced(store.read(RESPONSES), fresh))
-    store.append(RECIPIENTS, details, unit)
-    store.append(REJECTED, incremental.rejected_profiles(ext), unit)
-    return _finish(store, service, stops, refresh_gender, known)
-
-
-def classify_names(found: DataFrame, service: names.Service) -> DataFrame:
-    """Gender rows of ``found`` (name): each distinct name is sent once, at most 100 in a request."""
-    replies = materialize(service(materialize(names.name_payloads(names.distinct_names(found)), "name-requests")), "name-replies")
-    return names.read_replies(replies).drop("batch")
-
-
-def _aggregate_of(store: TableStore, responses: DataFrame, versions: DataFrame, service: names.Service, stops: list[str],
-                  refresh_gender: bool, known: DataFrame | None) -> DataFrame:
-    """The aggregate that these tables would give; nothing is written to the store."""
-    latest = incremental.latest_versions(versions)
-    genders = classify_names(latest, service) if refresh_gender else _stored_genders(store, known)
-    return aggregate.aggregate_responses(aggregate.response_facts(latest, genders, responses), stops)
-
-
-def _finish(store: TableStore, service: names.Service, stops: list[str], refresh_gender: bool) -> DataFrame:
-    """Compact recipients, classify their names unless switched off, and rebuild the aggregate."""
-    compact_recipients(store)
-    if refresh_gender:
-        refresh_name_genders(store, lambda found: classify_names(found, service))
-    rebuild_aggregate(store, _read_or_empty(store, GENDER), stops)
-    return store.read(AGGREGATE)
-
-
-def _refresh(store: TableStore, pages: DataFrame, service: names.Service, stops: list[str], month: str,
-             refresh_gender: bool, dry_run: bool) -> DataFrame:
-    if dry_run:
-        return _aggregate_of(store, *dry_run_tables(store, pages, month), service, stops, refresh_gender)
-    ensure_tables(store)
-    ingest_month(store, pages, month)
-    return _finish(store, service, stops, refresh_gender)
-
-
 def ingest_in_batches(spark: SparkSession, store: TableStore, pages: DataFrame, month: str, start: int, end: int,
                       step: int, batch_size: int = 100, stop_after: int | None = None) -> DataFrame:
     """Ingest the frontier's ids batch by batch, resuming at the first uncommitted batch.

@@ -15,7 +15,7 @@ from gleaner import schemas
 from gleaner.functions import text
 from gleaner.operators import words
 from gleaner.plans import refresh
-from gleaner.tables import TableStore
+from gleaner.tables import _FS, TableStore
 
 
 def _source(spark: SparkSession, path: str, schema, glob: str | None, max_files: int | None) -> DataFrame:
@@ -59,6 +59,46 @@ def current_word_counts(spark: SparkSession, state_path: str) -> DataFrame:
     return ranked.select("word_class", "word", "n", "rank")
 
 
+POSITIVE = ("good", "happy", "grateful", "able", "better", "easier", "happier", "healthier", "best", "happiest", "improved", "thank", "hope")
+NEGATIVE = ("poor", "sick", "hard", "difficult", "harder", "hardest", "hardship", "struggling", "debt", "debts", "worry")
+
+
+def sentiment_stream(spark: SparkSession, source: str, recipients: DataFrame, state_path: str, checkpoint: str,
+                     glob: str | None = None, max_files: int | None = None, positive=POSITIVE, negative=NEGATIVE):
+    """Start the running sentiment of survey answers per campaign and payment; returns the StreamingQuery.
+
+    An answer scores its positive words minus its negative ones. ``recipients`` (recipient_id,
+    campaign) has one row per recipient; answers of others have no campaign. State is five whole
+    numbers per group, so any order and number of arrivals gives the same figures. Each
+    micro-batch writes all groups under ``epoch=<id>``, and :func:`current_sentiment` reads the
+    newest; a replayed epoch replaces its own rows.
+    """
+    tokens = F.transform(text.word_tokens("response"), F.lower)
+    count = lambda words: F.size(F.filter(tokens, lambda t: t.isin(list(words))))
+    answers = _source(spark, source, schemas.SURVEY_RESPONSES, glob, max_files).select(
+        "recipient_id", "payment", (count(positive) - count(negative)).alias("score"))
+    totals = answers.join(recipients.select("recipient_id", "campaign"), "recipient_id", "left").groupBy("campaign", "payment").agg(
+        F.count_if(F.col("score") > 0).alias("n_positive"), F.count_if(F.col("score") == 0).alias("n_neutral"),
+        F.count_if(F.col("score") < 0).alias("n_negative"), F.sum("score").alias("total"), F.count("score").alias("n"))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{state_path}/epoch={epoch}")
+
+    return (totals.writeStream.outputMode("complete").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def current_sentiment(spark: SparkSession, state_path: str) -> DataFrame:
+    """The newest sentiment figures of every group."""
+    epochs = [int(n.split("=")[1]) for n in _FS(spark).list_names(state_path) if n.startswith("epoch=")]
+    newest = max((e for e in epochs if _FS(spark).exists(f"{state_path}/epoch={e}/_SUCCESS")), default=None)
+    if newest is None:
+        return spark.createDataFrame(
+            [], "campaign string, payment long, n_positive long, n_neutral long, n_negative long, mean_score double")
+    return spark.read.parquet(f"{state_path}/epoch={newest}").select(
+        "campaign", "payment", "n_positive", "n_neutral", "n_negative", (F.col("total") / F.col("n")).alias("mean_score"))
+
+
 def page_ingest_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                        glob: str | None = None, max_files: int | None = None):
     """Start the page-ingestion stream; returns the StreamingQuery.

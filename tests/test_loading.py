@@ -45,16 +45,19 @@ def test_each_name_is_asked_about_once_also_after_a_stop(spark, monkeypatch):
             asked.append([p["firstName"] for p in json.loads(row["payload"])["personalNames"]])
         return answer(payloads)
 
-    people = lambda n: spark.createDataFrame([(f"N{i}",) for i in range(n)] * 2, "name string")
+    def people(n, month):
+        return spark.createDataFrame([(f"N{i}", month) for i in range(n)] * 2 + [(None, month)], "name string, month string")
+
     store = _store(spark)
-    assert naming.ask_new_names(store, people(250), "202601", service, stop_after=2) == 2
-    assert naming.ask_new_names(store, people(250), "202601", service) == 1
-    assert naming.ask_new_names(store, people(250), "202602", service) == 0
-    assert naming.ask_new_names(store, people(251), "202603", service) == 1
+    assert naming.ask_new_names(store, people(250, "202601"), service, stop_after=2) == 2
+    assert naming.ask_new_names(store, people(250, "202601"), service) == 1
+    assert naming.ask_new_names(store, people(250, "202602"), service) == 0
+    both = people(250, "202602").union(people(252, "202604")).union(people(251, "202603"))
+    assert naming.ask_new_names(store, both, service) == 2  # a request for each month
     sent = [n for request in asked for n in request]
-    assert sorted(sent) == sorted(f"N{i}" for i in range(251)) and max(map(len, asked)) <= 100
+    assert sorted(sent) == sorted(f"N{i}" for i in range(252)) and max(map(len, asked)) <= 100
     log = {r["name"]: (r["asked_in"], r["score"]) for r in store.read(naming.LOG).collect()}
-    assert len(log) == 251 and log["N250"] == ("202603", 5.0) and log["N1"] == ("202601", None)
+    assert len(log) == 252 and log["N250"] == ("202603", 5.0) and log["N1"] == ("202601", None) and log["N251"][0] == "202604"
 
 
 def test_stopped_download_requests_only_missing_pages(spark):
