@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -71,10 +72,40 @@ def materialize(df, label: str):
     intermediate result.
     """
     path = fresh_folder(df.sparkSession, label)
+    if _INTERMEDIATE:
+        _INTERMEDIATE[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+_INTERMEDIATE: list[list[str]] = []
+
+
+@contextmanager
+def intermediates(spark: SparkSession):
+    """Delete the tables that are materialised inside when the block ends.
+
+    Gives a function like ``materialize`` for the results that are to outlast the block.
+    """
+    from gleaner.tables import _FS
+
+    made: list[str] = []
+    outer = _INTERMEDIATE[-1] if _INTERMEDIATE else []
+
+    def keep(df, label: str):
+        kept = materialize(df, label)
+        outer.append(made.pop())
+        return kept
+
+    _INTERMEDIATE.append(made)
+    try:
+        yield keep
+    finally:
+        _INTERMEDIATE.pop()
+        for path in made:
+            _FS(spark).delete(path)
+
+
 def spread(df, *keys: str):
     """Hash-partition ``df`` by ``keys`` when its scan would leave cores idle.
 
@@ -106,5 +137,5 @@ def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "fresh_folder", "materialize", "spread", "local_path",
+__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "fresh_folder", "intermediates", "materialize", "spread", "local_path",
            "is_local_fs"]
