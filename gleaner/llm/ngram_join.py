@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.llm.components import connected_components
-from gleaner.llm.tokens import Words, distinct, mix, pieces, shingles
-from gleaner.session import materialize
+from gleaner.llm.tokens import distinct, mix, pieces, shingles, words_of
+from gleaner.session import intermediates, materialize
 from gleaner.workers import ship
 
 #: Nodes in a group, and nodes compared with a group in one task.
@@ -40,21 +40,43 @@ SHARED = 8
 FILTER_BITS = 1 << 24
 
 
+def pack(hashes: np.ndarray) -> bytes:
+    """Sorted hashes by their upper six bytes, which tell shingles apart as well as comparisons of two sets need."""
+    return (hashes >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack(raw: bytes) -> np.ndarray:
+    """The hashes of one or several packed sets."""
+    out = np.zeros((len(raw) // 6, 8), dtype=np.uint8)
+    out[:, :6] = np.frombuffer(raw, dtype=np.uint8).reshape(-1, 6)
+    return out.view(np.uint64)[:, 0]
+
+
+def _sets(texts: list[bytes | None], size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text's number of words and its sorted distinct shingles."""
+    for words, ends in words_of(texts):
+        every, start = shingles(words, size), 0
+        for end in ends.tolist():
+            own = every[start : end - size + 1] if end - start >= size else shingles(words[start:end], size)
+            yield end - start, distinct(own)
+            start = end
+
+
 def shingle_sets(docs: DataFrame, size: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, node, tokens) per row: the set's size, its hash and its sorted hashes.
+    """(doc_id, n_words, n_shingles, node, tokens) per row: the set's size, its hash and its packed hashes.
 
     A null or blank text has an empty set and no node.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            sets = [distinct(shingles(Words(x).hash, size)) for x in batch.column("text").to_pylist()]
+            n_words, sets = zip(*_sets(batch.column("text").to_pylist(), size), strict=True)
             nodes = [int(mix(s * np.uint64(3)).sum(dtype=np.uint64).astype(np.int64)) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "n_shingles", "node", "tokens"])
+                [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(map(pack, sets), pa.binary())], ["doc_id", "n_words", "n_shingles", "node", "tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(build, "doc_id long, n_shingles long, node long, tokens binary")
+    return rows.mapInArrow(build, "doc_id long, n_words long, n_shingles long, node long, tokens binary")
 
 
 def frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +86,8 @@ def frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 4000):
-            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), dtype=np.int64)
-            values, counts = np.unique(tokens, return_counts=True)
+            tokens = unpack(b"".join(batch.column("tokens").to_pylist()))
+            values, counts = np.unique(tokens.view(np.int64), return_counts=True)
             often = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(values[often]), pa.array(counts[often].astype(np.int64))],
                                              ["token", "n"])
@@ -87,7 +109,7 @@ def rare_shingles(sets: DataFrame, percent: int, ranked: tuple[np.ndarray, np.nd
         for batch in pieces(batches):
             picked, nodes, needs = [], [], []
             for node, raw in zip(batch.column("node").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
-                tokens = np.frombuffer(raw, dtype=np.uint64)
+                tokens = unpack(raw)
                 rank = np.zeros(len(tokens), dtype=np.int64)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
@@ -134,7 +156,7 @@ def _compare(percent: int):
         found: list[tuple[int, int]] = []
         if len(members) and len(queries):
             nodes, roots = members.column("node").to_pylist(), members.column("root").to_numpy()
-            sets = [np.frombuffer(x, dtype=np.uint64) for x in members.column("tokens").to_pylist()]
+            sets = [unpack(x) for x in members.column("tokens").to_pylist()]
             sizes, every = np.array([len(s) for s in sets]), np.concatenate(sets)
             starts, union = np.cumsum(sizes) - sizes, distinct(every)
             joined: dict[int, int] = {}
@@ -145,7 +167,7 @@ def _compare(percent: int):
                 return root
 
             for node, root, raw in zip(*(queries.column(c).to_pylist() for c in ("node", "root", "tokens")), strict=True):
-                tokens = np.frombuffer(raw, dtype=np.uint64)
+                tokens = unpack(raw)
                 if 100 * overlap(tokens, union).sum() < percent * len(tokens):
                     continue
                 shared = np.add.reduceat(overlap(every, tokens), starts, dtype=np.int64)
@@ -175,16 +197,8 @@ def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFr
             .applyInArrow(_compare(percent), "a long, b long"))
 
 
-def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
-
-    Two documents link when their sets of ``size``-word shingles have a Jaccard similarity of
-    ``percent`` / 100 or more; ``component_id`` is the least doc_id that a document reaches by
-    links, itself included. Null, empty and blank texts have no shingles and link with nothing;
-    texts with fewer words have one shingle of all their words. Repeated rows come back as often
-    as they came. An empty table gives no rows; other columns are ignored.
-    """
-    sets = materialize(shingle_sets(docs, size), "shingles")
+def _shared(sets: DataFrame, percent: int) -> DataFrame:
+    """(token, node, need, n, weight): the rare shingles of nodes that share enough of them, ``n`` nodes each."""
     rare = rare_shingles(sets, percent, frequent_shingles(sets))
     same = Window.partitionBy("token")
     rare = (rare.withColumn("least", F.min("node").over(same)).withColumn("most", F.max("node").over(same))
@@ -196,7 +210,21 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     lists = rare.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
                                       F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).filter("n > 1")
     lists = lists.groupBy("n", "x", "y").agg(F.min("token").alias("token"), F.count("*").alias("weight"))
-    rare = materialize(rare.join(lists.select("token", "n", "weight"), "token"), "lists")
+    return rare.join(lists.select("token", "n", "weight"), "token")
+
+
+def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
+    """(doc_id, n_shingles, component_id, n_words) for each row of ``docs`` (doc_id, text).
+
+    Two documents link when their sets of ``size``-word shingles have a Jaccard similarity of
+    ``percent`` / 100 or more; ``component_id`` is the least doc_id that a document reaches by
+    links, itself included. Null, empty and blank texts have no shingles and link with nothing;
+    texts with fewer words have one shingle of all their words. Repeated rows come back as often
+    as they came. An empty table gives no rows; other columns are ignored.
+    """
+    sets = materialize(shingle_sets(docs, size), "shingles")
+    with intermediates(docs.sparkSession) as keep:
+        rare = keep(_shared(sets, percent), "lists")
 
     groups = rare.groupBy("node").agg(F.max_by("token", F.struct("n", "token")).alias("grp"))
     sizes = groups.groupBy("grp").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"), F.min("node").alias("first"),
@@ -224,17 +252,18 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     more = materialize(_open_groups(members.join(some, "node"), queries.join(some, "node"), percent), "links")
 
     final = connected_components(links.union(more))
-    found = (sets.select("doc_id", "n_shingles", "node").join(final, "node", "left")
+    found = (sets.select("doc_id", "n_shingles", "node", "n_words").join(final, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
     least = found.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (found.join(least, "root", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "n_words"))
 
 
 def keep_one(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """``docs`` without the documents that ``similar_groups`` puts behind another: of each group the
     least doc_id stays, with all its columns. Texts without words stay, as they resemble nothing."""
-    others = materialize(similar_groups(docs, percent, size).filter("doc_id <> component_id").select("doc_id"), "duplicates")
+    with intermediates(docs.sparkSession) as keep:
+        others = keep(similar_groups(docs, percent, size).filter("doc_id <> component_id").select("doc_id"), "duplicates")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.llm import byte_pairs, decontaminate, katz, language_id, layouts, ngram_join, outliers, packing, page_content, phrases, ranked_search, suffix_dedup
+from gleaner.session import intermediates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,11 +38,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document goes in training sequences of 2,048 tokens, near duplicates always in different ones."""
     docs = _table(spark, folder, "documents")
-    groups = (ngram_join.similar_groups(docs).filter("n_shingles > 0").groupBy("doc_id")
-              .agg(F.xxhash64(F.min("component_id")).alias("near")))
-    # Texts without words are in no group; they are copies if they are equal.
-    rows = docs.select("doc_id", "source", F.xxhash64("text").alias("same"), packing.word_tokens(F.col("text")).alias("n_tokens"))
-    return packing.pack(rows.join(groups, "doc_id", "left"), tokens=F.col("n_tokens"), cluster=F.coalesce("near", "same"))
+    with intermediates(spark) as keep:
+        groups = keep(ngram_join.similar_groups(docs).groupBy("doc_id").agg(F.min("component_id").alias("near"), F.max("n_words").alias("n_words")), "groups")
+    rows = docs.select("doc_id", "source").join(groups, "doc_id")
+    # Texts without words are in no group; they count as copies of each other.
+    cluster = F.when(F.col("n_words") > 0, F.xxhash64("near"))
+    return packing.pack(rows, tokens=F.col("n_words") + 1, cluster=cluster)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

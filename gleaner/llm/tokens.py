@@ -62,6 +62,21 @@ class Words:
         return len(self.start)
 
 
+def words_of(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of some of the texts in a row, and where each text's words end among them.
+
+    Texts are hashed together as long as their arrays stay in the processor's cache.
+    """
+    some, size = [], 0
+    for k, text in enumerate(texts):
+        some.append(text or b"")
+        size += len(some[-1]) + 1
+        if size > 1 << 18 or k == len(texts) - 1:
+            words = Words(b"\n".join(some))
+            yield words.hash, np.searchsorted(words.start, np.cumsum([len(x) + 1 for x in some]))
+            some, size = [], 0
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """A hash for each window of ``size`` words, in text order; one for all words if fewer."""
     if not len(words):

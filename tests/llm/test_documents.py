@@ -172,7 +172,7 @@ def test_empty_tables_give_no_rows(spark):
 
 
 def test_alike_texts_of_one_group_get_fewer_links_than_texts():
-    sets = [np.delete(np.arange(100, dtype=np.uint64), i).tobytes() for i in range(60)]
+    sets = [ngram_join.pack(np.delete(np.arange(100, dtype=np.uint64) << np.uint64(16), i)) for i in range(60)]
     rows = lambda ids: pa.table({"node": ids, "root": ids, "tokens": [sets[i] for i in ids]})
     links = ngram_join._compare(80)(rows(list(range(30))), rows(list(range(60)))).to_pylist()
     assert len(links) == 59
