@@ -68,6 +68,10 @@ def text_statistics(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], STATISTICS)
 
 
+# Spark may move a filter on a result below other uses of it, and then measures each text twice; not so here.
+text_statistics = text_statistics.asNondeterministic()
+
+
 def with_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` (text, lang, source, ...) as (row, stats, failed, vector, grp): what the rules look at."""
     share = lambda c: F.log1p(100 * F.col(f"stats.{c}") / F.greatest("stats.n_words", F.lit(1)))
