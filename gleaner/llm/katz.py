@@ -1,14 +1,15 @@
 """Scores of whole texts under a Katz backoff model of word pairs, learned from a corpus.
 
-A token's probability comes from the pair of it and the token before, if the model holds that
-pair, else from the token alone times the backoff weight of the token before. Counts up to five
-are discounted by Good-Turing; weights are computed from what is left, so that probabilities
+A token's probability comes from the pair of it and the token before, if the training texts hold
+that pair, else from the token alone times the backoff weight of the token before. Counts up to
+five are discounted by Good-Turing; weights are computed from what is left, so that probabilities
 sum to one after every token, over the vocabulary, the end of a text and one event for all
 unknown words.
 
-Counts of all words are kept in a table. Pairs are held from one in ``SHARE`` tokens on, as are
-the words that are looked up where they stand; there can be no more than ``SHARE`` of either.
-Rarer words are looked up by a join.
+All words, all pairs and all backoff weights are kept in tables, whatever their number, and texts
+are scored by joins with them. Words and pairs that make up one in ``SHARE`` tokens or more are
+also held in memory, where the same counts are looked up without a join; there can be no more
+than ``SHARE`` of either, and no join has to bring all places of a frequent pair together.
 """
 
 from __future__ import annotations
@@ -17,16 +18,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleaner.llm.tokens import Words, mix, pieces
+from gleaner.llm.tokens import Words, pieces
 from gleaner.session import materialize
 from gleaner.workers import ship
 
 SHARE = 500_000
 #: Largest count that Good-Turing discounts.
 SMALL = 5
+#: What larger counts of pairs lose, so that something is left for unseen pairs after every token.
+CUT = 0.01
+#: Pairs that end in a frequent word are spread over this many groups.
+SPREAD = 64
 #: The end of a text, which also stands before its first word.
 END = np.uint64(1)
 
@@ -36,8 +41,13 @@ def _tokens(text: bytes | None) -> np.ndarray:
     return np.concatenate([[END], Words(text).hash, [END]])
 
 
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    return mix(tokens[:-1] * np.uint64(3) + mix(tokens[1:]))
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One key for each pair of word hashes, as ``_pair_key`` computes it in a query."""
+    return first ^ (second << np.uint64(21) | second >> np.uint64(43))
+
+
+def _pair_key() -> Column:
+    return F.col("first").bitwiseXOR(F.shiftleft("second", 21).bitwiseOR(F.shiftrightunsigned("second", 43)))
 
 
 def discounts(of_count: dict[int, int]) -> np.ndarray:
@@ -53,7 +63,7 @@ def discounts(of_count: dict[int, int]) -> np.ndarray:
 
 
 class Model:
-    """What every task needs: held pairs and words with their log10 probabilities, and sums over the corpus."""
+    """Probabilities of single words, and the counts of frequent words and pairs that every task holds."""
 
     def __init__(self, tokens: int, types: int, of_count: dict[int, int]) -> None:
         self.tokens, self.types = tokens, types
@@ -61,27 +71,35 @@ class Model:
         seen = tokens - sum((1 - self.factors[r]) * r * of_count.get(r, 0) for r in range(1, SMALL + 1))
         self.unknown = max(1 - seen / tokens, 1 / (tokens + 1)) if tokens else 1.0
         self.scale = (1 - self.unknown) / seen if tokens else 0.0
+        self.least = max(1.0, tokens / SHARE)
+
+    def word(self, n: Column) -> Column:
+        """Probability of a word that occurs ``n`` times; null: of any unknown word."""
+        return F.coalesce(n * _of_count(self.factors, n) * self.scale, F.lit(self.unknown))
+
+    def learn_pairs(self, of_count: dict[int, int]) -> None:
+        counts = np.arange(SMALL + 2)
+        self.kept = np.minimum(discounts(of_count) * counts, counts - CUT)
+
+    def pair(self, n: Column) -> Column:
+        """What is left of a pair's count ``n`` after discounting."""
+        return F.when(n > SMALL, n - CUT).otherwise(_of_count(self.kept, n))
+
+
+def _of_count(values: np.ndarray, n: Column) -> Column:
+    return F.array(*(F.lit(float(x)) for x in values))[F.least(n, F.lit(SMALL + 1)).cast("int")]
+
+
+def _counts_of_counts(table: DataFrame) -> dict[int, int]:
+    return dict(table.filter(F.col("n") <= SMALL + 1).groupBy("n").count().collect())
 
-    def word(self, n: np.ndarray) -> np.ndarray:
-        """Probability of words that occur ``n`` times; 0 times: of any unknown word."""
-        return np.where(n > 0, n * self.factors[np.minimum(n, SMALL + 1)] * self.scale, self.unknown)
-
-    def hold(self, words: np.ndarray, counts: np.ndarray, pairs: dict[str, np.ndarray], of_count: dict[int, int]) -> None:
-        """Take in the frequent words, and pairs (first, second, n, n_first, n_second)."""
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        factors = discounts(of_count)
-        share = pairs["n"] * factors[np.minimum(pairs["n"], SMALL + 1)] / pairs["n_first"]
-        firsts, of = np.unique(pairs["first"], return_inverse=True)
-        total = np.bincount(of, share, len(firsts))
-        before = np.zeros(len(firsts))
-        before[of] = pairs["n_first"]
-        left = np.maximum(1 - total, 1 / (before + 1))  # always something for tokens that never followed
-        share = share * ((1 - left) / np.where(total > 0, total, 1))[of]
-        order = np.argsort(pairs["pair"])
-        self.pairs, self.pair_logs = pairs["pair"][order], np.log10(share[order])
-        self.firsts = firsts
-        self.backoffs = np.log10(left / np.maximum(1 - np.bincount(of, self.word(pairs["n_second"]), len(firsts)), 1e-12))
+
+def _frequent(table: DataFrame, key: Column, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and counts of the rows with ``least`` occurrences or more."""
+    rows = table.filter(F.col("n") >= least).select(key.alias("key"), "n").toArrow()
+    keys = rows.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], rows.column("n").to_numpy()[order]
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,51 +110,89 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, sorted_keys[at] == keys
 
 
-def _count(texts: DataFrame, of: str, least: float = 0.0, held: np.ndarray | None = None) -> DataFrame:
-    """(key, first, second, n) of the tokens or pairs in each batch: all, those in ``held``, or those of a ``least`` share."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _longs(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64, copy=False) if x.dtype != np.uint64 else x.view(np.int64))
+                                       for x in columns.values()], list(columns))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, n) of the tokens of some texts at a time."""
+    for batch in pieces(batches, 5000):
+        word, n = np.unique(np.concatenate([_tokens(x)[1:] for x in batch.column("text").to_pylist()]), return_counts=True)
+        yield _longs(word=word, n=n)
+
+
+def _count_pairs(words: np.ndarray, counts: np.ndarray):
+    """Count pairs of some texts at a time; ``n_second`` is 0 unless the second word is one of the frequent ``words``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 5000):
             tokens = [_tokens(x) for x in batch.column("text").to_pylist()]
-            second = np.concatenate([t[1:] for t in tokens])
-            first = np.concatenate([t[:-1] for t in tokens])
-            keys = second if of == "word" else mix(first * np.uint64(3) + mix(second))
-            if held is not None:
-                keys = keys[_find(held, keys)[1]]
-                found, n = np.unique(keys, return_counts=True)
-                at = np.zeros(len(found), dtype=np.int64)
-            elif of == "word":
-                found, n = np.unique(keys, return_counts=True)
-                at = np.zeros(len(found), dtype=np.int64)
-            else:
-                found, at, n = np.unique(keys, return_index=True, return_counts=True)
-                often = n >= least * len(keys)
-                found, at, n = found[often], at[often], n[often]
-            if len(found):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x.view(np.int64)) for x in (found, first[at], second[at], n)], ["key", "first", "second", "n"])
-
-    return texts.select("text").mapInArrow(build, "key long, first long, second long, n long")
-
-
-def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of ``texts`` (binary text) and the table (word, n) of all its word counts."""
-    counts = materialize(_count(texts, "word").groupBy(F.col("key").alias("word")).agg(F.sum("n").alias("n")), "words")
-    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = Model(tokens, types, dict(counts.filter(F.col("n") <= SMALL + 1).groupBy("n").count().collect()))
-    least = max(1.0, tokens / SHARE)
-    # A pair that is frequent in the corpus is as frequent in some batch, so none is missed.
-    pairs = materialize(_count(texts, "pair", 1 / SHARE).groupBy("key", "first", "second").agg(F.sum("n").alias("n")), "pairs")
-    keys = np.sort(pairs.select("key").toArrow().column(0).to_numpy().view(np.uint64))
-    exact = _count(texts, "pair", held=keys).groupBy("key").agg(F.sum("n").alias("n"))
-    by = lambda name: counts.select(F.col("word").alias(name), F.col("n").alias(f"n_{name}"))
-    held = materialize(pairs.drop("n").join(exact, "key").filter(F.col("n") >= least)
-                       .join(by("first"), "first").join(by("second"), "second"), "pairs")
-    of_count = dict(held.filter(F.col("n") <= SMALL + 1).groupBy("n").count().collect()) if least <= 1 else {}
-    table, often = held.toArrow(), counts.filter(F.col("n") >= least).toArrow()
-    arrays = {c: table.column(c).to_numpy() for c in ("first", "n", "n_first", "n_second")}
-    model.hold(often.column("word").to_numpy().view(np.uint64), often.column("n").to_numpy(),
-               arrays | {"pair": table.column("key").to_numpy().view(np.uint64), "first": arrays["first"].view(np.uint64)}, of_count)
-    return model, counts
+            first, second = np.concatenate([t[:-1] for t in tokens]), np.concatenate([t[1:] for t in tokens])
+            _, at, n = np.unique(_pairs(first, second), return_index=True, return_counts=True)
+            first, second = first[at], second[at]
+            place, often = _find(words, second)
+            n_second = np.zeros(len(n), dtype=np.int64)
+            n_second[often] = counts[place[often]]
+            yield _longs(first=first, second=second, part=np.where(often, first % np.uint64(SPREAD), 0), n=n, n_second=n_second)
+
+    return count
+
+
+def learn(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame, DataFrame]:
+    """The model of ``texts`` (binary text) and its tables.
+
+    These are words (word, n), pairs (first, second, n, n_second) and backoffs (first, backoff),
+    the log10 of a token's backoff weight times its count.
+    """
+    texts = texts.select("text")
+    words = materialize(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    model = Model(tokens, types, _counts_of_counts(words))
+    model.words, model.counts = _frequent(words, F.col("word"), model.least)
+    # All pairs that end in a rarer word meet in one group, and their counts add up to the word's.
+    group = Window.partitionBy("second", "part")
+    pairs = materialize(
+        texts.mapInArrow(_count_pairs(model.words, model.counts), "first long, second long, part long, n long, n_second long")
+        .repartition("second", "part").groupBy("second", "part", "first").agg(F.sum("n").alias("n"), F.max("n_second").alias("often"))
+        .withColumn("n_second", F.when(F.col("often") > 0, F.col("often")).otherwise(F.sum("n").over(group)))
+        .select("first", "second", "n", "n_second"), "pairs")
+    model.learn_pairs(_counts_of_counts(pairs))
+    model.pairs, model.pair_counts = _frequent(pairs, _pair_key(), model.least)
+    lost, taken = F.sum(F.col("n") - model.pair(F.col("n"))), F.sum(model.word(F.col("n_second")))
+    backoffs = materialize(pairs.groupBy("first").agg(F.log10(lost / F.greatest(1 - taken, F.lit(model.unknown))).alias("backoff")), "backoffs")
+    return model, words, pairs, backoffs
+
+
+def _look_up(model: Model):
+    """What a text's frequent words and pairs add to its scores, and its other words and pairs."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            out, rare, new = [], [], []
+            for text, held_out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist(), strict=True):
+                tokens = _tokens(text)
+                first, second = tokens[:-1], tokens[1:]
+                at, known = _find(model.words, second)
+                n = model.counts[at[known]]
+                keys = _pairs(first, second)
+                pair_at, paired = _find(model.pairs, keys)
+                times = model.pair_counts[pair_at[paired]]
+                kept = np.where(times > SMALL, times - CUT, model.kept[np.minimum(times, SMALL + 1)])
+                # Every token but the last stands before another one, and the end before the first.
+                out.append((len(second), len(n), float(np.log10(n + 1).sum()), float(np.log10(kept).sum() - np.log10(n).sum())))
+                rare.append(second[~known])
+                # Only texts outside the training texts hold pairs that may be in no table.
+                new.append([x[~paired] * np.uint64(y) for x, y in ((keys, 1), (first, held_out), (second, held_out))])
+            lists = lambda parts: (pa.array(np.cumsum([0, *map(len, parts)]).astype(np.int32)), np.concatenate(parts).view(np.int64))
+            ends, words = lists(rare)
+            columns = [lists(x) for x in zip(*new, strict=True)]
+            pairs = pa.StructArray.from_arrays([pa.array(x) for _, x in columns], ["key", "first", "second"])
+            n, known, plain, total = zip(*out, strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("doc_id"), batch.column("held_out"), pa.array(n, pa.int64()), pa.array(known, pa.int64()),
+                 pa.array(plain), pa.array(total), pa.ListArray.from_arrays(ends, pa.array(words)), pa.ListArray.from_arrays(columns[0][0], pairs)],
+                ["id", "doc_id", "held_out", "n_tokens", "n_known", "plain", "score", "rare", "pairs"])
+
+    return score
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -148,40 +204,26 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     alone. Repeated rows count and come back each. Without training texts every token is unknown.
     """
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model, counts = learn(rows.filter("not held_out"))
+    model, words, pairs, backoffs = learn(rows.filter("not held_out"))
     base = float(np.log10(model.tokens + model.types + 1))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            out, rare = [], []
-            for text in batch.column("text").to_pylist():
-                tokens = _tokens(text)
-                at, known = _find(model.words, tokens[1:])
-                pair_at, paired = _find(model.pairs, _pairs(tokens))
-                back_at, weighed = _find(model.firsts, tokens[:-1])
-                alone = known & ~paired
-                total = model.pair_logs[pair_at[paired]].sum() + model.backoffs[back_at[weighed & ~paired]].sum()
-                total += np.log10(model.word(model.counts[at[alone]])).sum()
-                out.append((len(tokens) - 1, int(known.sum()), float(np.log10(model.counts[at[known]] + 1).sum()), float(total)))
-                rare.append(tokens[1:][~known].view(np.int64))
-            n, known, plain, total = zip(*out, strict=True)
-            ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("doc_id"), batch.column("held_out"), pa.array(n, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(plain), pa.array(total), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))],
-                ["id", "doc_id", "held_out", "n_tokens", "n_known", "plain", "score", "rare"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = materialize(rows.withColumn("id", F.monotonically_increasing_id()).select("id", "doc_id", "held_out", "text").mapInArrow(
-        score, f"id long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, plain double, score double, rare array<long>"), "scores")
-    factor = F.array(*(F.lit(float(x)) for x in model.factors))[F.least("n", F.lit(SMALL + 1)).cast("int")]
-    rest = (rows.select("id", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("id").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_plain"),
-        F.sum(F.coalesce(F.log10(F.col("n") * factor * model.scale), F.lit(float(np.log10(model.unknown))))).alias("more_score")))
-    more = lambda c, extra: (F.col(c) + F.coalesce(extra, F.lit(0)))
-    return rows.drop("rare").join(rest, "id", "left").select(
-        "doc_id", "held_out", "n_tokens", more("n_known", "more_known").alias("n_known"), F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
-        (more("plain", "more_plain") - F.col("n_tokens") * base).alias("base_score"), more("score", "more_score").alias("score"))
+        _look_up(model), f"id long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, plain double, score double, "
+                         "rare array<long>, pairs array<struct<key:long,first:long,second:long>>"), "scores")
+    rest = rows.select("id", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("id").agg(
+        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_plain"), (-F.sum(F.log10("n"))).alias("of_words"))
+    # One row for all of a text's known pairs, and one for each unknown pair.
+    unknown = lambda name: F.when(F.col("n").isNull(), F.col(name)).alias(name)
+    found = materialize(
+        rows.select("id", F.inline("pairs")).join(pairs.filter(F.col("n") < model.least).select(_pair_key().alias("key"), "n"), "key", "left")
+        .groupBy("id", unknown("first"), unknown("second")).agg(F.sum(F.log10(model.pair(F.col("n")))).alias("of_pairs"), F.count("*").alias("times")), "found")
+    backed_off = (found.filter("first is not null").join(words.withColumnRenamed("word", "second"), "second", "left").join(backoffs, "first", "left")
+                  .select("id", (F.col("times") * (F.log10(model.word(F.col("n"))) + F.coalesce("backoff", F.lit(0.0)))).alias("of_pairs")))
+    of_pairs = found.filter("first is null").select("id", "of_pairs").union(backed_off).groupBy("id").agg(F.sum("of_pairs").alias("of_pairs"))
+    plus = lambda name, *more: sum((F.coalesce(x, F.lit(0)) for x in more), F.col(name))
+    return rows.drop("rare", "pairs").join(rest, "id", "left").join(of_pairs, "id", "left").select(
+        "doc_id", "held_out", "n_tokens", plus("n_known", "more_known").alias("n_known"), F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
+        (plus("plain", "more_plain") - F.col("n_tokens") * base).alias("base_score"), plus("score", "of_words", "of_pairs").alias("score"))
 
 
 ship(__name__)

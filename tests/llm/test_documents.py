@@ -1,7 +1,9 @@
 """Document operators against plain Python on small rows made up for the tests, odd rows included."""
 
 import itertools
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -139,28 +141,50 @@ def test_near_duplicates_never_share_a_sequence(spark, tmp_path):
         assert len({(r["block"], r["bin"]) for r in rows if r["doc_id"] in copies}) == len(copies)
 
 
-def test_backoff_probabilities_sum_to_one(spark):
+def katz_by_hand(train, texts):
+    """Log10 probabilities of ``texts`` under a backoff model with plain dictionaries, and the model itself."""
+    sentences = [[None, *words(t), None] for t in train]
+    single = Counter(w for s in sentences for w in s[1:])
+    double = Counter(p for s in sentences for p in itertools.pairwise(s))
+    tokens = sum(single.values())
+    of_words, of_pairs = (katz.discounts(Counter(c.values())) for c in (single, double))
+    kept = {w: n * (of_words[n] if n <= 5 else 1) for w, n in single.items()}
+    unknown = max(1 - sum(kept.values()) / tokens, 1 / (tokens + 1))
+    alone = {w: k * (1 - unknown) / sum(kept.values()) for w, k in kept.items()}
+    left = {p: min(n * (of_pairs[n] if n <= 5 else 1), n - katz.CUT) for p, n in double.items()}
+    lost, taken = Counter(), Counter()
+    for (a, b), n in double.items():
+        lost[a] += n - left[a, b]
+        taken[a] += alone[b]
+
+    def chance(a, b):
+        if (a, b) in left:
+            return left[a, b] / single[a]
+        return alone.get(b, unknown) * (lost[a] / single[a] / (1 - taken[a]) if a in single else 1)
+
+    scores = [sum(math.log10(chance(a, b)) for a, b in itertools.pairwise([None, *words(t), None])) for t in texts]
+    return scores, chance, single
+
+
+@pytest.mark.parametrize("share", [40, 500_000])
+def test_backoff_scores_equal_a_model_of_all_pairs(spark, monkeypatch, share):
+    """With a small share nearly all words and pairs are looked up by joins, with a large one none."""
+    monkeypatch.setattr(katz, "SHARE", share)
     rng = random.Random(2)
-    texts = [" ".join(rng.choices("the of cat dog sat ran".split(), [9, 7, 3, 2, 2, 1], k=rng.randint(1, 12))) for _ in range(200)] + [None, ""]
-    docs = table(spark, [*texts, "rare words here", "rare"])
-    model, _ = katz.learn(docs.select(F.col("text").cast("binary")))
-    vocabulary = sorted({w.decode() for t in [*texts, "rare words here"] for w in words(t)})
-    for before in ("the", "dog", "rare", "unseen"):
-        asked = spark.createDataFrame(list(enumerate([before, *(f"{before} {w}" for w in [*vocabulary, "unknown"])])), "doc_id long, text string")
-        # The chance of a token after ``before``: compare with the same text up to there.
-        total = 0.0
-        tokens = katz._tokens(before.encode())
-        for word in [*(katz._tokens(w.encode())[1] for w in vocabulary), katz.END, np.uint64(12345)]:
-            pair = np.array([tokens[1], word], dtype=np.uint64)
-            at, paired = katz._find(model.pairs, katz._pairs(pair))
-            back, weighed = katz._find(model.firsts, pair[:1])
-            place, known = katz._find(model.words, pair[1:])
-            alone = model.word(np.where(known, model.counts[place], 0))[0]
-            total += 10 ** model.pair_logs[at[0]] if paired[0] else alone * (10 ** model.backoffs[back[0]] if weighed[0] else 1)
-        assert asked.count() and abs(total - 1) < 1e-9
-    scores = katz.score_texts(docs, F.col("doc_id") % 5 == 0).collect()
-    held = [r for r in scores if r["held_out"]]
-    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+    vocabulary = [f"w{k}" for k in range(300)]
+    texts = [" ".join(rng.choices(vocabulary, [1 / (k + 1) for k in range(300)], k=rng.randint(1, 60))) for _ in range(400)]
+    texts += [None, "", "", "rare words here", "rare", "never seen BEFORE"]
+    train = [t for i, t in enumerate(texts) if i % 5]
+    want, chance, single = katz_by_hand(train, texts)
+    for before in ("w0", "w7", "w250", "rare", None, "unseen"):
+        assert abs(sum(chance(before, w) for w in [*single, "unknown"]) - 1) < 1e-9
+    rows = {r["doc_id"]: r for r in katz.score_texts(table(spark, texts), F.col("doc_id") % 5 == 0).collect()}
+    assert [rows[i]["score"] for i in range(len(texts))] == pytest.approx(want)
+    known = [sum(w in single for w in [*words(t), None]) for t in texts]
+    assert [rows[i]["n_known"] for i in range(len(texts))] == known
+    size = math.log10(sum(single.values()) + len(single) + 1)
+    plain = [sum(math.log10(single[w] + 1) - size for w in [*words(t), None]) for t in texts]
+    assert [rows[i]["base_score"] for i in range(len(texts))] == pytest.approx(plain)
 
 
 def test_empty_tables_give_no_rows(spark):
