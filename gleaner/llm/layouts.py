@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import random
 
-MENU = ['<nav>{}</nav>', '<div class="nav">{}</div>', '<div id="menu">{}</div>', '<ul class="navigation">{}</ul>',
+MENU = ['<nav>{}</nav>', '<div class="menu">{}</div>', '<div class="nav">{}</div>', '<div id="menu">{}</div>', '<ul class="navigation">{}</ul>',
         '<div class="navbar top-menu">{}</div>', '<nav class="breadcrumb">{}</nav>', '<div role="navigation">{}</div>']
 HEADER = ['<header>{}</header>', '<div id="header">{}</div>', '<div class="site-header">{}</div>', '<header class="masthead">{}</header>',
           '<div class="top-bar">{}</div>', '<div role="banner">{}</div>']
@@ -26,7 +26,8 @@ FORM = ['<form>{}</form>', '<form class="newsletter">{}</form>', '<div class="su
 SHARE = ['<div class="share">{}</div>', '<div class="social">{}</div>', '<ul class="share-buttons">{}</ul>', '<div class="tags">{}</div>']
 COMMENTS = ['<section class="comments">{}</section>', '<div id="comments">{}</div>', '<div class="comment-list">{}</div>',
             '<ol class="comments">{}</ol>', '<section id="reader-comments">{}</section>', '<div class="discussion">{}</div>',
-            '<div class="comment">{}</div>', '<div class="replies">{}</div>']
+            '<div class="comment">{}</div>', '<div class="replies">{}</div>', '<div class="feedback">{}</div>', '<div class="responses">{}</div>',
+            '<section class="reviews">{}</section>']
 ARTICLE = ['<article>{}</article>', '<article class="post">{}</article>', '<main>{}</main>', '<div class="content">{}</div>',
            '<div id="content">{}</div>', '<div class="article-body">{}</div>', '<div class="entry-content">{}</div>', '<div class="story">{}</div>',
            '<main><article>{}</article></main>', '<div class="post-content">{}</div>', '<div class="main-text">{}</div>',
@@ -39,10 +40,10 @@ def _mark(html: str, label: str) -> str:
     return f'{html[:at]} data-main="{label}"{html[at:]}'
 
 
-def labelled_pages(count: int = 500, seed: int = 7) -> list[str]:
-    """``count`` labelled pages, the same for the same ``seed``."""
+def labelled_pages(count: int = 500, seed: int = 7, bare: float = 0.15) -> list[str]:
+    """``count`` labelled pages, the same for the same ``seed``; a share ``bare`` has articles without an element of their own."""
     rng = random.Random(seed)
-    words = lambda a, b: " ".join("x" * rng.randint(2, 9) for _ in range(rng.randint(a, b)))
+    words = lambda a, b: " ".join("x" * rng.randint(1, 9) for _ in range(rng.randint(a, b)))
     text = lambda a=8, b=80: words(a, b) + rng.choice([".", ".", ".", "", "!", "?"])
     links = lambda: "".join(f"<li><a>{words(1, 3)}</a></li>" for _ in range(rng.randint(2, 7)))
     notes = lambda: "".join(f"<p>{text(4, 50)}</p>" for _ in range(rng.randint(1, 4)))
@@ -62,7 +63,10 @@ def labelled_pages(count: int = 500, seed: int = 7) -> list[str]:
                 blocks.insert(rng.randint(1, len(blocks)), _mark(place(region, small()), "no"))
         if rng.random() < 0.25:
             blocks.append(_mark(place(COMMENTS, notes()), "no"))
-        body = _mark(place(ARTICLE, "".join(blocks)), "yes")
+        if rng.random() < bare:
+            body = "".join(b if " data-main=" in b[: b.index(">")] else _mark(b, "yes") for b in blocks if b)
+        else:
+            body = _mark(place(ARTICLE, "".join(blocks)), "yes")
         before = [place(r, small() if r is not MENU or rng.random() < 0.4 else f"<ul>{links()}</ul>") for r in (HEADER, MENU, ADVERT, NOTICE, FORM, SIDE) if rng.random() < 0.5]
         after = [place(r, small()) for r in (SIDE, SHARE, ADVERT, FORM, NOTICE) if rng.random() < 0.3]
         after += [place(COMMENTS, notes())] * (rng.random() < 0.4) + [place(FOOTER, small())] * (rng.random() < 0.8)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +27,65 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements within a line of text; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose text is never shown as text.
-HIDDEN = frozenset("script style head title template noscript textarea select datalist button iframe object svg math audio video canvas".split())
-#: Hidden up to their own end tag, whatever is inside: scripts hold no tags, and options may lack their end tags.
-_RAW = frozenset("script style title textarea iframe noscript select datalist".split())
+HIDDEN = frozenset("template noscript select datalist button object svg math audio video canvas".split())
+#: Elements that hold no tags, so that only their own end tag ends them.
+_RAW = frozenset("script style title textarea iframe".split())
+#: Their tags may be left out, so they say nothing about what follows.
+_IMPLIED = frozenset("html head body".split())
 _EMPTY = frozenset("area base col embed hr input link meta param source track".split())
 #: An opening tag closes an open element of the second kind, as the end tag may be left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-#: Nodes of text and of elements have potentials of their own.
+#: Keeps a page as a whole from being content, however little stands around its article.
+OUTSIDE = -50.0
+#: Nodes of text, of elements and at the top of the page have parent-child potentials of their own.
+KINDS = 3
 Model = tuple[dict[str, int], np.ndarray, np.ndarray]
 
 
+def _marks(page: str) -> list[tuple[int, int, str, bool, str]]:
+    """(start, end, tag, whether an end tag, attributes) of all markup; comments, scripts and the like have no tag."""
+    found, at, endless = [], 0, set()
+    for m in _MARKUP.finditer(page):
+        if m.start() < at:
+            continue
+        at, tag = m.end(), (m[2] or "").lower()
+        if tag in _RAW:
+            end = None if m[1] or tag in endless else re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            if end:
+                at = end.end()
+            elif not m[1]:
+                endless.add(tag)
+                if tag in ("script", "style"):
+                    at = len(page)
+            tag = ""
+        found.append((m.start(), at, tag, bool(m[1]), m[3] or ""))
+    return found
+
+
+def _hidden(marks: list[tuple[int, int, str, bool, str]]) -> dict[int, int]:
+    """Where each hidden element ends, for those that end before the element around them does.
+
+    The others lack an end tag. What follows them may be the article, so they hide nothing.
+    """
+    ends, inside, many = {}, [], Counter()
+    for k, (_, _, tag, closing, attributes) in enumerate(marks):
+        if not tag or tag in INLINE or tag in _EMPTY or tag in _IMPLIED:
+            continue
+        if not closing:
+            if not attributes.endswith("/"):
+                inside.append((tag, k))
+                many[tag] += 1
+        elif many[tag]:
+            above = None
+            while above != tag:
+                above, start = inside.pop()
+                many[above] -= 1
+            if tag in HIDDEN:
+                ends[start] = k
+    return ends
+
+
 class Tree:
     """Nodes of one page in page order: parent, depth, features, whether text, the text, the label."""
 
@@ -44,33 +93,25 @@ class Tree:
         self.parent, self.depth, self.features = [-1], [0], [("tag page",)]
         self.text, self.label = [None], [0]
         self._open, self._run, self._linked, self._link = [("page", 0)], [], 0, False
-        at, hidden = 0, 0
-        for m in _MARKUP.finditer(page):
-            if m.start() < at:
-                continue
-            if not hidden and m.start() > at:
-                self._add(page[at : m.start()])
-            at = m.end()
-            if not m[2]:
+        marks = _marks(page)
+        ends, at, last = _hidden(marks), 0, -1
+        for k, (start, end, tag, closing, attributes) in enumerate(marks):
+            if k <= last:
                 continue
-            tag, closing = m[2].lower(), bool(m[1])
-            if tag in _RAW and not closing:
-                end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            elif tag in HIDDEN:
-                hidden = max(0, hidden + (-1 if closing else 0 if m[3].endswith("/") else 1))
-            elif tag == "body":
-                hidden = 0
+            self._add(page[at:start])
+            at = end
+            if k in ends:
+                last = ends[k]
+                at = marks[last][1]
             elif tag in INLINE:
                 if tag == "a":
                     self._link = not closing
                 elif tag == "br":
                     self._run.append(" ")
-            elif not hidden and tag != "html":
+            elif tag and tag not in HIDDEN and tag not in _IMPLIED:
                 self._flush()
-                self._end(tag) if closing else self._begin(tag, m[3])
-        if not hidden:
-            self._add(page[at:])
+                self._end(tag) if closing else self._begin(tag, attributes)
+        self._add(page[at:])
         self._flush()
 
     def _add(self, raw: str) -> None:
@@ -114,11 +155,12 @@ class Tree:
 
 
 def _arrays(trees: list[Tree]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Parent, depth and kind (1: text) of all nodes, numbered through all trees."""
+    """Parent, depth and kind of all nodes, numbered through all trees; kinds are elements, texts and whatever no element holds."""
     starts = np.cumsum([0, *(len(t.parent) for t in trees)])
     parent = np.concatenate([np.array(t.parent) + s for t, s in zip(trees, starts, strict=False)])
     depth = np.concatenate([np.array(t.depth) for t in trees])
-    return parent, depth, np.concatenate([np.array([x is not None for x in t.text], dtype=np.int64) for t in trees])
+    text = np.concatenate([np.array([x is not None for x in t.text], dtype=np.int64) for t in trees])
+    return parent, depth, np.where(depth == 1, 2, text)
 
 
 def _total(x: np.ndarray, axis: int) -> np.ndarray:
@@ -159,20 +201,20 @@ def train(pages: list[str], steps: int = 250, decay: float = 1e-6) -> Model:
     rows, columns = np.array(rows), np.array(columns)
     truth = np.concatenate([t.label for t in trees])
     child = depth > 0
-    weights, pair = np.zeros(len(names)), np.zeros((2, 2, 2))
+    weights, pair = np.zeros(len(names)), np.zeros((KINDS, 2, 2))
     seen = np.zeros_like(pair)
     np.add.at(seen, (kind[child], truth[parent[child]], truth[child]), 1)
-    moments = [np.zeros(len(names) + 8), np.zeros(len(names) + 8)]
+    moments = [np.zeros(len(names) + pair.size), np.zeros(len(names) + pair.size)]
     for step in range(1, steps + 1):
         own = np.zeros((len(parent), 2))
-        own[:, 1] = np.bincount(rows, weights[columns], len(parent))
+        own[:, 1] = np.bincount(rows, weights[columns], len(parent)) + OUTSIDE * ~child
         belief, joint = marginals(own, pair, parent, depth, kind)
-        expected = np.stack([joint[child & (kind == k)].sum(axis=0) for k in range(2)])
+        expected = np.stack([joint[child & (kind == k)].sum(axis=0) for k in range(KINDS)])
         slope = np.concatenate([np.bincount(columns, (truth - belief[:, 1])[rows], len(names)), (seen - expected).ravel()]) / len(parent)
         slope -= decay * np.concatenate([weights, pair.ravel()])
         moments = [0.9 * moments[0] + 0.1 * slope, 0.99 * moments[1] + 0.01 * slope**2]  # Adam
         move = 0.1 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
-        weights, pair = weights + move[:-8], pair + move[-8:].reshape(2, 2, 2)
+        weights, pair = weights + move[: -pair.size], pair + move[-pair.size :].reshape(pair.shape)
     return names, weights, pair
 
 
@@ -186,7 +228,7 @@ def main_texts(pages: list[str | None], model: Model) -> list[str]:
     known: dict[tuple[str, ...], float] = {}
     score = lambda fs: known[fs] if fs in known else known.setdefault(fs, float(sum(weights[names[f]] for f in fs if f in names)))
     own = np.zeros((len(parent), 2))
-    own[:, 1] = [score(fs) for t in trees for fs in t.features]
+    own[:, 1] = [score(fs) for t in trees for fs in t.features] + OUTSIDE * (depth == 0)
     content = (marginals(own, pair, parent, depth, kind)[0][:, 1] > 0.5).tolist()
     texts, at = [], 0
     for t in trees:

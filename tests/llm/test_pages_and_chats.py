@@ -22,7 +22,7 @@ def test_derived_records_refer_to_their_response(spark):
 
 def test_page_model_on_held_out_layouts(spark):
     model = page_content.train(layouts.labelled_pages(300))
-    held_out = layouts.labelled_pages(100, seed=1234)
+    held_out = layouts.labelled_pages(100, seed=1234, bare=0.0)
     trees = [page_content.Tree(p) for p in held_out]
     want = ["\n\n".join(x for x, main in zip(t.text, t.label, strict=True) if x and main) for t in trees]
     assert sum(a == b for a, b in zip(page_content.main_texts(held_out, model), want, strict=True)) >= 90
@@ -31,6 +31,20 @@ def test_page_model_on_held_out_layouts(spark):
     assert {r["page_id"]: r["text"] for r in page_content.extract(pages, model).collect()} == {1: "T\n\nOne <b> two three\n\nFour five.", 2: "", 3: ""}
 
 
+def test_page_model_on_pages_written_by_hand():
+    """Layouts and class names that the labelled pages don't have; the links in a table cell may be taken for content."""
+    article = "<h1>Rivers rise</h1><p>The river rose by two metres over night, and people left.</p><p>Help came in the morning.</p>"
+    pages = [f'<article>{article}</article><div class="user-feedback"><p>Great post, thanks!</p></div>',
+             f"<div class='menu'>Home</div><article>{article}</article>", f"<main>{article}</main><footer>X</footer>",
+             f"<html><head><title>t</title><nav><button>Menu</nav><main>{article}</main>",
+             f"<html><head><title>t</title>{article}", f"<body><nav><a>Home</a></nav>{article}<footer>Us</footer></body>",
+             f'<table><tr><td class="left-nav"><a>A</a> <a>B</a></td><td><div class="story-wrap">{article}</div></td></tr></table>',
+             f'<div class="site-nav"><a>News</a></div><div class="article-wrap">{article}</div><div class="page-footer">All rights reserved.</div>']
+    want = "Rivers rise\n\nThe river rose by two metres over night, and people left.\n\nHelp came in the morning."
+    got = page_content.main_texts(pages, page_content.train(layouts.labelled_pages()))
+    assert {k for k, text in enumerate(got) if text != want} <= {6}
+
+
 def test_text_after_lists_of_unclosed_options_is_read():
     lists = "<select><option>A<option>B</select><input list=x><datalist id=x><option>C<option>D</datalist>"
     closed = "<select><optgroup><option>A</option></optgroup></select>"
@@ -38,6 +52,18 @@ def test_text_after_lists_of_unclosed_options_is_read():
     assert [t for t in tree.text if t] == ["One two."]
 
 
+def test_missing_end_tags_lose_no_text():
+    article = "<article><h1>One</h1><p>Two three.</p></article>"
+    kept = lambda page: [t for t in page_content.Tree(page).text if t]
+    assert kept(f"<html><head><title>t</title><meta charset=utf-8>{article}") == ["One", "Two three."]
+    for tag in ("button", "object", "svg", "select", "video", "noscript", "template"):
+        assert kept(f"<nav><{tag}></nav>{article}<footer><{tag}>x</{tag}></footer>") == ["One", "Two three."]
+    for tag in ("button", "object", "svg", "title", "iframe", "textarea"):
+        assert kept(f"<nav><{tag}></nav>{article}") == ["One", "Two three."]
+        assert kept(f"<div><{tag}>x</{tag}></div>{article}") == ["One", "Two three."]
+    assert kept(f"<div><svg><g><svg><text>x</text></svg><text>y</text></g></svg></div></p></div>{article}<script>x") == ["One", "Two three."]
+
+
 def test_tree_marginals_equal_enumeration():
     import itertools
 
