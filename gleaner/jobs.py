@@ -572,6 +572,12 @@ def planned_vs_spent(spark: SparkSession, folder: str) -> DataFrame:
                                       stop_words_of(spark, folder))
 
 
+def noun_use_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Which things younger and older recipients speak of: the ages of those who use a noun against all others."""
+    return analytics.noun_use_by_age(table(spark, folder, "survey_responses"), table(spark, folder, "recipient_versions"),
+                                     table(spark, folder, "word_tags"), stop_words_of(spark, folder))
+
+
 def selection_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """How many answers and respondents stand behind each simple dashboard selection."""
     return analytics.selection_sizes(explore.cap_amount(response_facts(spark, folder)))

@@ -357,3 +357,20 @@ def selection_sizes(facts: DataFrame) -> DataFrame:
     per = facts.groupBy("gender", "question", "campaign", "recipient_id").agg(F.count("*").alias("n"))
     return per.cube("gender", "question", "campaign").agg(
         F.sum("n").alias("n_responses"), F.count_distinct("recipient_id").alias("n_respondents"))
+
+
+def noun_use_by_age(responses: DataFrame, versions: DataFrame, word_tags: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """For each noun, the mean age of the recipients who use it and of those who never do.
+
+    Only recipients with an answer and a known age count, each of them once for a noun.
+    ``mean_age_others`` is NULL for a noun that all of them use.
+    """
+    ages = incremental.latest_versions(versions).filter("age is not null").select("recipient_id", "age")
+    everyone = ages.join(responses.select("recipient_id"), "recipient_id", "left_semi").agg(F.count("*").alias("n"), F.sum("age").alias("age")).first()
+    said = responses.select("recipient_id", F.explode(text.word_tokens("response")).alias("token")).distinct()
+    nouns = words.tag_words(said.filter(~F.col("token").isin(list(stop_words))), word_tags).filter(text.word_class("tag") == "noun")
+    uses = nouns.select("recipient_id", F.lower("token").alias("word")).distinct().join(ages, "recipient_id")
+    others = F.lit(everyone["n"]) - F.count("*")
+    return uses.groupBy("word").agg(
+        F.count("*").alias("n_recipients"), (F.sum("age") / F.count("*")).alias("mean_age"),
+        F.when(others > 0, (F.lit(everyone["age"]) - F.sum("age")) / others).alias("mean_age_others"))

@@ -71,6 +71,17 @@ def test_plans_are_compared_with_spending_per_recipient(spark):
     assert normalised(got.collect()) == normalised([("goat", 1, 2, 1, 1.0), ("roof", 2, 0, 0, 0.0)])
 
 
+def test_noun_use_compares_ages_of_users_and_others(spark):
+    versions = spark.createDataFrame([(1, 20, 1), (1, 30, 2), (2, 50, 1), (3, 40, 2), (3, None, 3), (4, 99, 1), (5, 70, 1)], "recipient_id long, age long, day int")
+    versions = versions.select("recipient_id", F.lit("N").alias("name"), "age", F.lit("X").alias("country"), F.lit(None).cast("string").alias("occupation"),
+                               F.lit(False).alias("completed"), F.lit("A").alias("campaign"), F.timestamp_seconds("day").alias("last_updated"))
+    said = [(1, 0, "Q", "Goat goat, roof"), (1, 0, "Q", "Goat goat, roof"), (2, 1, "Q", "buy goat maize"), (3, 0, "Q", "roof cow"), (5, 0, "Q", "goat"), (6, 0, "Q", "cow")]
+    tags = spark.createDataFrame([(w, "NN", 1) for w in ("goat", "roof", "maize", "cow")] + [("buy", "VB", 1)], schemas.WORD_TAGS)
+    got = analytics.noun_use_by_age(answers(spark, said), versions, tags, ["maize"])
+    assert normalised(got.collect()) == normalised([("goat", 3, 50.0, None), ("roof", 1, 30.0, 60.0)])
+    assert analytics.noun_use_by_age(answers(spark, said[-1:]), versions, tags, []).count() == 0
+
+
 def test_selection_sizes_count_respondents_once(spark):
     facts = [("f", "Q1", "A", 1), ("f", "Q1", "A", 1), ("f", "Q2", "A", 1), ("m", "Q1", "B", 2)]
     got = analytics.selection_sizes(spark.createDataFrame(facts, "gender string, question string, campaign string, recipient_id long"))
