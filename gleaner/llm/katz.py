@@ -129,6 +129,8 @@ def _count_pairs(words: np.ndarray, counts: np.ndarray):
             tokens = [_tokens(x) for x in batch.column("text").to_pylist()]
             first, second = np.concatenate([t[:-1] for t in tokens]), np.concatenate([t[1:] for t in tokens])
             _, at, n = np.unique(_pairs(first, second), return_index=True, return_counts=True)
+            order = np.argsort(second[at])  # rows with the same word side by side compress better
+            at, n = at[order], n[order]
             first, second = first[at], second[at]
             place, often = _find(words, second)
             n_second = np.zeros(len(n), dtype=np.int64)
