@@ -20,6 +20,9 @@ from gleaner.tables import _FS, TableStore
 
 def _source(spark: SparkSession, path: str, schema, glob: str | None, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
+    if glob and _FS(spark).is_folder(f"{path.rstrip('/')}/{glob}"):
+        # A table stored as a folder: its part files have names of their own.
+        path, glob = f"{path.rstrip('/')}/{glob}", None
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
@@ -52,6 +55,8 @@ def word_count_stream(spark: SparkSession, source: str, word_tags: DataFrame, st
 
 def current_word_counts(spark: SparkSession, state_path: str) -> DataFrame:
     """Newest running total per word, ranked per class (n descending, then word)."""
+    if not _FS(spark).exists(state_path):  # nothing has arrived yet
+        return spark.createDataFrame([], "word_class string, word string, n long, rank long")
     df = spark.read.parquet(state_path)
     newest = Window.partitionBy("word_class", "word").orderBy(F.col("epoch").desc())
     latest = df.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1)
