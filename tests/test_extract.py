@@ -124,3 +124,17 @@ def test_not_found_forms(spark):
     df = spark.createDataFrame([(f,) for f in forms], "h string")
     got = [r[0] for r in df.select(F.coalesce(pages.is_not_found("h"), F.lit(False))).collect()]
     assert got == [True, True, True, False, False]
+
+
+def test_pages_leave_the_parser_in_small_batches():
+    import pyarrow as pa
+
+    from gleaner.operators import html
+
+    pages = ["<p class='a'>x</p>", None, ""] * 100
+    batch = pa.RecordBatch.from_pydict({"id": list(range(300)), "html": pages})
+    parts = list(html._parsed_parts(batch, (html.Scope(None, None, ("a",)),), "html", ["id"], ["scopes", "error"]))
+    assert max(p.num_rows for p in parts) == html.PAGES_AT_ONCE
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [r["id"] for r in rows] == list(range(300))
+    assert [r["scopes"] and [i["text"] for i in r["scopes"][0]["items"]] for r in rows] == [["x"], None, []] * 100
