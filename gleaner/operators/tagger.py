@@ -3,7 +3,7 @@
 Each token is described by its spelling, its endings and those of its neighbours, so that unseen
 words are tagged too. A multinomial logistic regression over these hashed descriptions is fitted
 and applied by Spark. A token's neighbours are read from the array of its sentence, so tagging
-needs no shuffle and no Python. A fitted tagger is stored once and loaded by every job that tags.
+needs no grouping and no Python. A fitted tagger is stored once and loaded by every job that tags.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ WIDTH = 1 << 13
 REACH = 2
 #: Passes over the tagged sentences, and how strongly rare descriptions are held back.
 PASSES, PENALTY = 25, 0.001
+#: Answers that one task tags, in about ten seconds.
+ANSWERS_PER_TASK = 10_000
 
 
 @dataclass
@@ -96,7 +98,14 @@ def tag_sentences(tagged: DataFrame, tagger: Tagger) -> DataFrame:
                                            F.get("tags", F.col("pos")).alias("tag"), "predicted")
 
 
+def _in_small_tasks(responses: DataFrame) -> DataFrame:
+    """``responses`` dealt to so many tasks that none grows with the table: a small file holds many tokens."""
+    tasks = -(-responses.count() // ANSWERS_PER_TASK)
+    return responses.repartition(max(tasks, responses.sparkSession.sparkContext.defaultParallelism))
+
+
 def tag_in_context(responses: DataFrame, tagger: Tagger) -> DataFrame:
     """(response_id, pos, token, tag) for every word-count token of the answers, tagged in context."""
-    rows = responses.select("response_id", text.word_tokens("response").alias("tokens"))
+    answers = _in_small_tasks(responses.select("response_id", "response"))
+    rows = answers.select("response_id", text.word_tokens("response").alias("tokens"))
     return _predicted(_with_features(rows, "response_id"), tagger).select("response_id", "pos", "token", F.col("predicted").alias("tag"))

@@ -30,3 +30,10 @@ def test_every_answer_token_is_tagged(spark, sf0001):
     out = jobs.pos_tag_statistical(spark, sf0001)
     assert out.filter(F.col("tag").isNull()).count() == 0
     assert out.count() == jobs.tokenize(spark, sf0001).count()
+
+
+def test_more_answers_are_tagged_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tagger, "ANSWERS_PER_TASK", 10)
+    answers = spark.range(300).coalesce(1).select(F.col("id").cast("string").alias("response_id"), F.lit("a cow").alias("response"))
+    sizes = tagger._in_small_tasks(answers).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 30 and max(r["count"] for r in sizes) <= 20
