@@ -4,13 +4,16 @@ import itertools
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gleaner import tables
 from gleaner.llm import decontaminate, katz, ngram_join, outliers, packing, queries, suffix_dedup
+from gleaner.session import checkpoint_root, local_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, row string, start long"
 
@@ -187,6 +190,31 @@ def test_backoff_scores_equal_a_model_of_all_pairs(spark, monkeypatch, share):
     assert [rows[i]["base_score"] for i in range(len(texts))] == pytest.approx(plain)
 
 
+@pytest.mark.parametrize("share", [0, 40, 500_000])
+def test_backoff_scores_do_not_depend_on_blocks_and_groups(spark, monkeypatch, share):
+    for name, value in (("SHARE", share), ("BLOCK", 2000), ("GROUP", 700)):
+        monkeypatch.setattr(katz, name, value)
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randint(0, 40))) for _ in range(1500)]
+    want, _, _ = katz_by_hand([t for i, t in enumerate(texts) if i % 5], texts)
+    rows = {r["doc_id"]: r["score"] for r in katz.score_texts(table(spark, texts).coalesce(2), F.col("doc_id") % 5 == 0).collect()}
+    assert [rows[i] for i in range(len(texts))] == pytest.approx(want)
+
+
+def test_backoff_tables_take_few_bytes_a_pair(spark, monkeypatch):
+    """All tables that are written on the way count, also those deleted since."""
+    monkeypatch.setattr(tables._FS, "delete", lambda *_: None)
+    monkeypatch.setattr(katz, "SHARE", 2000)  # enough for all words, not for all pairs
+    folder = Path(local_path(checkpoint_root(spark)))
+    size = lambda: sum(x.stat().st_size for x in folder.rglob("*.parquet"))
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(1000)}" for _ in range(4000)) for _ in range(100)]
+    pairs = len({p for t in texts for p in itertools.pairwise(t.split())})
+    before = size()
+    assert katz.score_texts(table(spark, texts).coalesce(2), F.col("doc_id") % 7 == 2).count() == len(texts)
+    assert size() - before < 5 * pairs
+
+
 def test_empty_tables_give_no_rows(spark):
     none = table(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
