@@ -1,17 +1,17 @@
-"""Frequent phrases of each language, mined with a sample first and then counted exactly.
+"""Frequent phrases of each language, found by their hashes first and then counted exactly.
 
-A phrase can only be frequent if its parts are. A sample of the documents proposes frequent
-words and phrases. One pass over all documents counts the proposals and their negative border:
-every phrase whose parts are all proposed. If the border turns out to hold frequent phrases,
-the sample had missed some; they are proposed too, and a further pass counts the phrases that
-this opens, until nothing new is frequent. So the counts are exact whatever the sample was.
+Most phrases of a corpus are rare, so they never travel as text. Blocks of documents send the
+hashes of their distinct phrases, packed, to groups that add up the counts and return a bitmap of
+the frequent ones. A second pass sends and counts only phrases that the bitmap holds. Phrases that
+share a bit with a frequent one are counted needlessly, and none is missed, so the counts are exact.
 
-Proposals reach the tasks as a bitmap of fixed size. Phrases that share a bit with a proposal
-are counted needlessly, and none is missed.
+Phrases that are frequent in a sample of the documents are so in all of them. They go into the
+bitmap at once, and no block sends their hashes. What the sample misses is found all the same.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,16 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleaner.llm.katz import pack, unpack
 from gleaner.llm.tokens import Words, mix, pieces
 from gleaner.session import materialize
 from gleaner.workers import ship
 
 #: One document in so many is in the sample.
 SAMPLE = 8
-#: Bits of the bitmap of proposed phrases.
-BITS = 1 << 26
-#: Texts of so many bytes together are counted at once.
-CHUNK = 4 << 20
+#: The bitmap of frequent phrases has 2 ** BITS bits; a phrase's bit is given by the first bits of its key.
+BITS = 26
+#: So many first bits of a key tell phrases apart in the groups.
+KEY = 40
+#: Keys that a block sends together, and bytes of text whose phrases are counted in one group.
+BLOCK, GROUP = 1_000_000, 16 << 20
+#: Bytes of text whose hashes are collected at once, and whose frequent phrases are counted at once.
+HASHED, CHUNK = 1 << 20, 4 << 20
 _PART = 1 << 18
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -79,18 +84,18 @@ def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _holds(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys % np.uint64(BITS)
-    return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+    bit = (keys >> np.uint64(64 - BITS)).astype(np.int64)
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
-    """All texts of a task, some at a time."""
+def _chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[_Tokens]:
+    """All texts of a task, about ``most`` bytes at a time."""
     texts, langs, size = [], [], 0
     for batch in pieces(batches, 200):
         texts += [x or b"" for x in batch.column("text").to_pylist()]
         langs += batch.column("lang").to_pylist()
         size += batch.column("text").nbytes
-        if size > CHUNK:
+        if size > most:
             yield _Tokens(texts, langs)
             texts, langs, size = [], [], 0
     if texts:
@@ -109,75 +114,61 @@ def _keys(tokens: _Tokens, longest: int) -> Iterator[tuple[int, np.ndarray, np.n
         yield length, at, keys
 
 
-def _sampled(texts: DataFrame, longest: int, least: int) -> DataFrame:
-    """(key) of phrases that occur ``least`` times in the sample."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _chunks(batches):
-            for _, _, keys in _keys(tokens, longest):
-                found, n = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0)
-    return sample.mapInArrow(build, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-
-
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """The bits of ``keys`` (key): at most ``BITS`` / 64 small rows reach the driver."""
-    bit = F.col("key").bitwiseAND(BITS - 1)
-    rows = (keys.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(key & 63 as int))")).alias("bits"))
-            .toArrow())
-    out = np.zeros(BITS // 64, dtype=np.uint64)
-    out[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return out
-
-
-def _counted(texts: DataFrame, longest: int, old: np.ndarray | None, new: np.ndarray) -> DataFrame:
-    """(lang, phrase, n) of the phrases whose parts are all proposed in ``new``, but not yet in ``old``.
-
-    Without ``old``, words count too, and a row with an empty phrase has the number of words of each language.
+def _frequent(texts: DataFrame, longest: int, least: int, known: np.ndarray, parts: int) -> np.ndarray:
+    """The bitmap ``known`` with all phrases that occur ``least`` times; 2 ** ``parts`` groups count them."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some, size = [], 0
+        for tokens in itertools.chain(_chunks(batches, HASHED), [None]):
+            if tokens is not None:
+                some += [keys[~_holds(known, keys)] >> np.uint64(64 - KEY) for _, _, keys in _keys(tokens, longest)]
+                size += sum(map(len, some[-longest:]))
+            if size and (tokens is None or size > BLOCK):
+                keys, some, size = np.concatenate(some), [], 0
+                keys, n = np.unique(keys, return_counts=True)
+                groups, starts = np.unique(keys >> np.uint64(KEY - parts), return_index=True)
+                gaps = [pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(keys, starts[1:])]
+                counts = [pack(x) for x in np.split(n.astype(np.uint32), starts[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(groups.view(np.int64)), pa.array(gaps, pa.binary()), pa.array(counts, pa.binary())],
+                                                 ["part", "gaps", "n"])
+
+    def count(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.cumsum(unpack(x, np.uint64)) for x in table.column("gaps").to_pylist()])
+        n = np.concatenate([unpack(x, np.uint32) for x in table.column("n").to_pylist()])
+        keys, same = np.unique(keys, return_inverse=True)
+        bits = np.zeros(1 << (BITS - parts), dtype=bool)
+        bits[(keys[np.bincount(same, n) >= least] >> np.uint64(KEY - BITS)).astype(np.int64) & (len(bits) - 1)] = True
+        return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    found = texts.mapInArrow(send, "part long, gaps binary, n binary").groupBy("part").applyInArrow(count, "part long, bits binary")
+    out = known.copy().reshape(1 << parts, -1)
+    for part, bits in found.collect():  # no more bytes than the bitmap has
+        out[part] |= np.frombuffer(bits, dtype=np.uint8)
+    return out.reshape(-1)
+
+
+def _counted(texts: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
+    """(lang, phrase, n) of the phrases that the bitmap ``frequent`` holds with all their parts.
+
+    A row with an empty phrase has the number of words of each language.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _chunks(batches):
+        for tokens in _chunks(batches, CHUNK):
             names = pa.array(tokens.langs, pa.string())
-            if old is None:
-                n = np.bincount(tokens.lang, minlength=len(names))
-                yield pa.RecordBatch.from_arrays([names, pa.array([""] * len(names)), pa.array(n)], ["lang", "phrase", "n"])
-            was = now = np.zeros(0, dtype=bool)  # for each word: is the phrase that begins there proposed?
+            n = np.bincount(tokens.lang, minlength=len(names))
+            yield pa.RecordBatch.from_arrays([names, pa.array([""] * len(names)), pa.array(n)], ["lang", "phrase", "n"])
+            held = np.ones(len(tokens.hash) + 1, dtype=bool)  # for each word: may the phrase that begins there be frequent?
             for length, at, keys in _keys(tokens, longest):
-                wanted = np.ones(len(at), dtype=bool) if old is None else np.zeros(len(at), dtype=bool)
-                if length > 1:
-                    wanted = now[at] & now[at + 1]
-                    if old is not None:
-                        wanted &= ~(was[at] & was[at + 1])
+                wanted = held[at] & held[at + 1] & _holds(frequent, keys)
+                held = np.zeros(len(tokens.hash) + 1, dtype=bool)
+                held[at] = wanted
                 found, first, n = np.unique(keys[wanted], return_index=True, return_counts=True)
                 first = at[wanted][first]
                 if len(found):
                     yield pa.RecordBatch.from_arrays(
                         [names.take(pa.array(tokens.lang[first])), tokens.phrases(first, length), pa.array(n)], ["lang", "phrase", "n"])
-                if length < longest:
-                    now = np.zeros(len(tokens.hash) + 1, dtype=bool)
-                    now[at] = _holds(new, keys)
-                    if old is not None:
-                        was = np.zeros(len(tokens.hash) + 1, dtype=bool)
-                        was[at] = _holds(old, keys)
-
-    rows = texts.mapInArrow(build, "lang string, phrase string, n long")
-    return rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
-
-def _keys_of(phrases: DataFrame) -> DataFrame:
-    """(key) of ``phrases`` (lang, phrase)."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _chunks(batches):
-            ends = np.flatnonzero(np.diff(tokens.piece, append=-1) != 0)
-            size = np.diff(ends, prepend=-1)
-            keys = tokens.hash[ends - size + 1]
-            for k in range(1, size.max(initial=0)):
-                more = size > k
-                keys[more] = _longer(keys[more], tokens.hash[(ends - size + 1 + k)[more]])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
-
-    return phrases.select("lang", F.col("phrase").cast("binary").alias("text")).mapInArrow(build, "key long")
+    rows = texts.mapInArrow(lambda batches: pieces(build(batches), 20_000), "lang string, phrase string, n long")
+    return rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> DataFrame:
@@ -189,15 +180,12 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> Data
     Repeated rows count again. An empty table gives no rows.
     """
     texts = docs.select(F.col("text").cast("binary").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    old, new = None, _bitmap(_sampled(texts, longest - 1, max(2, least // (2 * SAMPLE))))
-    found = None
-    while True:
-        more = materialize(_counted(texts, longest, old, new).filter((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
-        found = more if found is None else found.union(more)
-        parts = more.filter((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < longest))
-        old, new = new, new | _bitmap(_keys_of(parts))
-        if (old == new).all():
-            return found
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = min(BITS - 3, (size // GROUP).bit_length())
+    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0)
+    frequent = _frequent(sample, longest, least, np.zeros(1 << (BITS - 3), dtype=np.uint8), parts)
+    frequent = _frequent(texts, longest, least, frequent, parts)
+    return materialize(_counted(texts, longest, frequent).filter((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
 
 
 def _joined(words: Column, start: Column | int, size: Column | int) -> Column:

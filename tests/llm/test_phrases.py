@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from gleaner.llm import phrases
 
 
@@ -51,5 +53,16 @@ def test_phrases_that_the_sample_misses_are_found(spark, monkeypatch):
                    "one two three": 12, "two three four": 12, "one two three four": 12}
 
 
+def test_only_frequent_phrases_are_sent_as_text(spark, monkeypatch):
+    for name in ("HASHED", "CHUNK", "BLOCK"):  # many blocks in each task
+        monkeypatch.setattr(phrases, name, 500)
+    rows = [(f"rare{i} only{i} once{i}. new york city, rare{i}".encode(), "en") for i in range(300)]
+    texts = spark.createDataFrame(rows, "text binary, lang string").repartition(3)
+    for parts in (0, 4):
+        frequent = phrases._frequent(texts, 3, 300, np.zeros(1 << (phrases.BITS - 3), dtype=np.uint8), parts)
+        sent = {r["phrase"]: r["n"] for r in phrases._counted(texts, 3, frequent).collect()}
+        assert sent == {"": 2100} | dict.fromkeys(["new", "york", "city", "new york", "york city", "new york city"], 300)
+
+
 def test_empty_table_gives_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
